@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from takedown_lens.functions import coerce_number, is_removed, normalise_text, safe_pct, sum_or_zero
 from takedown_lens.operators.common import ranked, url_flags, with_removed
 from takedown_lens.operators.filters import FindingsFilter, for_sheet
+from takedown_lens.functions import duckdb_sql as q
 from takedown_lens.schema import CHANNEL_TYPES, MOBILE, SOCIAL, SUSPENDED, TELEGRAM
+from takedown_lens.sources.ingest_sql import with_findings, with_normalised
 
 
 def sheet_totals(findings: DataFrame) -> DataFrame:
@@ -240,3 +242,88 @@ def telegram_channel_audience_job(spark: SparkSession, source_dir: str, flt: Fin
 
 def cross_sheet_urls_job(spark: SparkSession, source_dir: str, flt: FindingsFilter | None = None) -> DataFrame:
     return cross_sheet_urls(_findings(spark, source_dir, flt))
+
+
+# ---------------------------------------------------------------------------
+# What the jobs above return, stated as DuckDB SQL over the raw tables.
+
+_R = q.is_removed()
+
+
+def _platform_totals_sql(sheet: str) -> str:
+    return with_findings(
+        f"SELECT domain, count(*) AS total_urls, count(*) FILTER (WHERE {_R}) AS removed_count, "
+        "row_number() OVER (ORDER BY count(*) DESC, domain) AS rank "
+        f"FROM findings WHERE sheet = '{sheet}' GROUP BY domain"
+    )
+
+
+SHEET_TOTALS_SQL = with_findings(
+    f"SELECT sheet, count(DISTINCT url) AS total_urls, count(*) FILTER (WHERE {_R}) AS removal_count, "
+    "row_number() OVER (ORDER BY count(DISTINCT url) DESC, sheet) AS rank FROM findings GROUP BY sheet"
+)
+SOCIAL_PLATFORM_TOTALS_SQL = _platform_totals_sql(SOCIAL)
+TELEGRAM_CHANNEL_TOTALS_SQL = _platform_totals_sql(TELEGRAM)
+
+CHANNEL_TYPE_COUNTS_SQL = with_findings(
+    "SELECT channel_type, count(*) AS rows, 100.0 * count(*) / sum(count(*)) OVER () AS share_pct, "
+    "row_number() OVER (ORDER BY count(*) DESC, channel_type) AS rank FROM findings "
+    f"WHERE sheet = 'Telegram' AND channel_type IN {q.in_list(CHANNEL_TYPES)} GROUP BY channel_type"
+)
+
+STATUS_COUNTS_SQL = with_normalised(
+    f"SELECT {q.normalise_text('status')} AS status, count(*) AS rows FROM normalised "
+    "WHERE sheet = 'telegram' AND status IS NOT NULL GROUP BY 1"
+)
+
+STATUS_COUNTS_BY_SHEET_SQL = with_findings(
+    f"SELECT sheet, {q.normalise_text('status')} AS status_norm, count(*) AS rows, "
+    "100.0 * count(*) / sum(count(*)) OVER (PARTITION BY sheet) AS share_pct FROM findings GROUP BY 1, 2"
+)
+
+FILTER_OPTIONS_SQL = with_findings(
+    "SELECT DISTINCT 'property' AS field, property AS value FROM findings "
+    "UNION SELECT DISTINCT 'fixture', fixture FROM findings"
+)
+
+DISTINCT_KEYS_ACROSS_SHEETS_SQL = with_normalised(
+    "SELECT DISTINCT 'property' AS field, propertyname AS value FROM normalised "
+    "UNION SELECT DISTINCT 'fixture', fixtures FROM normalised"
+)
+
+DISTINCT_CHANNELS_SQL = with_normalised(
+    "SELECT DISTINCT channelname AS channel_name FROM normalised WHERE sheet = 'telegram'"
+)
+
+URL_REMOVAL_FLAGS_SQL = with_findings(
+    f"SELECT fixture AS key_value, url, bool_or({_R}) AS removed_any FROM findings GROUP BY fixture, url"
+)
+
+SOCIAL_ACCOUNT_TOTALS_SQL = with_findings(
+    "SELECT account_name, count(*) AS findings, count(DISTINCT domain) AS platforms, "
+    f"count(*) FILTER (WHERE {_R}) AS removed_findings, CAST(coalesce(sum(posts), 0) AS BIGINT) AS total_posts, "
+    "avg(engagement_rate) AS engagement_rate FROM findings "
+    "WHERE sheet = 'SocialMediaPlatforms' AND account_name IS NOT NULL GROUP BY account_name"
+)
+
+MOBILE_APP_TOTALS_SQL = with_findings(
+    "SELECT app_name, count(*) AS findings, count(DISTINCT domain) AS stores, "
+    f"count(*) FILTER (WHERE {_R}) AS removed_findings, "
+    "CAST(coalesce(sum(downloads), 0) AS BIGINT) AS total_downloads FROM findings "
+    "WHERE sheet = 'MobileApplications' AND app_name IS NOT NULL GROUP BY app_name"
+)
+
+TELEGRAM_CHANNEL_AUDIENCE_SQL = with_findings(
+    "SELECT domain, count(*) AS findings, count(DISTINCT url) AS urls, "
+    f"count(*) FILTER (WHERE {_R}) AS removed_findings, "
+    "count(DISTINCT CASE WHEN channel_status = 'Suspended' THEN url END) AS suspended_urls, "
+    f"CAST(coalesce(sum({q.coerce_number('views')}), 0) AS DOUBLE) AS views, "
+    f"max({q.coerce_number('subscribers')}) AS max_subscribers, "
+    "min(identified_at) AS first_seen, max(identified_at) AS last_seen "
+    "FROM findings WHERE sheet = 'Telegram' GROUP BY domain"
+)
+
+CROSS_SHEET_URLS_SQL = with_findings(
+    "SELECT url, count(DISTINCT sheet) AS sheet_count, list_sort(list(DISTINCT sheet)) AS sheets, "
+    "count(*) AS findings FROM findings WHERE url <> 'Unknown' GROUP BY url HAVING count(DISTINCT sheet) >= 2"
+)

@@ -16,7 +16,9 @@ from takedown_lens.functions import (
     truncate_number,
 )
 from takedown_lens.operators.filters import FindingsFilter, for_sheet, ntz_literal
+from takedown_lens.functions import duckdb_sql as q
 from takedown_lens.schema import SOCIAL, SUSPENDED, TELEGRAM
+from takedown_lens.sources.ingest_sql import with_findings, with_normalised
 
 
 def summary_kpis(findings: DataFrame) -> DataFrame:
@@ -205,3 +207,66 @@ def social_highlights_job(spark: SparkSession, source_dir: str, flt: FindingsFil
 
 def time_bounds_job(spark: SparkSession, source_dir: str, flt: FindingsFilter | None = None) -> DataFrame:
     return time_bounds(_findings(spark, source_dir, flt))
+
+
+# ---------------------------------------------------------------------------
+# What the jobs above return, stated as DuckDB SQL over the raw tables.
+
+_R = q.is_removed()
+
+SUMMARY_KPIS_SQL = with_findings(
+    "SELECT count(DISTINCT property) AS properties, count(DISTINCT fixture) AS fixtures, "
+    "count(DISTINCT url) AS urls, count(DISTINCT domain) AS domains, "
+    f"{q.safe_pct(f'count(DISTINCT CASE WHEN {_R} THEN url END)', 'count(DISTINCT url)')} AS removal_pct "
+    "FROM findings"
+)
+
+TELEGRAM_KPIS_SQL = with_findings(
+    "SELECT count(DISTINCT property) AS properties, count(DISTINCT fixture) AS fixtures, "
+    "count(DISTINCT url) AS urls, count(DISTINCT domain) AS channels, "
+    f"{q.safe_pct(f'count(DISTINCT CASE WHEN {_R} THEN url END)', 'count(DISTINCT url)')} AS removal_pct, "
+    f"CAST(coalesce(sum({q.coerce_number('views')}), 0) AS DOUBLE) AS views, "
+    "count(DISTINCT CASE WHEN channel_status = 'Suspended' THEN url END) AS suspended_channel_urls, "
+    f"CAST(coalesce(sum({q.coerce_number('subscribers')}), 0) AS DOUBLE) AS subscribers, "
+    f"CAST(coalesce(sum(CASE WHEN {_R} THEN {q.coerce_number('subscribers')} END), 0) AS DOUBLE) "
+    "AS impacted_subscribers FROM findings WHERE sheet = 'Telegram'"
+)
+
+TELEGRAM_KPIS_NORMALISED_SQL = with_normalised(
+    "SELECT properties, fixtures, urls, removed_rows, "
+    f"{q.safe_pct('removed_rows', 'urls')} AS removal_pct, channel_count, total_views, total_subscribers, "
+    "impacted_subscribers FROM (SELECT count(DISTINCT propertyname) AS properties, "
+    "count(DISTINCT fixtures) AS fixtures, count(DISTINCT url) AS urls, "
+    f"count(*) FILTER (WHERE {q.normalise_text('status')} IN ('approved', 'removed')) AS removed_rows, "
+    "coalesce(count(DISTINCT channelname) + max(CASE WHEN channelname IS NULL THEN 1 ELSE 0 END), 0) "
+    "AS channel_count, "
+    f"CAST(coalesce(sum({q.truncate_number('views')}), 0) AS BIGINT) AS total_views, "
+    f"CAST(coalesce(sum({q.truncate_number('channelsubscribers')}), 0) AS BIGINT) AS total_subscribers, "
+    f"CAST(coalesce(sum(CASE WHEN lower(status) IN ('approved', 'removed') "
+    f"THEN {q.coerce_number('channelsubscribers')} END), 0) AS DOUBLE) AS impacted_subscribers "
+    "FROM normalised WHERE sheet = 'telegram')"
+)
+
+SOCIAL_KPIS_SQL = with_normalised(
+    "SELECT CAST(coalesce(sum(posts), 0) AS BIGINT) AS total_posts, avg(engagement_rate) AS engagement_rate, "
+    "count(DISTINCT accountname) AS unique_accounts FROM normalised WHERE sheet = 'socialmediaplatforms'"
+)
+
+MOBILE_APP_KPIS_SQL = with_normalised(
+    "SELECT count(DISTINCT appname) AS unique_apps, CAST(coalesce(sum(downloads), 0) AS BIGINT) "
+    "AS total_downloads FROM normalised WHERE sheet = 'mobileapplications'"
+)
+
+SOCIAL_HIGHLIGHTS_SQL = with_findings(
+    f"SELECT {q.safe_pct('s.r', 's.n')} AS removal_pct, t.domain AS top_platform, "
+    "t.total_urls AS top_total_urls, t.removed_count AS top_removed_count FROM "
+    "(SELECT sum(removed_count) AS r, sum(total_urls) AS n FROM platforms) s "
+    "LEFT JOIN (SELECT * FROM platforms ORDER BY removed_count DESC, total_urls DESC, domain LIMIT 1) t ON true",
+    ("platforms",
+     f"SELECT domain, count(*) AS total_urls, count(*) FILTER (WHERE {_R}) AS removed_count "
+     "FROM findings WHERE sheet = 'SocialMediaPlatforms' GROUP BY domain"),
+)
+
+TIME_BOUNDS_SQL = with_findings(
+    "SELECT min(identified_at) AS earliest, max(identified_at) AS latest FROM findings"
+)

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from takedown_lens.functions import coerce_number, safe_pct, sum_or_zero
 from takedown_lens.operators.common import top_k, url_flags
 from takedown_lens.operators.filters import FindingsFilter, for_sheet
+from takedown_lens.functions import duckdb_sql as q
 from takedown_lens.schema import TELEGRAM
+from takedown_lens.sources.ingest_sql import with_findings
 
 
 def url_counts(findings: DataFrame, *keys: str) -> DataFrame:
@@ -124,3 +126,50 @@ def top_fixtures_by_views_job(spark: SparkSession, source_dir: str, k: int = 5,
 def top_fixtures_per_property_job(spark: SparkSession, source_dir: str, k: int = 5,
                                   flt: FindingsFilter | None = None) -> DataFrame:
     return top_fixtures_per_property(_findings(spark, source_dir, flt), k)
+
+
+# ---------------------------------------------------------------------------
+# What the jobs above return, stated as DuckDB SQL over the raw tables.
+
+_R = q.is_removed()
+
+
+def _top_by_urls_sql(key: str, k: int) -> str:
+    return with_findings(
+        f"SELECT {key}, total_urls, removal_count, row_number() OVER (ORDER BY total_urls DESC, {key}) AS rank "
+        "FROM (SELECT {key}, count(*) AS total_urls, count(*) FILTER (WHERE r) AS removal_count FROM "
+        f"(SELECT {key}, url, bool_or({_R}) AS r FROM findings GROUP BY {key}, url) GROUP BY {key}) "
+        f"QUALIFY rank <= {k}".replace("{key}", key)
+    )
+
+
+TOP_FIXTURES_SQL = _top_by_urls_sql("fixture", 5)
+TOP_PROPERTIES_SQL = _top_by_urls_sql("property", 5)
+TOP_DOMAINS_SQL = _top_by_urls_sql("domain", 10)
+
+TELEGRAM_TOP_FIXTURES_SQL = with_findings(
+    "SELECT fixture, count(DISTINCT url) AS total_urls, "
+    "row_number() OVER (ORDER BY count(DISTINCT url) DESC, fixture) AS rank "
+    "FROM findings WHERE sheet = 'Telegram' GROUP BY fixture QUALIFY rank <= 5"
+)
+
+TOP_CHANNELS_BY_SUBSCRIBERS_SQL = with_findings(
+    f"SELECT domain, CAST(coalesce(sum({q.coerce_number('subscribers')}), 0) AS DOUBLE) AS total_subscribers, "
+    f"row_number() OVER (ORDER BY coalesce(sum({q.coerce_number('subscribers')}), 0) DESC, domain) AS rank "
+    "FROM findings WHERE sheet = 'Telegram' GROUP BY domain QUALIFY rank <= 10"
+)
+
+TOP_FIXTURES_BY_VIEWS_SQL = with_findings(
+    f"SELECT fixture, views, {q.safe_pct('views', 'sum(views) OVER ()')} AS share_pct, rank FROM "
+    "(SELECT fixture, sum(v) AS views, row_number() OVER (ORDER BY sum(v) DESC, fixture) AS rank "
+    f"FROM (SELECT fixture, {q.coerce_number('views')} AS v FROM findings WHERE sheet = 'Telegram') "
+    "WHERE v IS NOT NULL GROUP BY fixture QUALIFY rank <= 5)"
+)
+
+TOP_FIXTURES_PER_PROPERTY_SQL = with_findings(
+    "SELECT property, fixture, total_urls, removal_count, "
+    "row_number() OVER (PARTITION BY property ORDER BY total_urls DESC, fixture) AS rank FROM "
+    "(SELECT property, fixture, count(*) AS total_urls, count(*) FILTER (WHERE r) AS removal_count FROM "
+    f"(SELECT property, fixture, url, bool_or({_R}) AS r FROM findings GROUP BY property, fixture, url) "
+    "GROUP BY property, fixture) QUALIFY rank <= 5"
+)

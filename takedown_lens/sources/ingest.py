@@ -35,17 +35,22 @@ from takedown_lens.schema import (
     UNKNOWN,
 )
 from takedown_lens.session import broadcast_if_small
+from takedown_lens.sources.ingest_sql import (  # DuckDB statements of the same loads
+    FINDINGS_SQL,
+    INGEST_FINDINGS_NORMALISED_SQL,
+    INGEST_FINDINGS_SQL,
+    INGEST_REJECTS_SQL,
+    NORMALISED_SQL,
+)
 from takedown_lens.sources.tables import read_sheet_rows, read_workbooks
 from takedown_lens.sources.workbooks import with_workbook_flags
 
-TEXT_CELLS = tuple(c for c in RAW_CELL_COLUMNS if RAW_CELL_TYPES[c].typeName() == "string")
-DEFAULTS = {
-    "propertyname": UNKNOWN,
-    "fixtures": UNKNOWN,
-    "domainname": UNKNOWN,
-    "url": UNKNOWN,
-    "status": DEFAULT_STATUS,
-}
+from takedown_lens.sources.ingest_sql import DEFAULTS, TEXT_CELLS
+
+__all__ = [
+    "FINDINGS_SQL", "INGEST_FINDINGS_NORMALISED_SQL", "INGEST_FINDINGS_SQL", "INGEST_REJECTS_SQL",
+    "NORMALISED_SQL", "ingest_findings", "ingest_findings_normalised", "load_findings",
+]
 
 
 def sheet_label(tab_pos: Column) -> Column:
@@ -226,3 +231,4 @@ def ingest_findings_normalised_job(spark: SparkSession, source_dir: str, output_
     path = f"{output_dir.rstrip('/')}/findings_normalised"
     table.write.mode("overwrite").partitionBy("sheet").parquet(path)
     return spark.read.parquet(path).select(*NORMALISED_COLUMNS)
+

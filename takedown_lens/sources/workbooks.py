@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from takedown_lens.schema import NAMED_TABS, SHEET_TABLES
+from takedown_lens.sources.ingest_sql import FINDINGS_SQL
 from takedown_lens.sources.tables import read_sheet_table, read_workbooks
 
 DUPLICATE_UPLOADS_SQL = """
@@ -169,3 +170,51 @@ def workbook_contents_job(spark: SparkSession, source_dir: str) -> DataFrame:
         _sheet_tables(spark, source_dir),
         load_findings(spark, source_dir),
     )
+
+
+def _flags_sql() -> str:
+    wanted = ", ".join(f"'{t}'" for t in NAMED_TABS)
+    return (
+        "SELECT *, "
+        "coalesce(contains(file_name, '.') AND lower(split_part(file_name, '.', -1)) = 'xlsx', false) AS admitted, "
+        "tab_names IS NOT NULL AS readable, CAST(len(tab_names) AS INTEGER) AS tab_count, "
+        f"list_filter([{wanted}], lambda t: NOT coalesce(list_contains(list_transform(tab_names, lambda x: lower(x)), t), false)) "
+        "AS missing_named FROM workbooks"
+    )
+
+
+def _rows_per_file_sql() -> str:
+    parts = " UNION ALL ".join(
+        f"SELECT file_id, '{t}' AS src FROM {t}" for t in SHEET_TABLES
+    )
+    cols = ", ".join(f"count(*) FILTER (WHERE src = '{t}') AS {t}" for t in SHEET_TABLES)
+    return f"SELECT file_id, count(*) AS rows, {cols} FROM ({parts}) GROUP BY file_id"
+
+
+SCAN_WORKBOOK_FILES_SQL = (
+    f"SELECT file_id, file_name, uploaded_at, readable, tab_count FROM ({_flags_sql()}) WHERE admitted"
+)
+
+WORKBOOK_VALIDATION_SQL = (
+    "SELECT w.file_id, w.file_name, w.admitted, w.readable, w.tab_count, "
+    "w.admitted AND w.readable AND coalesce(w.tab_count >= 5, false) AS positional_ok, "
+    "CAST(5 - len(w.missing_named) AS INTEGER) AS named_found, w.missing_named, "
+    "coalesce(c.rows, 0) AS rows "
+    f"FROM ({_flags_sql()}) w LEFT JOIN ({_rows_per_file_sql()}) c ON w.file_id = c.file_id"
+)
+
+
+def _workbook_contents_sql() -> str:
+    return (
+        "SELECT w.file_id, w.file_name, w.uploaded_at, "
+        "coalesce(c.infringing_urls, 0) AS infringing, coalesce(c.source_urls, 0) AS source, "
+        "coalesce(c.telegram_findings, 0) AS telegram, coalesce(c.social_findings, 0) AS social, "
+        "coalesce(c.app_findings, 0) AS apps, coalesce(f.findings, 0) AS findings, f.earliest, f.latest "
+        f"FROM ({_flags_sql()}) w LEFT JOIN ({_rows_per_file_sql()}) c ON w.file_id = c.file_id "
+        "LEFT JOIN (SELECT file_id, count(*) AS findings, min(identified_at) AS earliest, "
+        f"max(identified_at) AS latest FROM ({FINDINGS_SQL}) GROUP BY file_id) f ON w.file_id = f.file_id "
+        "WHERE w.admitted"
+    )
+
+
+WORKBOOK_CONTENTS_SQL = _workbook_contents_sql()
