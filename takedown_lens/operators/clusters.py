@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from takedown_lens.operators.filters import FindingsFilter
+from takedown_lens.sources.ingest_sql import with_findings
 from takedown_lens.schema import UNKNOWN
 from takedown_lens.session import checkpoint_dir
 
@@ -83,3 +84,19 @@ def domain_url_clusters_job(spark: SparkSession, source_dir: str, flt: FindingsF
     from takedown_lens.sources.ingest import load_findings
 
     return domain_url_clusters(load_findings(spark, source_dir, flt))
+
+
+# What the job above returns, stated as DuckDB SQL over the raw tables: the
+# transitive closure of the site graph by a recursive query.
+DOMAIN_URL_CLUSTERS_SQL = with_findings(
+    "SELECT src AS domain, min(dst) AS cluster, count(DISTINCT dst) AS cluster_size FROM reach GROUP BY src",
+    ("pairs", "SELECT DISTINCT url, domain FROM findings WHERE domain <> 'Unknown' AND url <> 'Unknown'"),
+    ("hubs", "SELECT url, min(domain) AS hub FROM pairs GROUP BY url"),
+    ("edges", "SELECT p.domain AS src, h.hub AS dst FROM pairs p JOIN hubs h ON p.url = h.url "
+              "UNION SELECT h.hub, p.domain FROM pairs p JOIN hubs h ON p.url = h.url"),
+).replace("WITH ", "WITH RECURSIVE ", 1).replace(
+    " SELECT src AS domain",
+    ", reach(src, dst) AS (SELECT src, dst FROM edges UNION "
+    "SELECT r.src, e.dst FROM reach r JOIN edges e ON r.dst = e.src) SELECT src AS domain",
+    1,
+)

@@ -15,6 +15,7 @@ from takedown_lens.functions import (
     trailing_number,
     truncate_number,
 )
+from takedown_lens.functions import duckdb_sql as q
 from takedown_lens.operators.trends import matchday_label
 from takedown_lens.schema import RAW_SCHEMAS, SHEET_TABLES
 from takedown_lens.sources.tables import read_sheet_rows, read_sheet_table
@@ -115,3 +116,62 @@ def matchday_labels_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def data_quality_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return data_quality_report({n: read_sheet_table(spark, source_dir, n) for n in SHEET_TABLES})
+
+
+# ---------------------------------------------------------------------------
+# What the jobs above return, stated as DuckDB SQL over the raw tables.
+
+def _raw_union_sql(columns: str) -> str:
+    return " UNION ALL ".join(f"SELECT '{t}' AS source, {columns} FROM {t}" for t in SHEET_TABLES)
+
+
+PARSE_IDENTIFICATION_TIMES_SQL = (
+    "SELECT source, file_id, row_no, identification_timestamp AS raw, "
+    f"{q.parse_time(q.null_placeholder('identification_timestamp'))} AS identified_at "
+    f"FROM ({_raw_union_sql('file_id, row_no, identification_timestamp')})"
+)
+
+COERCE_AUDIENCE_NUMBERS_SQL = (
+    f"SELECT file_id, row_no, views AS views_raw, {q.coerce_number('views')} AS views, "
+    f"{q.truncate_number('views')} AS views_whole, channelsubscribers AS subscribers_raw, "
+    f"{q.coerce_number('channelsubscribers')} AS subscribers, "
+    f"{q.truncate_number('channelsubscribers')} AS subscribers_whole FROM telegram_findings"
+)
+
+MATCHDAY_LABELS_SQL = (
+    f"SELECT raw, label, {q.trailing_number('label')} AS number FROM "
+    f"(SELECT raw, {q.title_case(q.strip_text('raw'))} AS label FROM "
+    f"(SELECT DISTINCT {q.null_placeholder('matchday')} AS raw FROM ({_raw_union_sql('matchday')})) "
+    "WHERE raw IS NOT NULL)"
+)
+
+
+def _quality_sql() -> str:
+    parts = []
+    for name in SHEET_TABLES:
+        for field in RAW_SCHEMAS[name].fields:
+            c = field.name
+            if c in KEY_COLUMNS:
+                continue
+            text = field.dataType.typeName() == "string"
+            missing = f"{q.null_placeholder(c)} IS NULL" if text else f"{c} IS NULL"
+            present = f"NOT ({missing})"
+            issues = {"missing": missing}
+            if text:
+                issues["padded"] = f"{present} AND {q.strip_text(c)} <> {c}"
+            if c == "identification_timestamp":
+                issues["unparsed_time"] = f"{present} AND {q.parse_time(c)} IS NULL"
+            if c in ("views", "channelsubscribers"):
+                issues["not_numeric"] = f"{present} AND {q.coerce_number(c)} IS NULL"
+            if c == "matchday":
+                issues["no_matchday_number"] = f"{present} AND {q.trailing_number(q.strip_text(c))} IS NULL"
+            for issue, cond in issues.items():
+                parts.append(
+                    f"SELECT '{name}' AS source, '{c}' AS \"column\", '{issue}' AS issue, "
+                    f"count(*) FILTER (WHERE {cond}) AS rows, "
+                    f"count(*) FILTER (WHERE {cond}) / count(*) AS share FROM {name}"
+                )
+    return "SELECT * FROM (" + " UNION ALL ".join(parts) + ") WHERE rows > 0"
+
+
+DATA_QUALITY_REPORT_SQL = _quality_sql()

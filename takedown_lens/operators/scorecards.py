@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from takedown_lens.functions import is_removed, safe_pct
+from takedown_lens.functions import duckdb_sql as q
 from takedown_lens.operators.filters import FindingsFilter
+from takedown_lens.sources.ingest_sql import with_findings
 
 
 def _scorecard(findings: DataFrame, keys: list[str], distinct_extra: list[str]) -> DataFrame:
@@ -66,3 +68,29 @@ def fixture_scorecard_job(spark: SparkSession, source_dir: str, flt: FindingsFil
 
 def domain_removal_rates_job(spark: SparkSession, source_dir: str, flt: FindingsFilter | None = None) -> DataFrame:
     return domain_removal_rates(_findings(spark, source_dir, flt))
+
+
+# ---------------------------------------------------------------------------
+# What the jobs above return, stated as DuckDB SQL over the raw tables.
+
+_R = q.is_removed()
+_REMOVED_URLS = f"count(DISTINCT CASE WHEN {_R} THEN url END)"
+_PCT = q.safe_pct(_REMOVED_URLS, "count(DISTINCT url)")
+
+PROPERTY_SCORECARD_SQL = with_findings(
+    f"SELECT property, count(*) AS findings, count(DISTINCT url) AS urls, {_REMOVED_URLS} AS removed_urls, "
+    f"{_PCT} AS removal_pct, count(DISTINCT fixture) AS fixtures, count(DISTINCT domain) AS domains, "
+    "min(identified_at) AS first_seen, max(identified_at) AS last_seen FROM findings GROUP BY property"
+)
+
+FIXTURE_SCORECARD_SQL = with_findings(
+    f"SELECT property, fixture, count(*) AS findings, count(DISTINCT url) AS urls, {_REMOVED_URLS} AS removed_urls, "
+    f"{_PCT} AS removal_pct, count(DISTINCT domain) AS domains, "
+    "min(identified_at) AS first_seen, max(identified_at) AS last_seen FROM findings GROUP BY property, fixture"
+)
+
+DOMAIN_REMOVAL_RATES_SQL = with_findings(
+    f"SELECT sheet, domain, count(*) AS findings, count(DISTINCT url) AS urls, {_REMOVED_URLS} AS removed_urls, "
+    f"{_PCT} AS removal_pct, min(identified_at) AS first_seen, max(identified_at) AS last_seen "
+    "FROM findings GROUP BY sheet, domain"
+)

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from takedown_lens.functions import is_removed, month_label, month_start, safe_pct, strip_text, title_case, trailing_number
 from takedown_lens.operators.common import ranked
 from takedown_lens.operators.filters import FindingsFilter, for_sheet
+from takedown_lens.functions import duckdb_sql as q
 from takedown_lens.schema import SHEET_LABELS, TELEGRAM
+from takedown_lens.sources.ingest_sql import with_findings
 
 # Output column per sheet label in the month-by-sheet matrix.
 SHEET_COLUMNS = {
@@ -195,3 +197,94 @@ def matchday_totals_job(spark: SparkSession, source_dir: str, flt: FindingsFilte
 def matchday_totals_by_property_job(spark: SparkSession, source_dir: str,
                                     flt: FindingsFilter | None = None) -> DataFrame:
     return matchday_totals_by_property(_findings(spark, source_dir, flt))
+
+
+# ---------------------------------------------------------------------------
+# What the jobs above return, stated as DuckDB SQL over the raw tables.
+
+_R = q.is_removed()
+_M = q.month_start("identified_at")
+
+
+def _spine_sql(counts: str, keys: str = "") -> str:
+    """Every month from first to last of ``counts`` (per ``keys``)."""
+    sel = f"{keys}, " if keys else ""
+    group = f"GROUP BY {keys}" if keys else ""
+    return (
+        f"SELECT {sel}CAST(unnest(generate_series(CAST(min(month) AS TIMESTAMP), CAST(max(month) AS TIMESTAMP), "
+        f"INTERVAL 1 MONTH)) AS DATE) AS month FROM {counts} {group}"
+    )
+
+
+def _monthly_totals_sql(where: str) -> str:
+    return with_findings(
+        f"SELECT {_M} AS month, count(*) AS total_urls, count(*) FILTER (WHERE {_R}) AS removed_count, "
+        f"row_number() OVER (ORDER BY count(*) DESC, {_M}) AS rank FROM findings {where} GROUP BY 1"
+    )
+
+
+def _monthly_trend_sql(where: str) -> str:
+    return with_findings(
+        "SELECT s.month, strftime(s.month, '%b %Y') AS label, coalesce(c.total_urls, 0) AS total_urls, "
+        "coalesce(c.removed_count, 0) AS removed_count FROM spine s LEFT JOIN counts c ON s.month = c.month",
+        ("counts", f"SELECT {_M} AS month, count(*) AS total_urls, count(*) FILTER (WHERE {_R}) AS removed_count "
+                   f"FROM findings {where} GROUP BY 1"),
+        ("spine", _spine_sql("counts")),
+    )
+
+
+MONTHLY_TOTALS_SQL = _monthly_totals_sql("")
+TELEGRAM_MONTHLY_TOTALS_SQL = _monthly_totals_sql("WHERE sheet = 'Telegram'")
+MONTHLY_TREND_SQL = _monthly_trend_sql("")
+TELEGRAM_MONTHLY_TREND_SQL = _monthly_trend_sql("WHERE sheet = 'Telegram'")
+
+MONTHLY_TREND_BY_PROPERTY_SQL = with_findings(
+    "SELECT s.property, s.month, coalesce(c.total_urls, 0) AS total_urls, "
+    "coalesce(c.removed_count, 0) AS removed_count FROM spine s LEFT JOIN counts c "
+    "ON s.property = c.property AND s.month = c.month",
+    ("counts", f"SELECT property, {_M} AS month, count(*) AS total_urls, "
+               f"count(*) FILTER (WHERE {_R}) AS removed_count FROM findings GROUP BY 1, 2"),
+    ("spine", _spine_sql("counts", "property")),
+)
+
+MONTHLY_REMOVAL_RATE_SQL = with_findings(
+    "SELECT s.month, coalesce(c.urls, 0) AS urls, coalesce(c.removed_urls, 0) AS removed_urls, "
+    f"{q.safe_pct('coalesce(c.removed_urls, 0)', 'coalesce(c.urls, 0)')} AS removal_pct "
+    "FROM spine s LEFT JOIN counts c ON s.month = c.month",
+    ("counts", f"SELECT {_M} AS month, count(DISTINCT url) AS urls, "
+               f"count(DISTINCT CASE WHEN {_R} THEN url END) AS removed_urls FROM findings GROUP BY 1"),
+    ("spine", _spine_sql("counts")),
+)
+
+SHEET_MONTHLY_MATRIX_SQL = with_findings(
+    "SELECT s.month, " + ", ".join(f"coalesce(c.{c}, 0) AS {c}" for c in SHEET_COLUMNS.values())
+    + ", " + " + ".join(f"coalesce(c.{c}, 0)" for c in SHEET_COLUMNS.values())
+    + " AS total FROM spine s LEFT JOIN counts c ON s.month = c.month",
+    ("counts", f"SELECT {_M} AS month, "
+     + ", ".join(f"count(*) FILTER (WHERE sheet = '{s}') AS {c}" for s, c in SHEET_COLUMNS.items())
+     + " FROM findings GROUP BY 1"),
+    ("spine", _spine_sql("counts")),
+)
+
+NEW_URLS_PER_MONTH_SQL = with_findings(
+    "SELECT m.month, m.urls, coalesce(n.new_urls, 0) AS new_urls FROM "
+    f"(SELECT {_M} AS month, count(DISTINCT url) AS urls FROM findings GROUP BY 1) m LEFT JOIN "
+    f"(SELECT first_month AS month, count(*) AS new_urls FROM (SELECT url, min({_M}) AS first_month "
+    "FROM findings GROUP BY url) GROUP BY 1) n ON m.month = n.month"
+)
+
+_LABEL = q.title_case(q.strip_text("matchday"))
+
+MATCHDAY_TOTALS_SQL = with_findings(
+    "SELECT label, total_urls, matchday_num, "
+    "row_number() OVER (ORDER BY matchday_num ASC NULLS LAST, label) AS rank FROM "
+    f"(SELECT label, count(*) AS total_urls, {q.trailing_number('label')} AS matchday_num FROM "
+    f"(SELECT {_LABEL} AS label FROM findings WHERE matchday IS NOT NULL) GROUP BY label)"
+)
+
+MATCHDAY_TOTALS_BY_PROPERTY_SQL = with_findings(
+    "SELECT property, label, total_urls, matchday_num, "
+    "row_number() OVER (PARTITION BY property ORDER BY matchday_num ASC NULLS LAST, label) AS rank FROM "
+    f"(SELECT property, label, count(*) AS total_urls, {q.trailing_number('label')} AS matchday_num FROM "
+    f"(SELECT property, {_LABEL} AS label FROM findings WHERE matchday IS NOT NULL) GROUP BY property, label)"
+)

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from takedown_lens.functions import is_removed
+from takedown_lens.functions import duckdb_sql as q
 from takedown_lens.operators.filters import FindingsFilter
+from takedown_lens.sources.ingest_sql import with_findings
 from takedown_lens.schema import UNKNOWN
 
 
@@ -142,3 +144,40 @@ def duplicate_findings_job(spark: SparkSession, source_dir: str, flt: FindingsFi
 def late_findings_job(spark: SparkSession, source_dir: str, lag_days: float = 30,
                       flt: FindingsFilter | None = None) -> DataFrame:
     return late_findings(_findings(spark, source_dir, flt, keep_upload_time=True), lag_days)
+
+
+# ---------------------------------------------------------------------------
+# What the jobs above return, stated as DuckDB SQL over the raw tables.
+
+_R = q.is_removed()
+
+URL_HISTORY_SQL = with_findings(
+    "SELECT url, count(*) AS findings, count(DISTINCT sheet) AS sheets, count(DISTINCT domain) AS domains, "
+    "count(DISTINCT property) AS properties, min(identified_at) AS first_seen, max(identified_at) AS last_seen, "
+    f"bool_or({_R}) AS removed_any, min(CASE WHEN {_R} THEN identified_at END) AS first_removed_at "
+    "FROM findings GROUP BY url"
+)
+
+REPEAT_INFRINGERS_SQL = with_findings(
+    "SELECT f.url, t.t0 AS first_removed_at, count(*) FILTER (WHERE f.identified_at > t.t0) AS findings_after, "
+    "max(f.identified_at) AS last_seen FROM findings f JOIN "
+    f"(SELECT url, min(identified_at) AS t0 FROM findings WHERE {_R} AND url <> 'Unknown' GROUP BY url) t "
+    "ON f.url = t.url GROUP BY f.url, t.t0 HAVING count(*) FILTER (WHERE f.identified_at > t.t0) > 0"
+)
+
+OPEN_TAKEDOWNS_SQL = with_findings(
+    "SELECT sheet, url, count(*) AS findings, min(identified_at) AS first_seen, max(identified_at) AS last_seen, "
+    "first(status ORDER BY identified_at DESC, status ASC) AS latest_status FROM findings "
+    f"WHERE url <> 'Unknown' GROUP BY sheet, url HAVING NOT bool_or({_R})"
+)
+
+DUPLICATE_FINDINGS_SQL = with_findings(
+    "SELECT sheet, url, identified_at, count(*) AS copies, count(DISTINCT file_id) AS files, "
+    "count(DISTINCT status) AS statuses FROM findings GROUP BY sheet, url, identified_at HAVING count(*) > 1"
+)
+
+LATE_FINDINGS_SQL = with_findings(
+    "SELECT * FROM (SELECT file_id, sheet, row_no, url, identified_at, uploaded_at, "
+    "(epoch_us(uploaded_at) - epoch_us(identified_at)) / 86400000000.0 AS lag_days FROM findings) "
+    "WHERE lag_days > 30"
+)
