@@ -75,3 +75,13 @@ def filtered_findings_job(spark, source_dir: str, flt: FindingsFilter | None = N
     from takedown_lens.sources.ingest import load_findings
 
     return load_findings(spark, source_dir, flt)
+
+
+def _filtered_findings_sql() -> str:
+    from takedown_lens.sources.ingest_sql import INGEST_FINDINGS_SQL
+
+    return INGEST_FINDINGS_SQL
+
+
+# With no filter given, the detail rows are every finding (DuckDB SQL).
+FILTERED_FINDINGS_SQL = _filtered_findings_sql()
