@@ -1,5 +1,5 @@
-"""Approximate figures for large scopes: distinct counts by HyperLogLog++
-and view quantiles by a mergeable quantile sketch, both partially
+"""Approximate figures for large scopes: distinct counts by HyperLogLog
+sketches and view quantiles by a mergeable quantile sketch, both partially
 aggregated before the shuffle with fixed memory per group."""
 
 from __future__ import annotations
@@ -11,20 +11,25 @@ from takedown_lens.functions import coerce_number, is_removed
 from takedown_lens.operators.filters import FindingsFilter, for_sheet
 from takedown_lens.schema import TELEGRAM
 
-# Relative standard deviation of the distinct-count sketches; a 2% error
-# bound is then four standard deviations.
-DISTINCT_RSD = 0.005
+# log2 of the HyperLogLog sketch size: 2^16 buckets give a relative
+# standard error near 0.4%, so a 2% bound is about five standard errors.
+# Each sketch is a fixed 32 KiB per group and partition.
+HLL_LG_K = 16
 # Quantile sketch accuracy: rank error at most 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_url_counts_by_property(findings: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def _estimate(c, lg_k: int):
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)), F.lit(0)).cast("double")
+
+
+def approx_url_counts_by_property(findings: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct urls, removed urls and sites per property."""
     f = findings.select("property", "url", "domain", is_removed("status").alias("removed"))
     return f.groupBy("property").agg(
-        F.approx_count_distinct("url", rsd).cast("double").alias("urls_est"),
-        F.approx_count_distinct(F.when(F.col("removed"), F.col("url")), rsd).cast("double").alias("removed_urls_est"),
-        F.approx_count_distinct("domain", rsd).cast("double").alias("domains_est"),
+        _estimate(F.col("url"), lg_k).alias("urls_est"),
+        _estimate(F.when(F.col("removed"), F.col("url")), lg_k).alias("removed_urls_est"),
+        _estimate(F.col("domain"), lg_k).alias("domains_est"),
     )
 
 

@@ -1,11 +1,10 @@
-"""Session settings, lookup joins and lineage cuts shared by the jobs."""
+"""Session settings and lineage cuts shared by the jobs."""
 
 from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (runtime coalescing,
 # skew-join splitting, join conversion) and a UTC session zone, so that
@@ -18,13 +17,6 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
 }
 
-# Lookup sides (one row per workbook, per month, per key of a small
-# vocabulary) are broadcast only when their row count is proven to be at
-# most this; beyond it the join is a shuffle join that adaptive execution
-# can still split for skew.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
 def build_session(
     app_name: str = "takedown-lens",
     master: str | None = None,
@@ -39,17 +31,6 @@ def build_session(
     return builder.getOrCreate()
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows of the (already projected
-    and filtered) lookup, so its cost is bounded.  A larger lookup is left to
-    a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 

@@ -11,8 +11,11 @@ Name mode reads tabs by lower-cased name, normalises property and fixture
 values and keeps everything else as written.
 
 Both are single-pass, shuffle-free jobs over the five sheet tables: the
-only join is against the workbook lookup (one row per file), broadcast
-when its size is proven small and a shuffle join otherwise.
+only join is against the workbook lookup (one row per file).  It carries
+no broadcast hint: the planner broadcasts it while its estimated size is
+under ``spark.sql.autoBroadcastJoinThreshold`` (and adaptive execution
+re-checks the measured size at run time); beyond that it is a shuffle
+join whose skewed partitions adaptive execution splits.
 """
 
 from __future__ import annotations
@@ -34,7 +37,6 @@ from takedown_lens.schema import (
     SHEET_TABLES,
     UNKNOWN,
 )
-from takedown_lens.session import broadcast_if_small
 from takedown_lens.sources.ingest_sql import (  # DuckDB statements of the same loads
     FINDINGS_SQL,
     INGEST_FINDINGS_NORMALISED_SQL,
@@ -86,7 +88,7 @@ def annotate_rows(rows: DataFrame, workbooks: DataFrame) -> DataFrame:
     lookup = with_workbook_flags(workbooks).select(
         "file_id", "uploaded_at", "admitted", "positional_ok", F.lit(True).alias("known")
     )
-    joined = rows.join(broadcast_if_small(lookup), "file_id", "left")
+    joined = rows.join(lookup, "file_id", "left")
     identified_at = parse_identification_time(null_placeholder("identification_timestamp"))
     reason = (
         F.when(F.col("known").isNull(), "unknown_workbook")
@@ -105,7 +107,7 @@ def findings_from_rows(rows: DataFrame, workbooks: DataFrame, keep_upload_time:
     """Positional findings from wide raw rows (see ``read_sheet_rows``).
 
     Only workbooks that pass the positional checks are looked up, so the
-    broadcast side is already filtered; rows of other workbooks fall out in
+    lookup side is already filtered; rows of other workbooks fall out in
     the inner join.
     """
     lookup = (
@@ -113,9 +115,7 @@ def findings_from_rows(rows: DataFrame, workbooks: DataFrame, keep_upload_time:
         .where(F.col("positional_ok"))
         .select("file_id", "uploaded_at")
     )
-    joined = rows.where(F.col("tab_pos").between(0, len(SHEET_LABELS) - 1)).join(
-        broadcast_if_small(lookup), "file_id", "inner"
-    )
+    joined = rows.where(F.col("tab_pos").between(0, len(SHEET_LABELS) - 1)).join(lookup, "file_id", "inner")
     identified_at = parse_identification_time(null_placeholder("identification_timestamp"))
     cleaned = joined.select(
         "file_id",
@@ -165,9 +165,7 @@ def normalised_from_rows(rows: DataFrame, workbooks: DataFrame) -> DataFrame:
     admitted = with_workbook_flags(workbooks).where(F.col("admitted")).select("file_id")
     tab_of_table = F.create_map(*[x for pair in zip(SHEET_TABLES, NAMED_TABS) for x in (F.lit(pair[0]), F.lit(pair[1]))])
     wanted = F.element_at(tab_of_table, F.col("source"))
-    picked = rows.where(F.lower(F.col("tab_name")) == wanted).join(
-        broadcast_if_small(admitted), "file_id", "left_semi"
-    )
+    picked = rows.where(F.lower(F.col("tab_name")) == wanted).join(admitted, "file_id", "left_semi")
     cells = []
     for raw in RAW_CELL_COLUMNS:
         value = clean_cell(raw)
