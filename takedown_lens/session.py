@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -51,3 +52,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     folder = tempfile.mkdtemp(prefix="takedown-lens-checkpoint-")
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir()
+
+
+def default_output_dir(spark: SparkSession, source_dir: str, kind: str) -> str:
+    """Default folder for a job's persistent output over ``source_dir``:
+    ``spark.takedown_lens.output_dir`` when set, else a folder of the shared
+    checkpoint location; one sub-folder per source and kind of output."""
+    tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    root = spark.conf.get("spark.takedown_lens.output_dir", None) or f"{checkpoint_dir(spark).rstrip('/')}/outputs"
+    return f"{root.rstrip('/')}/{kind}/{tag}"
