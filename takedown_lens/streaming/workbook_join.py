@@ -1,0 +1,82 @@
+"""The keyed stateful processor of the streaming ingest.
+
+Kept in a module of its own that needs only pandas and PySpark: it is
+shipped to the Python workers by value, so workers need not have this
+package installed.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+
+from takedown_lens.schema import RAW_CELL_COLUMNS, RAW_CELL_TYPES
+
+ROW_FIELDS = [
+    T.StructField("source", T.StringType()),
+    T.StructField("tab_pos", T.IntegerType()),
+    T.StructField("tab_name", T.StringType()),
+    T.StructField("row_no", T.IntegerType()),
+] + [T.StructField(c, RAW_CELL_TYPES[c]) for c in RAW_CELL_COLUMNS]
+ROW_SCHEMA = T.StructType(ROW_FIELDS)
+ROW_NAMES = [f.name for f in ROW_FIELDS]
+WORKBOOK_SCHEMA = T.StructType([T.StructField("positional_ok", T.BooleanType())])
+
+
+def _python_values(series: pd.Series, data_type: T.DataType) -> list:
+    """Column values as the Python types of the state schema; pandas gives
+    nullable integers as floats and missing values as NaN."""
+    if isinstance(data_type, (T.LongType, T.IntegerType)):
+        return [None if pd.isna(v) else int(v) for v in series]
+    if isinstance(data_type, T.DoubleType):
+        return [None if pd.isna(v) else float(v) for v in series]
+    if isinstance(data_type, T.BooleanType):
+        return [None if pd.isna(v) else bool(v) for v in series]
+    return [None if v is None or (isinstance(v, float) and pd.isna(v)) else v for v in series]
+
+
+def _tuples(pdf: pd.DataFrame) -> list[tuple]:
+    columns = [_python_values(pdf[f.name], f.dataType) for f in ROW_FIELDS]
+    return list(zip(*columns))
+
+
+class WorkbookJoin(StatefulProcessor):
+    """Per (file_id, bucket): remember the workbook's positional check once it
+    arrives; pass rows through once it is known, hold them until then."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.workbook = handle.getValueState("workbook", WORKBOOK_SCHEMA)
+        self.pending = handle.getListState("pending", ROW_SCHEMA)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        file_id = key[0]
+        batch = pd.concat(list(rows), ignore_index=True)
+        arrived = batch[batch["kind"] == "workbook"]
+        if len(arrived):
+            self.workbook.update((bool(arrived["positional_ok"].iloc[0]),))
+        new_rows = batch.loc[batch["kind"] == "row", ROW_NAMES]
+        if not self.workbook.exists():
+            if len(new_rows):
+                self.pending.appendList(_tuples(new_rows))
+            return
+        ok = self.workbook.get()[0]
+        parts = [new_rows]
+        if self.pending.exists():
+            parts.append(pd.DataFrame(list(self.pending.get()), columns=ROW_NAMES))
+            self.pending.clear()
+        out = pd.concat(parts, ignore_index=True)
+        if len(out):
+            out.insert(0, "positional_ok", ok)
+            out.insert(0, "file_id", file_id)
+            yield out
+
+    def close(self) -> None:
+        pass
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
