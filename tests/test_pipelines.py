@@ -8,6 +8,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from takedown_lens.operators.filters import FindingsFilter
 from takedown_lens.operators.kpis import summary_kpis
 from takedown_lens.operators.trends import monthly_counts
 from takedown_lens.plans import reports, views
@@ -92,8 +93,10 @@ def test_export_round_trip_keeps_cells_whole(spark, data_root, scratch_dir):
     source = str(data_root / "odd")
     written = export.export_findings_job(spark, source, output_dir=str(scratch_dir / "export"))
     _same_multiset(written, ingest.ingest_findings(spark, source))
-    again = export.export_findings_job(spark, source, output_dir=str(scratch_dir / "export"))
-    assert again.count() == written.count()
+    # A second export replaces the first instead of adding to it.
+    narrower = export.export_findings_job(spark, source, FindingsFilter(sheet="Telegram"),
+                                          output_dir=str(scratch_dir / "export"))
+    _same_multiset(narrower, ingest.load_findings(spark, source, FindingsFilter(sheet="Telegram")))
 
 
 def test_report_writes_eleven_tables(spark, golden, scratch_dir):
