@@ -1,14 +1,16 @@
 """The report: eleven datasets computed from the unfiltered findings.
 
-The findings are materialised once (a reliable checkpoint in the shared
-checkpoint folder) and the eleven datasets are computed from that copy
-and written as Parquet, each replacing the previous report's table.
+The findings are cached once (memory, spilling to disk; a lost block is
+recomputed from its lineage) and the eleven datasets are computed from
+that copy and written as Parquet, each replacing the previous report's
+table.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from takedown_lens.operators.rankings import (
 )
 from takedown_lens.operators.trends import matchday_totals, monthly_trend
 from takedown_lens.schema import SOCIAL, TELEGRAM
-from takedown_lens.session import checkpoint_dir, default_output_dir
+from takedown_lens.session import default_output_dir
 
 REPORT_DATASETS = (
     "sheet_totals",
@@ -61,13 +63,15 @@ def report_tables(findings: DataFrame) -> dict[str, DataFrame]:
 def write_report(findings: DataFrame, output_dir: str) -> dict[str, str]:
     """Compute the report from ``findings`` and write each dataset to
     ``output_dir/<name>``, replacing the previous report."""
-    checkpoint_dir(findings.sparkSession)
-    base = findings.checkpoint()
+    base = findings.persist(StorageLevel.MEMORY_AND_DISK)
     paths = {}
-    for name, df in report_tables(base).items():
-        path = f"{output_dir.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        paths[name] = path
+    try:
+        for name, df in report_tables(base).items():
+            path = f"{output_dir.rstrip('/')}/{name}"
+            df.write.mode("overwrite").parquet(path)
+            paths[name] = path
+    finally:
+        base.unpersist()
     return paths
 
 

@@ -40,6 +40,13 @@ def _python_values(series: pd.Series, data_type: T.DataType) -> list:
     return [None if v is None or (isinstance(v, float) and pd.isna(v)) else v for v in series]
 
 
+def _joined(rows: pd.DataFrame, file_id: int, ok: bool) -> pd.DataFrame:
+    out = rows.reset_index(drop=True)
+    out.insert(0, "positional_ok", ok)
+    out.insert(0, "file_id", file_id)
+    return out
+
+
 def _tuples(pdf: pd.DataFrame) -> list[tuple]:
     columns = [_python_values(pdf[f.name], f.dataType) for f in ROW_FIELDS]
     return list(zip(*columns))
@@ -54,26 +61,27 @@ class WorkbookJoin(StatefulProcessor):
         self.pending = handle.getListState("pending", ROW_SCHEMA)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        # Chunks are handled one at a time, so a large workbook never sits
+        # whole in memory: rows pass through once the workbook is known and
+        # otherwise go to list state until it arrives.
         file_id = key[0]
-        batch = pd.concat(list(rows), ignore_index=True)
-        arrived = batch[batch["kind"] == "workbook"]
-        if len(arrived):
-            self.workbook.update((bool(arrived["positional_ok"].iloc[0]),))
-        new_rows = batch.loc[batch["kind"] == "row", ROW_NAMES]
-        if not self.workbook.exists():
-            if len(new_rows):
+        ok = self.workbook.get()[0] if self.workbook.exists() else None
+        for chunk in rows:
+            arrived = chunk[chunk["kind"] == "workbook"]
+            if len(arrived) and ok is None:
+                ok = bool(arrived["positional_ok"].iloc[0])
+                self.workbook.update((ok,))
+                if self.pending.exists():
+                    held = pd.DataFrame(list(self.pending.get()), columns=ROW_NAMES)
+                    self.pending.clear()
+                    yield _joined(held, file_id, ok)
+            new_rows = chunk.loc[chunk["kind"] == "row", ROW_NAMES]
+            if not len(new_rows):
+                continue
+            if ok is None:
                 self.pending.appendList(_tuples(new_rows))
-            return
-        ok = self.workbook.get()[0]
-        parts = [new_rows]
-        if self.pending.exists():
-            parts.append(pd.DataFrame(list(self.pending.get()), columns=ROW_NAMES))
-            self.pending.clear()
-        out = pd.concat(parts, ignore_index=True)
-        if len(out):
-            out.insert(0, "positional_ok", ok)
-            out.insert(0, "file_id", file_id)
-            yield out
+            else:
+                yield _joined(new_rows, file_id, ok)
 
     def close(self) -> None:
         pass
