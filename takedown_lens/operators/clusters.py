@@ -11,7 +11,7 @@ graph, with the lineage cut by a reliable checkpoint per round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from takedown_lens.operators.filters import FindingsFilter
@@ -23,50 +23,57 @@ MAX_ROUNDS = 200
 
 
 def site_edges(findings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Nodes (distinct sites) and undirected site-level edges."""
+    """Nodes (distinct sites) and undirected site-level edges.
+
+    One pass over the findings: the distinct (url, site) pairs get their
+    url's smallest site from a window over the url (after de-duplication a
+    url has at most one row per site), and the distinct (site, hub) links
+    are checkpointed; nodes and edges both come from that small table.
+    """
+    checkpoint_dir(findings.sparkSession)
     pairs = (
         findings.where((F.col("domain") != UNKNOWN) & (F.col("url") != UNKNOWN))
         .select("url", "domain")
         .distinct()
     )
-    star = pairs.groupBy("url").agg(F.min("domain").alias("hub"))
-    edges = (
-        pairs.join(star, "url")
-        .where(F.col("domain") != F.col("hub"))
-        .select(F.col("domain").alias("src"), F.col("hub").alias("dst"))
+    links = (
+        pairs.withColumn("hub", F.min("domain").over(Window.partitionBy("url")))
+        .select("domain", "hub")
+        .distinct()
+        .checkpoint()
     )
+    nodes = links.select("domain").distinct()
+    edges = links.where(F.col("domain") != F.col("hub")).select(F.col("domain").alias("src"), F.col("hub").alias("dst"))
     both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    nodes = pairs.select("domain").distinct()
     return nodes, both
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``(domain, cluster)``: the smallest node id of each node's component."""
-    spark = nodes.sparkSession
-    checkpoint_dir(spark)
+    """``(domain, cluster)``: the smallest node id of each node's component.
+
+    Each round takes the smallest label among a node's neighbours, then
+    jumps once through the label's own label.  The round's result is
+    checkpointed with its previous label beside it, so the convergence test
+    reads the checkpoint instead of joining again.
+    """
+    checkpoint_dir(nodes.sparkSession)
     edges = edges.checkpoint()
     labels = nodes.select("domain", F.col("domain").alias("label")).checkpoint()
     for _ in range(max_rounds):
-        neighbour_min = (
-            edges.join(labels, edges["dst"] == labels["domain"])
-            .groupBy("src")
-            .agg(F.min("label").alias("nl"))
-        )
+        neighbour = labels.select(F.col("domain").alias("dst"), F.col("label").alias("nl"))
+        neighbour_min = edges.join(neighbour, "dst").groupBy("src").agg(F.min("nl").alias("nl"))
         step = labels.join(neighbour_min, labels["domain"] == neighbour_min["src"], "left").select(
-            "domain", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
+            "domain",
+            F.col("label").alias("previous"),
+            F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
         )
         hop = step.select(F.col("domain").alias("via"), F.col("label").alias("via_label"))
         jumped = step.join(hop, step["label"] == hop["via"], "left").select(
-            "domain", F.least(F.col("label"), F.coalesce(F.col("via_label"), F.col("label"))).alias("label")
+            "domain", "previous",
+            F.least(F.col("label"), F.coalesce(F.col("via_label"), F.col("label"))).alias("label"),
         ).checkpoint()
-        changed = (
-            jumped.alias("n").join(labels.alias("o"), "domain")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
+        labels = jumped.select("domain", "label")
+        if jumped.where(F.col("label") != F.col("previous")).limit(1).count() == 0:
             return labels.select("domain", F.col("label").alias("cluster"))
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 

@@ -27,6 +27,7 @@ from takedown_lens.operators.rankings import (
 )
 from takedown_lens.operators.trends import matchday_totals, monthly_trend
 from takedown_lens.schema import SOCIAL, TELEGRAM
+from takedown_lens.session import checkpoint_dir
 
 
 def summary_view(findings: DataFrame, flt: FindingsFilter | None = None) -> dict[str, DataFrame]:
@@ -71,13 +72,20 @@ def view_payload(datasets: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def summary_view_refresh_job(spark: SparkSession, source_dir: str, flt: FindingsFilter | None = None) -> DataFrame:
+def _materialised(spark: SparkSession, source_dir: str, flt: FindingsFilter) -> DataFrame:
+    """The filtered findings written once to the shared checkpoint folder,
+    so the view's datasets read that copy instead of each re-reading and
+    re-cleaning the raw tables."""
     from takedown_lens.sources.ingest import load_findings
 
-    return view_payload(summary_view(load_findings(spark, source_dir), flt))
+    checkpoint_dir(spark)
+    return load_findings(spark, source_dir, flt).checkpoint()
 
 
-def telegram_view_refresh_job(spark: SparkSession, source_dir: str, flt: FindingsFilter | None = None) -> DataFrame:
-    from takedown_lens.sources.ingest import ingest_findings
+def summary_view_refresh_job(spark: SparkSession, source_dir: str, flt: FindingsFilter | None = None) -> DataFrame:
+    return view_payload(summary_view(_materialised(spark, source_dir, flt or FindingsFilter())))
 
-    return view_payload(telegram_view(ingest_findings(spark, source_dir, sheet=TELEGRAM), flt))
+
+def telegram_view_refresh_job(spark: SparkSession, source_dir: str, flt: FindingsFilter | None = None) -> DataFrame:
+    rows = _materialised(spark, source_dir, (flt or FindingsFilter()).with_sheet(TELEGRAM))
+    return view_payload(telegram_view(rows))
