@@ -27,28 +27,25 @@ from takedown_lens.functions import null_placeholder, parse_identification_time
 from takedown_lens.functions.text import normalise_text
 from takedown_lens.schema import (
     CLEAN_NAMES,
-    DEFAULT_STATUS,
     FINDINGS_COLUMNS,
     NAMED_TABS,
     NORMALISED_COLUMNS,
     RAW_CELL_COLUMNS,
-    RAW_CELL_TYPES,
     SHEET_LABELS,
     SHEET_TABLES,
-    UNKNOWN,
 )
 from takedown_lens.sources.ingest_sql import (  # DuckDB statements of the same loads
+    DEFAULTS,
     FINDINGS_SQL,
     INGEST_FINDINGS_NORMALISED_SQL,
     INGEST_FINDINGS_SQL,
     INGEST_REJECTS_SQL,
     NORMALISED_SQL,
+    TEXT_CELLS,
 )
 from takedown_lens.sources.tables import read_sheet_rows, read_workbooks
 from takedown_lens.sources.workbooks import with_workbook_flags
 
-from takedown_lens.sources.ingest_sql import DEFAULTS, TEXT_CELLS
-
 __all__ = [
     "FINDINGS_SQL", "INGEST_FINDINGS_NORMALISED_SQL", "INGEST_FINDINGS_SQL", "INGEST_REJECTS_SQL",
     "NORMALISED_SQL", "ingest_findings", "ingest_findings_normalised", "load_findings",
