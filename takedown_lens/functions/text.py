@@ -29,9 +29,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The placeholder texts as a SQL list; none holds a quote or backslash.
+_PLACEHOLDER_SQL = "(" + ", ".join(f"'{t}'" for t in PLACEHOLDER_TEXTS) + ")"
+
+
 def null_placeholder(c: Column | str) -> Column:
     """Null when the whole cell text is empty or a missing-value placeholder."""
-    c = _col(c)
+    if isinstance(c, str):
+        # One parsed expression instead of one literal per placeholder.
+        name = "`" + c.replace("`", "``") + "`"
+        return F.expr(f"CASE WHEN {name} IN {_PLACEHOLDER_SQL} THEN NULL ELSE {name} END")
     return F.when(~c.isin(*PLACEHOLDER_TEXTS), c)
 
 

@@ -20,6 +20,8 @@ join whose skewed partitions adaptive execution splits.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,6 +65,20 @@ def clean_cell(name: str) -> Column:
     return null_placeholder(name) if name in TEXT_CELLS else F.col(name)
 
 
+@lru_cache(maxsize=1)
+def identified_at_column() -> Column:
+    """The parsed identification time of a raw row (built once and reused;
+    a Column is only an unresolved expression)."""
+    return parse_identification_time(null_placeholder("identification_timestamp"))
+
+
+@lru_cache(maxsize=1)
+def cleaned_columns() -> tuple[Column, ...]:
+    """The cleaned cell columns of a positional finding, under their clean
+    names (built once and reused)."""
+    return tuple(_cleaned_columns())
+
+
 def _cleaned_columns() -> list[Column]:
     out = []
     for raw in RAW_CELL_COLUMNS:
@@ -86,7 +102,7 @@ def annotate_rows(rows: DataFrame, workbooks: DataFrame) -> DataFrame:
         "file_id", "uploaded_at", "admitted", "positional_ok", F.lit(True).alias("known")
     )
     joined = rows.join(lookup, "file_id", "left")
-    identified_at = parse_identification_time(null_placeholder("identification_timestamp"))
+    identified_at = identified_at_column()
     reason = (
         F.when(F.col("known").isNull(), "unknown_workbook")
         .when(~F.col("admitted"), "not_admitted")
@@ -113,14 +129,14 @@ def findings_from_rows(rows: DataFrame, workbooks: DataFrame, keep_upload_time:
         .select("file_id", "uploaded_at")
     )
     joined = rows.where(F.col("tab_pos").between(0, len(SHEET_LABELS) - 1)).join(lookup, "file_id", "inner")
-    identified_at = parse_identification_time(null_placeholder("identification_timestamp"))
+    identified_at = identified_at_column()
     cleaned = joined.select(
         "file_id",
         sheet_label(F.col("tab_pos")).alias("sheet"),
         "row_no",
         identified_at.alias("identified_at"),
         "uploaded_at",
-        *_cleaned_columns(),
+        *cleaned_columns(),
     ).where(F.col("identified_at").isNotNull())
     extra = ["uploaded_at"] if keep_upload_time else []
     return cleaned.select(*FINDINGS_COLUMNS, *extra)
