@@ -6,7 +6,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from takedown_lens.functions import is_removed, month_label, month_start, safe_pct, strip_text, title_case, trailing_number
+from takedown_lens.functions import (
+    coerce_number,
+    is_removed,
+    month_label,
+    month_start,
+    safe_pct,
+    strip_text,
+    title_case,
+    trailing_number,
+)
 from takedown_lens.operators.common import ranked
 from takedown_lens.operators.filters import FindingsFilter, for_sheet
 from takedown_lens.functions import duckdb_sql as q
@@ -152,6 +161,18 @@ def matchday_totals_by_property(findings: DataFrame) -> DataFrame:
     )
 
 
+def channel_audience_trend(telegram: DataFrame) -> DataFrame:
+    """Per Telegram channel handle and month: findings and the largest
+    numeric subscriber figure reported (null when none is numeric), to see
+    which channels keep growing despite takedowns."""
+    return (
+        telegram.select("domain", month_start("identified_at").alias("month"),
+                        coerce_number("subscribers").alias("s"))
+        .groupBy("domain", "month")
+        .agg(F.count(F.lit(1)).alias("findings"), F.max("s").alias("max_subscribers"))
+    )
+
+
 def _findings(spark, source_dir, flt):
     from takedown_lens.sources.ingest import load_findings
 
@@ -190,6 +211,11 @@ def new_urls_per_month_job(spark: SparkSession, source_dir: str, flt: FindingsFi
     return new_urls_per_month(_findings(spark, source_dir, flt))
 
 
+def channel_audience_trend_job(spark: SparkSession, source_dir: str,
+                               flt: FindingsFilter | None = None) -> DataFrame:
+    return channel_audience_trend(_findings(spark, source_dir, for_sheet(flt, TELEGRAM)))
+
+
 def matchday_totals_job(spark: SparkSession, source_dir: str, flt: FindingsFilter | None = None) -> DataFrame:
     return matchday_totals(_findings(spark, source_dir, flt))
 
@@ -288,3 +314,8 @@ MATCHDAY_TOTALS_BY_PROPERTY_SQL = with_findings(
     f"(SELECT property, label, count(*) AS total_urls, {q.trailing_number('label')} AS matchday_num FROM "
     f"(SELECT property, {_LABEL} AS label FROM findings WHERE matchday IS NOT NULL) GROUP BY property, label)"
 )
+
+CHANNEL_AUDIENCE_TREND_SQL = with_findings(
+    f"SELECT domain, {_M} AS month, count(*) AS findings, max({q.coerce_number('subscribers')}) AS max_subscribers "
+    "FROM findings WHERE sheet = 'Telegram' GROUP BY 1, 2"
+)
