@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from takedown_lens.functions import coerce_number, is_removed
 from takedown_lens.operators.filters import FindingsFilter, for_sheet
 from takedown_lens.schema import TELEGRAM
+from takedown_lens.sources.ingest import load_findings
 
 # log2 of the HyperLogLog sketch size: 2^16 buckets give a relative
 # standard error near 0.4%, so a 2% bound is about five standard errors.
@@ -45,16 +46,11 @@ def approx_view_quantiles(telegram: DataFrame, accuracy: int = QUANTILE_ACCURACY
     )
 
 
-def _findings(spark, source_dir, flt):
-    from takedown_lens.sources.ingest import load_findings
-
-    return load_findings(spark, source_dir, flt)
-
 
 def approx_url_counts_by_property_job(spark: SparkSession, source_dir: str,
                                       flt: FindingsFilter | None = None) -> DataFrame:
-    return approx_url_counts_by_property(_findings(spark, source_dir, flt))
+    return approx_url_counts_by_property(load_findings(spark, source_dir, flt))
 
 
 def approx_view_quantiles_job(spark: SparkSession, source_dir: str, flt: FindingsFilter | None = None) -> DataFrame:
-    return approx_view_quantiles(_findings(spark, source_dir, for_sheet(flt, TELEGRAM)))
+    return approx_view_quantiles(load_findings(spark, source_dir, for_sheet(flt, TELEGRAM)))

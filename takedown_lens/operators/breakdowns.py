@@ -11,6 +11,7 @@ from takedown_lens.operators.common import ranked, url_flags, with_removed
 from takedown_lens.operators.filters import FindingsFilter, for_sheet
 from takedown_lens.functions import duckdb_sql as q
 from takedown_lens.schema import CHANNEL_TYPES, MOBILE, SOCIAL, SUSPENDED, TELEGRAM
+from takedown_lens.sources.ingest import ingest_findings_normalised, load_findings
 from takedown_lens.sources.ingest_sql import with_findings, with_normalised
 
 
@@ -167,40 +168,30 @@ def cross_sheet_urls(findings: DataFrame) -> DataFrame:
     )
 
 
-def _findings(spark, source_dir, flt):
-    from takedown_lens.sources.ingest import load_findings
-
-    return load_findings(spark, source_dir, flt)
-
-
-def _normalised(spark, source_dir, kind=None):
-    from takedown_lens.sources.ingest import ingest_findings_normalised
-
-    return ingest_findings_normalised(spark, source_dir, kind=kind)
 
 
 def sheet_totals_job(spark: SparkSession, source_dir: str, flt: FindingsFilter | None = None) -> DataFrame:
-    return sheet_totals(_findings(spark, source_dir, flt))
+    return sheet_totals(load_findings(spark, source_dir, flt))
 
 
 def social_platform_totals_job(spark: SparkSession, source_dir: str, flt: FindingsFilter | None = None) -> DataFrame:
-    return platform_totals(_findings(spark, source_dir, for_sheet(flt, SOCIAL)))
+    return platform_totals(load_findings(spark, source_dir, for_sheet(flt, SOCIAL)))
 
 
 def telegram_channel_totals_job(spark: SparkSession, source_dir: str, flt: FindingsFilter | None = None) -> DataFrame:
-    return platform_totals(_findings(spark, source_dir, for_sheet(flt, TELEGRAM)))
+    return platform_totals(load_findings(spark, source_dir, for_sheet(flt, TELEGRAM)))
 
 
 def channel_type_counts_job(spark: SparkSession, source_dir: str, flt: FindingsFilter | None = None) -> DataFrame:
-    return channel_type_counts(_findings(spark, source_dir, for_sheet(flt, TELEGRAM)))
+    return channel_type_counts(load_findings(spark, source_dir, for_sheet(flt, TELEGRAM)))
 
 
 def status_counts_job(spark: SparkSession, source_dir: str, kind: str = "telegram") -> DataFrame:
-    return status_counts(_normalised(spark, source_dir, kind))
+    return status_counts(ingest_findings_normalised(spark, source_dir, kind=kind))
 
 
 def status_counts_by_sheet_job(spark: SparkSession, source_dir: str, flt: FindingsFilter | None = None) -> DataFrame:
-    return status_counts_by_sheet(_findings(spark, source_dir, flt))
+    return status_counts_by_sheet(load_findings(spark, source_dir, flt))
 
 
 def filter_options_job(spark: SparkSession, source_dir: str, flt: FindingsFilter | None = None,
@@ -208,40 +199,40 @@ def filter_options_job(spark: SparkSession, source_dir: str, flt: FindingsFilter
     """All findings by default; ``telegram_view`` narrows to the filtered
     Telegram rows."""
     scope = for_sheet(flt, TELEGRAM) if telegram_view else None
-    return filter_options(_findings(spark, source_dir, scope))
+    return filter_options(load_findings(spark, source_dir, scope))
 
 
 def distinct_keys_across_sheets_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return distinct_keys_across_sheets(_normalised(spark, source_dir))
+    return distinct_keys_across_sheets(ingest_findings_normalised(spark, source_dir))
 
 
 def distinct_channels_job(spark: SparkSession, source_dir: str, property: str | None = None,
                           fixture: str | None = None, start=None, end=None) -> DataFrame:
     from takedown_lens.operators.kpis import filter_normalised
 
-    rows = filter_normalised(_normalised(spark, source_dir, "telegram"), property, fixture, start, end)
+    rows = filter_normalised(ingest_findings_normalised(spark, source_dir, kind="telegram"), property, fixture, start, end)
     return distinct_channels(rows)
 
 
 def url_removal_flags_job(spark: SparkSession, source_dir: str, key: str = "fixture",
                           flt: FindingsFilter | None = None) -> DataFrame:
-    return url_removal_flags(_findings(spark, source_dir, flt), key)
+    return url_removal_flags(load_findings(spark, source_dir, flt), key)
 
 
 def social_account_totals_job(spark: SparkSession, source_dir: str, flt: FindingsFilter | None = None) -> DataFrame:
-    return social_account_totals(_findings(spark, source_dir, for_sheet(flt, SOCIAL)))
+    return social_account_totals(load_findings(spark, source_dir, for_sheet(flt, SOCIAL)))
 
 
 def mobile_app_totals_job(spark: SparkSession, source_dir: str, flt: FindingsFilter | None = None) -> DataFrame:
-    return mobile_app_totals(_findings(spark, source_dir, for_sheet(flt, MOBILE)))
+    return mobile_app_totals(load_findings(spark, source_dir, for_sheet(flt, MOBILE)))
 
 
 def telegram_channel_audience_job(spark: SparkSession, source_dir: str, flt: FindingsFilter | None = None) -> DataFrame:
-    return telegram_channel_audience(_findings(spark, source_dir, for_sheet(flt, TELEGRAM)))
+    return telegram_channel_audience(load_findings(spark, source_dir, for_sheet(flt, TELEGRAM)))
 
 
 def cross_sheet_urls_job(spark: SparkSession, source_dir: str, flt: FindingsFilter | None = None) -> DataFrame:
-    return cross_sheet_urls(_findings(spark, source_dir, flt))
+    return cross_sheet_urls(load_findings(spark, source_dir, flt))
 
 
 # ---------------------------------------------------------------------------

@@ -18,6 +18,7 @@ from takedown_lens.functions import (
 from takedown_lens.operators.filters import FindingsFilter, for_sheet, ntz_literal
 from takedown_lens.functions import duckdb_sql as q
 from takedown_lens.schema import SOCIAL, SUSPENDED, TELEGRAM
+from takedown_lens.sources.ingest import ingest_findings_normalised, load_findings
 from takedown_lens.sources.ingest_sql import with_findings, with_normalised
 
 
@@ -165,48 +166,38 @@ def time_bounds(findings: DataFrame) -> DataFrame:
     return findings.agg(F.min("identified_at").alias("earliest"), F.max("identified_at").alias("latest"))
 
 
-def _findings(spark, source_dir, flt):
-    from takedown_lens.sources.ingest import load_findings
-
-    return load_findings(spark, source_dir, flt)
-
-
-def _normalised(spark, source_dir, kind):
-    from takedown_lens.sources.ingest import ingest_findings_normalised
-
-    return ingest_findings_normalised(spark, source_dir, kind=kind)
 
 
 def summary_kpis_job(spark: SparkSession, source_dir: str, flt: FindingsFilter | None = None) -> DataFrame:
-    return summary_kpis(_findings(spark, source_dir, flt))
+    return summary_kpis(load_findings(spark, source_dir, flt))
 
 
 def telegram_kpis_job(spark: SparkSession, source_dir: str, flt: FindingsFilter | None = None) -> DataFrame:
-    return telegram_kpis(_findings(spark, source_dir, for_sheet(flt, TELEGRAM)))
+    return telegram_kpis(load_findings(spark, source_dir, for_sheet(flt, TELEGRAM)))
 
 
 def telegram_kpis_normalised_job(spark: SparkSession, source_dir: str, property: str | None = None,
                                  fixture: str | None = None, start=None, end=None) -> DataFrame:
-    rows = filter_normalised(_normalised(spark, source_dir, "telegram"), property, fixture, start, end)
+    rows = filter_normalised(ingest_findings_normalised(spark, source_dir, kind="telegram"), property, fixture, start, end)
     return telegram_kpis_normalised(rows)
 
 
 def social_kpis_job(spark: SparkSession, source_dir: str, property: str | None = None) -> DataFrame:
-    return social_kpis(_normalised(spark, source_dir, "socialmediaplatforms"), property)
+    return social_kpis(ingest_findings_normalised(spark, source_dir, kind="socialmediaplatforms"), property)
 
 
 def mobile_app_kpis_job(spark: SparkSession, source_dir: str, property: str | None = None) -> DataFrame:
-    return mobile_app_kpis(_normalised(spark, source_dir, "mobileapplications"), property)
+    return mobile_app_kpis(ingest_findings_normalised(spark, source_dir, kind="mobileapplications"), property)
 
 
 def social_highlights_job(spark: SparkSession, source_dir: str, flt: FindingsFilter | None = None) -> DataFrame:
     from takedown_lens.operators.breakdowns import platform_totals
 
-    return social_highlights(platform_totals(_findings(spark, source_dir, for_sheet(flt, SOCIAL))))
+    return social_highlights(platform_totals(load_findings(spark, source_dir, for_sheet(flt, SOCIAL))))
 
 
 def time_bounds_job(spark: SparkSession, source_dir: str, flt: FindingsFilter | None = None) -> DataFrame:
-    return time_bounds(_findings(spark, source_dir, flt))
+    return time_bounds(load_findings(spark, source_dir, flt))
 
 
 # ---------------------------------------------------------------------------

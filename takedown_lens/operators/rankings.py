@@ -14,6 +14,7 @@ from takedown_lens.operators.common import top_k, url_flags
 from takedown_lens.operators.filters import FindingsFilter, for_sheet
 from takedown_lens.functions import duckdb_sql as q
 from takedown_lens.schema import TELEGRAM
+from takedown_lens.sources.ingest import load_findings
 from takedown_lens.sources.ingest_sql import with_findings
 
 
@@ -90,42 +91,37 @@ def top_fixtures_per_property(findings: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def _findings(spark, source_dir, flt):
-    from takedown_lens.sources.ingest import load_findings
-
-    return load_findings(spark, source_dir, flt)
-
 
 def top_fixtures_job(spark: SparkSession, source_dir: str, k: int = 5, flt: FindingsFilter | None = None) -> DataFrame:
-    return top_fixtures(_findings(spark, source_dir, flt), k)
+    return top_fixtures(load_findings(spark, source_dir, flt), k)
 
 
 def top_properties_job(spark: SparkSession, source_dir: str, k: int = 5, flt: FindingsFilter | None = None) -> DataFrame:
-    return top_properties(_findings(spark, source_dir, flt), k)
+    return top_properties(load_findings(spark, source_dir, flt), k)
 
 
 def top_domains_job(spark: SparkSession, source_dir: str, k: int = 10, flt: FindingsFilter | None = None) -> DataFrame:
-    return top_domains(_findings(spark, source_dir, flt), k)
+    return top_domains(load_findings(spark, source_dir, flt), k)
 
 
 def telegram_top_fixtures_job(spark: SparkSession, source_dir: str, k: int = 5,
                               flt: FindingsFilter | None = None) -> DataFrame:
-    return telegram_top_fixtures(_findings(spark, source_dir, for_sheet(flt, TELEGRAM)), k)
+    return telegram_top_fixtures(load_findings(spark, source_dir, for_sheet(flt, TELEGRAM)), k)
 
 
 def top_channels_by_subscribers_job(spark: SparkSession, source_dir: str, k: int = 10,
                                     fixture: str | None = None) -> DataFrame:
-    return top_channels_by_subscribers(_findings(spark, source_dir, for_sheet(None, TELEGRAM)), k, fixture)
+    return top_channels_by_subscribers(load_findings(spark, source_dir, for_sheet(None, TELEGRAM)), k, fixture)
 
 
 def top_fixtures_by_views_job(spark: SparkSession, source_dir: str, k: int = 5,
                               flt: FindingsFilter | None = None) -> DataFrame:
-    return top_fixtures_by_views(_findings(spark, source_dir, for_sheet(flt, TELEGRAM)), k)
+    return top_fixtures_by_views(load_findings(spark, source_dir, for_sheet(flt, TELEGRAM)), k)
 
 
 def top_fixtures_per_property_job(spark: SparkSession, source_dir: str, k: int = 5,
                                   flt: FindingsFilter | None = None) -> DataFrame:
-    return top_fixtures_per_property(_findings(spark, source_dir, flt), k)
+    return top_fixtures_per_property(load_findings(spark, source_dir, flt), k)
 
 
 # ---------------------------------------------------------------------------

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from takedown_lens.functions import is_removed, safe_pct
 from takedown_lens.functions import duckdb_sql as q
 from takedown_lens.operators.filters import FindingsFilter
+from takedown_lens.sources.ingest import load_findings
 from takedown_lens.sources.ingest_sql import with_findings
 
 
@@ -52,22 +53,17 @@ def domain_removal_rates(findings: DataFrame) -> DataFrame:
     )
 
 
-def _findings(spark, source_dir, flt):
-    from takedown_lens.sources.ingest import load_findings
-
-    return load_findings(spark, source_dir, flt)
-
 
 def property_scorecard_job(spark: SparkSession, source_dir: str, flt: FindingsFilter | None = None) -> DataFrame:
-    return property_scorecard(_findings(spark, source_dir, flt))
+    return property_scorecard(load_findings(spark, source_dir, flt))
 
 
 def fixture_scorecard_job(spark: SparkSession, source_dir: str, flt: FindingsFilter | None = None) -> DataFrame:
-    return fixture_scorecard(_findings(spark, source_dir, flt))
+    return fixture_scorecard(load_findings(spark, source_dir, flt))
 
 
 def domain_removal_rates_job(spark: SparkSession, source_dir: str, flt: FindingsFilter | None = None) -> DataFrame:
-    return domain_removal_rates(_findings(spark, source_dir, flt))
+    return domain_removal_rates(load_findings(spark, source_dir, flt))
 
 
 # ---------------------------------------------------------------------------

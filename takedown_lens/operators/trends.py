@@ -20,6 +20,7 @@ from takedown_lens.operators.common import ranked
 from takedown_lens.operators.filters import FindingsFilter, for_sheet
 from takedown_lens.functions import duckdb_sql as q
 from takedown_lens.schema import SHEET_LABELS, TELEGRAM
+from takedown_lens.sources.ingest import load_findings
 from takedown_lens.sources.ingest_sql import with_findings
 
 # Output column per sheet label in the month-by-sheet matrix.
@@ -173,56 +174,51 @@ def channel_audience_trend(telegram: DataFrame) -> DataFrame:
     )
 
 
-def _findings(spark, source_dir, flt):
-    from takedown_lens.sources.ingest import load_findings
-
-    return load_findings(spark, source_dir, flt)
-
 
 def monthly_totals_job(spark: SparkSession, source_dir: str, flt: FindingsFilter | None = None) -> DataFrame:
-    return monthly_totals(_findings(spark, source_dir, flt))
+    return monthly_totals(load_findings(spark, source_dir, flt))
 
 
 def telegram_monthly_totals_job(spark: SparkSession, source_dir: str, flt: FindingsFilter | None = None) -> DataFrame:
-    return monthly_totals(_findings(spark, source_dir, for_sheet(flt, TELEGRAM)))
+    return monthly_totals(load_findings(spark, source_dir, for_sheet(flt, TELEGRAM)))
 
 
 def monthly_trend_job(spark: SparkSession, source_dir: str, flt: FindingsFilter | None = None) -> DataFrame:
-    return monthly_trend(_findings(spark, source_dir, flt))
+    return monthly_trend(load_findings(spark, source_dir, flt))
 
 
 def telegram_monthly_trend_job(spark: SparkSession, source_dir: str, flt: FindingsFilter | None = None) -> DataFrame:
-    return monthly_trend(_findings(spark, source_dir, for_sheet(flt, TELEGRAM)))
+    return monthly_trend(load_findings(spark, source_dir, for_sheet(flt, TELEGRAM)))
 
 
 def monthly_trend_by_property_job(spark: SparkSession, source_dir: str, flt: FindingsFilter | None = None) -> DataFrame:
-    return monthly_trend_by_property(_findings(spark, source_dir, flt))
+    return monthly_trend_by_property(load_findings(spark, source_dir, flt))
 
 
 def monthly_removal_rate_job(spark: SparkSession, source_dir: str, flt: FindingsFilter | None = None) -> DataFrame:
-    return monthly_removal_rate(_findings(spark, source_dir, flt))
+    return monthly_removal_rate(load_findings(spark, source_dir, flt))
 
 
 def sheet_monthly_matrix_job(spark: SparkSession, source_dir: str, flt: FindingsFilter | None = None) -> DataFrame:
-    return sheet_monthly_matrix(_findings(spark, source_dir, flt))
+    return sheet_monthly_matrix(load_findings(spark, source_dir, flt))
 
 
 def new_urls_per_month_job(spark: SparkSession, source_dir: str, flt: FindingsFilter | None = None) -> DataFrame:
-    return new_urls_per_month(_findings(spark, source_dir, flt))
+    return new_urls_per_month(load_findings(spark, source_dir, flt))
 
 
 def channel_audience_trend_job(spark: SparkSession, source_dir: str,
                                flt: FindingsFilter | None = None) -> DataFrame:
-    return channel_audience_trend(_findings(spark, source_dir, for_sheet(flt, TELEGRAM)))
+    return channel_audience_trend(load_findings(spark, source_dir, for_sheet(flt, TELEGRAM)))
 
 
 def matchday_totals_job(spark: SparkSession, source_dir: str, flt: FindingsFilter | None = None) -> DataFrame:
-    return matchday_totals(_findings(spark, source_dir, flt))
+    return matchday_totals(load_findings(spark, source_dir, flt))
 
 
 def matchday_totals_by_property_job(spark: SparkSession, source_dir: str,
                                     flt: FindingsFilter | None = None) -> DataFrame:
-    return matchday_totals_by_property(_findings(spark, source_dir, flt))
+    return matchday_totals_by_property(load_findings(spark, source_dir, flt))
 
 
 # ---------------------------------------------------------------------------

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from takedown_lens.functions import is_removed
 from takedown_lens.functions import duckdb_sql as q
 from takedown_lens.operators.filters import FindingsFilter
+from takedown_lens.sources.ingest import load_findings
 from takedown_lens.sources.ingest_sql import with_findings
 from takedown_lens.schema import UNKNOWN
 
@@ -119,31 +120,26 @@ def late_findings(findings_with_upload: DataFrame, lag_days: float = 30) -> Data
     )
 
 
-def _findings(spark, source_dir, flt, keep_upload_time=False):
-    from takedown_lens.sources.ingest import load_findings
-
-    return load_findings(spark, source_dir, flt, keep_upload_time=keep_upload_time)
-
 
 def url_history_job(spark: SparkSession, source_dir: str, flt: FindingsFilter | None = None) -> DataFrame:
-    return url_history(_findings(spark, source_dir, flt))
+    return url_history(load_findings(spark, source_dir, flt))
 
 
 def repeat_infringers_job(spark: SparkSession, source_dir: str, flt: FindingsFilter | None = None) -> DataFrame:
-    return repeat_infringers(_findings(spark, source_dir, flt))
+    return repeat_infringers(load_findings(spark, source_dir, flt))
 
 
 def open_takedowns_job(spark: SparkSession, source_dir: str, flt: FindingsFilter | None = None) -> DataFrame:
-    return open_takedowns(_findings(spark, source_dir, flt))
+    return open_takedowns(load_findings(spark, source_dir, flt))
 
 
 def duplicate_findings_job(spark: SparkSession, source_dir: str, flt: FindingsFilter | None = None) -> DataFrame:
-    return duplicate_findings(_findings(spark, source_dir, flt))
+    return duplicate_findings(load_findings(spark, source_dir, flt))
 
 
 def late_findings_job(spark: SparkSession, source_dir: str, lag_days: float = 30,
                       flt: FindingsFilter | None = None) -> DataFrame:
-    return late_findings(_findings(spark, source_dir, flt, keep_upload_time=True), lag_days)
+    return late_findings(load_findings(spark, source_dir, flt, keep_upload_time=True), lag_days)
 
 
 # ---------------------------------------------------------------------------
