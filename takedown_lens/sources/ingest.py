@@ -29,6 +29,8 @@ from takedown_lens.functions import null_placeholder, parse_identification_time
 from takedown_lens.functions.text import normalise_text
 from takedown_lens.schema import (
     CLEAN_NAMES,
+    PLACEHOLDER_TEXTS,
+    UNKNOWN,
     FINDINGS_COLUMNS,
     NAMED_TABS,
     NORMALISED_COLUMNS,
@@ -143,22 +145,61 @@ def findings_from_rows(rows: DataFrame, workbooks: DataFrame, keep_upload_time:
 
 
 def ingest_findings(spark: SparkSession, source_dir: str, sheet: str | None = None,
-                    keep_upload_time: bool = False) -> DataFrame:
+                    keep_upload_time: bool = False, raw_filter: Column | None = None) -> DataFrame:
     """The cleaned findings table built from the raw tables in ``source_dir``.
 
     ``sheet`` restricts the load to one positional sheet; the matching tab
-    position is pushed into every Parquet scan.
+    position is pushed into every Parquet scan, as is ``raw_filter``.
     """
     tab_pos = SHEET_LABELS.index(sheet) if sheet is not None else None
-    rows = read_sheet_rows(spark, source_dir, tab_pos=tab_pos)
+    rows = read_sheet_rows(spark, source_dir, tab_pos=tab_pos, raw_filter=raw_filter)
     return findings_from_rows(rows, read_workbooks(spark, source_dir), keep_upload_time)
 
 
+def _raw_value_filter(raw: str, values: tuple[str, ...]) -> Column:
+    """Raw rows whose cleaned ``raw`` cell can equal one of ``values``.
+
+    Cleaning only turns null and placeholder cells into ``Unknown``, so a
+    cleaned value ``v`` comes from the raw text ``v`` itself, or, for
+    ``Unknown``, also from a null or placeholder cell.  A placeholder text
+    never survives cleaning.
+    """
+    col = F.col(raw)
+    texts = [v for v in values if v not in PLACEHOLDER_TEXTS]
+    pred = col.isin(*texts) if texts else F.lit(False)
+    if UNKNOWN in values:
+        pred = pred | col.isNull() | col.isin(*PLACEHOLDER_TEXTS)
+    return pred
+
+
+def raw_prefilter(flt) -> Column | None:
+    """A predicate on raw cells implied by the filter's property and
+    fixture conditions, so they reach the Parquet scans (the exact filter is
+    still applied to the cleaned rows)."""
+    parts = []
+    if flt.property is not None:
+        parts.append(_raw_value_filter("propertyname", (flt.property,)))
+    if flt.fixtures:
+        parts.append(_raw_value_filter("fixtures", tuple(flt.fixtures)))
+    if not parts:
+        return None
+    pred = parts[0]
+    for p in parts[1:]:
+        pred = pred & p
+    return pred
+
+
 def load_findings(spark: SparkSession, source_dir: str, flt=None, keep_upload_time: bool = False) -> DataFrame:
-    """Findings of ``source_dir`` narrowed by an optional ``FindingsFilter``."""
-    sheet = flt.sheet if flt is not None else None
-    findings = ingest_findings(spark, source_dir, sheet=sheet, keep_upload_time=keep_upload_time)
-    return flt.apply(findings) if flt is not None else findings
+    """Findings of ``source_dir`` narrowed by an optional ``FindingsFilter``.
+
+    The sheet, property and fixture conditions are also pushed into the raw
+    scans; the filter itself then runs on the cleaned rows.
+    """
+    if flt is None:
+        return ingest_findings(spark, source_dir, keep_upload_time=keep_upload_time)
+    findings = ingest_findings(spark, source_dir, sheet=flt.sheet, keep_upload_time=keep_upload_time,
+                               raw_filter=raw_prefilter(flt))
+    return flt.apply(findings)
 
 
 def ingest_rejects_from_rows(rows: DataFrame, workbooks: DataFrame) -> DataFrame:

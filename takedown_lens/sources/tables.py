@@ -48,10 +48,12 @@ def read_sheet_rows(
     source_dir: str,
     tables: tuple[str, ...] = SHEET_TABLES,
     tab_pos: int | None = None,
+    raw_filter: F.Column | None = None,
 ) -> DataFrame:
     """All rows of the given sheet tables in one wide frame (union all).
 
-    ``tab_pos`` narrows every scan to one tab position; the predicate is
+    ``tab_pos`` narrows every scan to one tab position and ``raw_filter``
+    (a predicate on the common raw columns) narrows it further; both are
     pushed into each Parquet scan.
     """
     parts = []
@@ -59,5 +61,7 @@ def read_sheet_rows(
         raw = read_sheet_table(spark, source_dir, name)
         if tab_pos is not None:
             raw = raw.where(F.col("tab_pos") == tab_pos)
+        if raw_filter is not None:
+            raw = raw.where(raw_filter)
         parts.append(widen(raw, name))
     return reduce(DataFrame.unionByName, parts)

@@ -110,3 +110,14 @@ def test_empty_scope_gives_zeros_and_no_groups(spark, golden):
     assert rows(kpis.time_bounds_job(spark, golden, nothing)) == [(None, None)]
     assert rows(trends.monthly_trend_job(spark, golden, nothing)) == []
     assert rows(rankings.top_fixtures_job(spark, golden, flt=nothing)) == []
+
+
+@pytest.mark.parametrize(
+    "flt",
+    [FindingsFilter(property="Unknown"), FindingsFilter(property="League A", fixtures=("F2", "Unknown")),
+     FindingsFilter(property="N/A"), FindingsFilter(fixtures=("F1", "N/A")), FindingsFilter(property="League C")],
+)
+def test_pushed_raw_filters_keep_exact_results(spark, golden, flt):
+    narrowed = ingest.load_findings(spark, golden, flt)
+    exact = flt.apply(ingest.ingest_findings(spark, golden))
+    assert sorted(rows(narrowed), key=repr) == sorted(rows(exact), key=repr)

@@ -55,3 +55,8 @@ def test_filters_combine_into_one_predicate(spark, source):
     flt = FindingsFilter(property="Unknown", fixtures=("a", "b"), start="2024-01-01", end="2024-12-31")
     plan = kpis.summary_kpis_job(spark, source, flt)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Filter") <= 6
+
+
+def test_property_filter_reaches_the_scans(spark, source):
+    df = kpis.summary_kpis_job(spark, source, FindingsFilter(property="Meridian Cup"))
+    assert plan_text(df).count("EqualTo(propertyname,Meridian Cup)") >= 5
