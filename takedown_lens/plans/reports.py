@@ -2,8 +2,8 @@
 
 The findings are cached once (memory, spilling to disk; a lost block is
 recomputed from its lineage) and the eleven datasets are computed from
-that copy and written as Parquet, each replacing the previous report's
-table.
+that copy and written as Parquet, each as a new version of its table that
+replaces the previous report's for readers (nothing is deleted).
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from takedown_lens.operators.rankings import (
 from takedown_lens.operators.trends import matchday_totals, monthly_trend
 from takedown_lens.schema import SOCIAL, TELEGRAM
 from takedown_lens.session import default_output_dir
+from takedown_lens.sources.versioned import latest_path, write_versioned
 
 REPORT_DATASETS = (
     "sheet_totals",
@@ -61,20 +62,24 @@ def report_tables(findings: DataFrame) -> dict[str, DataFrame]:
 
 
 def write_report(findings: DataFrame, output_dir: str) -> dict[str, str]:
-    """Compute the report from ``findings`` and write each dataset to
-    ``output_dir/<name>``, replacing the previous report."""
+    """Compute the report from ``findings`` and write each dataset as the new
+    current version of ``output_dir/<name>``; returns the folders written."""
     base = findings.persist(StorageLevel.MEMORY_AND_DISK)
     paths = {}
     try:
         for name, df in report_tables(base).items():
-            path = f"{output_dir.rstrip('/')}/{name}"
-            df.write.mode("overwrite").parquet(path)
-            paths[name] = path
+            paths[name] = write_versioned(df, f"{output_dir.rstrip('/')}/{name}")
     finally:
         base.unpersist()
     return paths
 
 
+def current_report(spark: SparkSession, output_dir: str) -> dict[str, str]:
+    """Folders of the current version of each report table."""
+    found = {name: latest_path(spark, f"{output_dir.rstrip('/')}/{name}") for name in REPORT_DATASETS}
+    return {name: path for name, path in found.items() if path is not None}
+
+
 def read_report(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """A written report as (dataset, row as JSON)."""
     parts = []

@@ -1,6 +1,7 @@
 """Export of the filtered findings as one CSV table with a header row.
 
-The export folder is replaced on every export.  Cells are written as
+Each export is a new version of the export folder and replaces the
+previous one for readers; nothing already written is deleted.  Cells are written as
 cleaned: outer spaces are kept (Spark's CSV writer trims them by default),
 quotes are doubled, and texts with line breaks are quoted whole, so the
 table reads back to the same rows.  Each task writes its own part file; no
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from takedown_lens.operators.filters import FindingsFilter
 from takedown_lens.schema import FINDINGS_COLUMNS, FINDINGS_SCHEMA
 from takedown_lens.session import default_output_dir
+from takedown_lens.sources.versioned import latest_path, write_versioned
 
 CSV_OPTIONS = {
     "header": "true",
@@ -26,15 +28,18 @@ CSV_OPTIONS = {
 }
 
 
-def export_findings(findings: DataFrame, path: str) -> None:
-    """Write ``findings`` to ``path`` as CSV with a header row and no index,
-    replacing the previous export."""
-    findings.select(*FINDINGS_COLUMNS).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+def export_findings(findings: DataFrame, path: str) -> str:
+    """Write ``findings`` as CSV with a header row and no index as the new
+    current export of ``path``; returns the folder written."""
+    return write_versioned(findings.select(*FINDINGS_COLUMNS), path, fmt="csv", options=CSV_OPTIONS)
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """Read an export written by ``export_findings``."""
-    return spark.read.schema(FINDINGS_SCHEMA).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+    """Read the current export of ``path``."""
+    current = latest_path(spark, path)
+    if current is None:
+        return spark.createDataFrame([], FINDINGS_SCHEMA)
+    return spark.read.schema(FINDINGS_SCHEMA).options(**CSV_OPTIONS).option("multiLine", "true").csv(current)
 
 
 def export_findings_job(spark: SparkSession, source_dir: str, flt: FindingsFilter | None = None,

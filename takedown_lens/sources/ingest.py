@@ -48,6 +48,7 @@ from takedown_lens.sources.ingest_sql import (  # DuckDB statements of the same
     TEXT_CELLS,
 )
 from takedown_lens.sources.tables import read_sheet_rows, read_workbooks
+from takedown_lens.sources.versioned import write_versioned
 from takedown_lens.sources.workbooks import with_workbook_flags
 
 __all__ = [
@@ -240,8 +241,9 @@ def ingest_findings_normalised(spark: SparkSession, source_dir: str, kind: str |
 
 
 def write_findings(findings: DataFrame, path: str) -> None:
-    """Write a findings table partitioned by sheet, replacing what was there."""
-    findings.write.mode("overwrite").partitionBy("sheet").parquet(path)
+    """Write a findings table partitioned by sheet to a new folder ``path``
+    (an existing folder is an error, never replaced)."""
+    findings.write.partitionBy("sheet").parquet(path)
 
 
 def read_findings(spark: SparkSession, path: str) -> DataFrame:
@@ -254,15 +256,16 @@ def read_findings(spark: SparkSession, path: str) -> DataFrame:
 def ingest_findings_job(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Positional ingest.  With ``output_dir`` the findings table is written
     there partitioned by sheet (``findings``) beside its quarantine table
-    (``rejects``), and the written findings are returned."""
+    (``rejects``), each as a new current version, and the written findings
+    are returned."""
     if output_dir is None:
         return ingest_findings(spark, source_dir)
     rows = read_sheet_rows(spark, source_dir)
     workbooks = read_workbooks(spark, source_dir)
     base = output_dir.rstrip("/")
-    write_findings(findings_from_rows(rows, workbooks), f"{base}/findings")
-    ingest_rejects_from_rows(rows, workbooks).write.mode("overwrite").parquet(f"{base}/rejects")
-    return read_findings(spark, f"{base}/findings")
+    written = write_versioned(findings_from_rows(rows, workbooks), f"{base}/findings", partition_by=["sheet"])
+    write_versioned(ingest_rejects_from_rows(rows, workbooks), f"{base}/rejects")
+    return read_findings(spark, written)
 
 
 def ingest_rejects_job(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -270,9 +273,7 @@ def ingest_rejects_job(spark: SparkSession, source_dir: str, output_dir: str | N
     rejects = ingest_rejects_from_rows(read_sheet_rows(spark, source_dir), read_workbooks(spark, source_dir))
     if output_dir is None:
         return rejects
-    path = f"{output_dir.rstrip('/')}/rejects"
-    rejects.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(write_versioned(rejects, f"{output_dir.rstrip('/')}/rejects"))
 
 
 def ingest_findings_normalised_job(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -280,7 +281,5 @@ def ingest_findings_normalised_job(spark: SparkSession, source_dir: str, output_
     table = ingest_findings_normalised(spark, source_dir)
     if output_dir is None:
         return table
-    path = f"{output_dir.rstrip('/')}/findings_normalised"
-    table.write.mode("overwrite").partitionBy("sheet").parquet(path)
-    return spark.read.parquet(path).select(*NORMALISED_COLUMNS)
-
+    written = write_versioned(table, f"{output_dir.rstrip('/')}/findings_normalised", partition_by=["sheet"])
+    return spark.read.parquet(written).select(*NORMALISED_COLUMNS)
