@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
-import zipfile
-from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -63,19 +61,3 @@ def default_output_dir(spark: SparkSession, source_dir: str, kind: str) -> str:
     tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
     root = spark.conf.get("spark.takedown_lens.output_dir", None) or f"{checkpoint_dir(spark).rstrip('/')}/outputs"
     return f"{root.rstrip('/')}/{kind}/{tag}"
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (for the keyed
-    stateful processor) by adding a zip of it with ``addPyFile``, once per
-    session.  Harmless where the package is installed on every node."""
-    key = "spark.takedown_lens.package_shipped"
-    if spark.conf.get(key, "false") == "true":
-        return
-    package = Path(__file__).resolve().parent
-    archive = Path(tempfile.mkdtemp(prefix="takedown-lens-package-")) / "takedown_lens.zip"
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for source in sorted(package.rglob("*.py")):
-            zf.write(source, source.relative_to(package.parent))
-    spark.sparkContext.addPyFile(str(archive))
-    spark.conf.set(key, "true")
