@@ -78,3 +78,50 @@ def test_coerce_number_matches_a_plain_reading(spark, texts):
             assert value == expected or (value is None and expected in (float("inf"), float("-inf")))
         else:
             assert value is None
+
+
+_ISO = re.compile(r"([0-9]{4})-([0-9]{2})-([0-9]{2})(?:[ T]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]{1,6}))?)?)?")
+_US = re.compile(r"([0-9]{2})/([0-9]{2})/([0-9]{4})(?: ([0-9]{2}):([0-9]{2})(?::([0-9]{2}))?)?")
+
+
+def _plain_time(text):
+    """The accepted time forms read with the standard library."""
+    import datetime as dt
+
+    if text is None:
+        return None
+    s = text.strip()
+    m = _ISO.fullmatch(s)
+    if m:
+        y, mo, d, h, mi, se, fr = m.groups()
+    else:
+        m = _US.fullmatch(s)
+        if not m:
+            return None
+        mo, d, y, h, mi, se = m.groups()
+        fr = None
+    try:
+        return dt.datetime(int(y), int(mo), int(d), int(h or 0), int(mi or 0), int(se or 0),
+                           int((fr or "0").ljust(6, "0")))
+    except ValueError:
+        return None
+
+
+_FORMATS = ["%Y-%m-%d", "%Y-%m-%d %H:%M", "%Y-%m-%d %H:%M:%S", "%Y-%m-%dT%H:%M:%S", "%m/%d/%Y",
+            "%m/%d/%Y %H:%M", "%m/%d/%Y %H:%M:%S", "%Y-%m-%d %H:%M:%S.%f", "%d-%m-%Y", "%Y/%m/%d"]
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.tuples(st.datetimes(), st.sampled_from(_FORMATS), st.sampled_from(["", " ", "\t", "\xa0"]),
+                          st.text(alphabet="0123456789-/: T.", max_size=3)), min_size=1, max_size=25))
+def test_parse_identification_time_matches_a_plain_reading(spark, cases):
+    from takedown_lens.functions import parse_identification_time
+
+    texts = []
+    for when, fmt, pad, noise in cases:
+        text = pad + when.strftime(fmt) + pad
+        texts.append(text)
+        texts.append(text + noise)
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string")
+           .select(parse_identification_time("t")).collect()]
+    assert got == [_plain_time(t) for t in texts]
