@@ -2,8 +2,8 @@
 
 The findings are cached once (memory, spilling to disk; a lost block is
 recomputed from its lineage) and the eleven datasets are computed from
-that copy and written as Parquet, each as a new version of its table that
-replaces the previous report's for readers (nothing is deleted).
+that copy and written as Parquet, together one new version of the report
+folder that replaces the previous report for readers (nothing is deleted).
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from takedown_lens.operators.rankings import (
 from takedown_lens.operators.trends import matchday_totals, monthly_trend
 from takedown_lens.schema import SOCIAL, TELEGRAM
 from takedown_lens.session import default_output_dir
-from takedown_lens.sources.versioned import latest_path, write_versioned
+from takedown_lens.sources.versioned import commit, latest_path, new_version, version_path
 
 REPORT_DATASETS = (
     "sheet_totals",
@@ -62,22 +62,28 @@ def report_tables(findings: DataFrame) -> dict[str, DataFrame]:
 
 
 def write_report(findings: DataFrame, output_dir: str) -> dict[str, str]:
-    """Compute the report from ``findings`` and write each dataset as the new
-    current version of ``output_dir/<name>``; returns the folders written."""
+    """Compute the report from ``findings`` and write its eleven tables as one
+    new version of ``output_dir``, committed once all are written, so
+    readers switch from the previous report to this one at once.  Returns
+    the folders written."""
     base = findings.persist(StorageLevel.MEMORY_AND_DISK)
+    version = new_version()
+    folder = version_path(output_dir, version)
     paths = {}
     try:
         for name, df in report_tables(base).items():
-            paths[name] = write_versioned(df, f"{output_dir.rstrip('/')}/{name}")
+            paths[name] = f"{folder}/{name}"
+            df.write.parquet(paths[name])
     finally:
         base.unpersist()
+    commit(findings.sparkSession, output_dir, version)
     return paths
 
 
 def current_report(spark: SparkSession, output_dir: str) -> dict[str, str]:
-    """Folders of the current version of each report table."""
-    found = {name: latest_path(spark, f"{output_dir.rstrip('/')}/{name}") for name in REPORT_DATASETS}
-    return {name: path for name, path in found.items() if path is not None}
+    """Folders of the tables of the current report (empty before the first)."""
+    folder = latest_path(spark, output_dir)
+    return {} if folder is None else {name: f"{folder}/{name}" for name in REPORT_DATASETS}
 
 
 def read_report(spark: SparkSession, paths: dict[str, str]) -> DataFrame:

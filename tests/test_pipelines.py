@@ -117,3 +117,13 @@ def test_view_refreshes(spark, golden):
     telegram = views.telegram_view_refresh_job(spark, golden)
     counts = {r.dataset: r["count"] for r in telegram.groupBy("dataset").count().collect()}
     assert counts["detail"] == 4 and counts["channel_types"] == 2
+
+
+def test_a_new_report_replaces_the_previous_one_whole(spark, golden, scratch_dir):
+    out = str(scratch_dir / "report")
+    first = reports.write_report(ingest.ingest_findings(spark, golden), out)
+    telegram_only = ingest.load_findings(spark, golden, FindingsFilter(sheet="Telegram"))
+    second = reports.write_report(telegram_only, out)
+    assert reports.current_report(spark, out) == second != first
+    sheets = spark.read.parquet(second["sheet_totals"]).select("sheet").collect()
+    assert [r.sheet for r in sheets] == ["Telegram"]
