@@ -76,21 +76,17 @@ def identified_at_column() -> Column:
 
 
 @lru_cache(maxsize=1)
-def cleaned_columns() -> tuple[Column, ...]:
-    """The cleaned cell columns of a positional finding, under their clean
-    names (built once and reused)."""
-    return tuple(_cleaned_columns())
-
-
-def _cleaned_columns() -> list[Column]:
-    out = []
+def cleaned_columns() -> dict[str, Column]:
+    """The cleaned cell columns of a positional finding by clean name
+    (built once and reused)."""
+    out = {}
     for raw in RAW_CELL_COLUMNS:
         if raw == "identification_timestamp":
             continue
         value = clean_cell(raw)
         if raw in DEFAULTS:
             value = F.coalesce(value, F.lit(DEFAULTS[raw]))
-        out.append(value.alias(CLEAN_NAMES[raw]))
+        out[CLEAN_NAMES[raw]] = value.alias(CLEAN_NAMES[raw])
     return out
 
 
@@ -131,18 +127,17 @@ def findings_from_rows(rows: DataFrame, workbooks: DataFrame, keep_upload_time:
         .where(F.col("positional_ok"))
         .select("file_id", "uploaded_at")
     )
-    joined = rows.where(F.col("tab_pos").between(0, len(SHEET_LABELS) - 1)).join(lookup, "file_id", "inner")
-    identified_at = identified_at_column()
-    cleaned = joined.select(
-        "file_id",
-        sheet_label(F.col("tab_pos")).alias("sheet"),
-        "row_no",
-        identified_at.alias("identified_at"),
-        "uploaded_at",
-        *cleaned_columns(),
-    ).where(F.col("identified_at").isNotNull())
-    extra = ["uploaded_at"] if keep_upload_time else []
-    return cleaned.select(*FINDINGS_COLUMNS, *extra)
+    kept = F.col("tab_pos").between(0, len(SHEET_LABELS) - 1) & identified_at_column().isNotNull()
+    joined = rows.where(kept).join(lookup, "file_id", "inner")
+    by_name = dict(cleaned_columns())
+    by_name.update({
+        "file_id": F.col("file_id"),
+        "sheet": sheet_label(F.col("tab_pos")).alias("sheet"),
+        "row_no": F.col("row_no"),
+        "identified_at": identified_at_column().alias("identified_at"),
+    })
+    extra = [F.col("uploaded_at")] if keep_upload_time else []
+    return joined.select(*[by_name[c] for c in FINDINGS_COLUMNS], *extra)
 
 
 def ingest_findings(spark: SparkSession, source_dir: str, sheet: str | None = None,

@@ -50,18 +50,28 @@ def read_sheet_rows(
     tab_pos: int | None = None,
     raw_filter: F.Column | None = None,
 ) -> DataFrame:
-    """All rows of the given sheet tables in one wide frame (union all).
+    """All rows of the given sheet tables in one wide frame (union all by
+    name; a cell column a table lacks is null).
 
     ``tab_pos`` narrows every scan to one tab position and ``raw_filter``
     (a predicate on the common raw columns) narrows it further; both are
     pushed into each Parquet scan.
     """
+    preds = []
+    if tab_pos is not None:
+        preds.append(F.col("tab_pos") == tab_pos)
+    if raw_filter is not None:
+        preds.append(raw_filter)
     parts = []
     for name in tables:
         raw = read_sheet_table(spark, source_dir, name)
-        if tab_pos is not None:
-            raw = raw.where(F.col("tab_pos") == tab_pos)
-        if raw_filter is not None:
-            raw = raw.where(raw_filter)
-        parts.append(widen(raw, name))
-    return reduce(DataFrame.unionByName, parts)
+        if preds:
+            raw = raw.where(reduce(lambda a, b: a & b, preds))
+        parts.append(raw.withColumn("source", F.lit(name)))
+    union = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    present = set(union.columns)
+    cells = [
+        F.col(c) if c in present else F.lit(None).cast(RAW_CELL_TYPES[c]).alias(c)
+        for c in RAW_CELL_COLUMNS
+    ]
+    return union.select("source", "file_id", "tab_pos", "tab_name", "row_no", *cells)

@@ -47,16 +47,16 @@ def with_workbook_flags(workbooks: DataFrame) -> DataFrame:
         wanted,
         lambda t: ~F.coalesce(F.exists(tabs, lambda x: F.lower(x) == t), F.lit(False)),
     )
-    return (
-        workbooks.withColumn("admitted", is_admitted("file_name"))
-        .withColumn("readable", readable)
-        .withColumn("tab_count", tab_count)
-        .withColumn(
-            "positional_ok",
-            F.col("admitted") & F.col("readable") & F.coalesce(F.col("tab_count") >= 5, F.lit(False)),
-        )
-        .withColumn("missing_named", missing)
-        .withColumn("named_found", (F.lit(len(NAMED_TABS)) - F.size(missing)).cast("int"))
+    admitted = is_admitted("file_name")
+    positional_ok = admitted & readable & F.coalesce(tab_count >= 5, F.lit(False))
+    return workbooks.select(
+        "*",
+        admitted.alias("admitted"),
+        readable.alias("readable"),
+        tab_count.alias("tab_count"),
+        positional_ok.alias("positional_ok"),
+        missing.alias("missing_named"),
+        (F.lit(len(NAMED_TABS)) - F.size(missing)).cast("int").alias("named_found"),
     )
 
 
