@@ -29,20 +29,6 @@ def read_sheet_table(spark: SparkSession, source_dir: str, name: str) -> DataFra
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(source_dir, name))
 
 
-def widen(raw: DataFrame, source: str) -> DataFrame:
-    """Project a sheet table onto the common wide layout: the key columns,
-    ``source`` (the table name) and every raw cell column, null where the
-    table lacks it."""
-    present = set(raw.columns)
-    cells = [
-        F.col(c) if c in present else F.lit(None).cast(RAW_CELL_TYPES[c]).alias(c)
-        for c in RAW_CELL_COLUMNS
-    ]
-    return raw.select(
-        F.lit(source).alias("source"), "file_id", "tab_pos", "tab_name", "row_no", *cells
-    )
-
-
 def read_sheet_rows(
     spark: SparkSession,
     source_dir: str,
