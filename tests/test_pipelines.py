@@ -127,3 +127,24 @@ def test_a_new_report_replaces_the_previous_one_whole(spark, golden, scratch_dir
     assert reports.current_report(spark, out) == second != first
     sheets = spark.read.parquet(second["sheet_totals"]).select("sheet").collect()
     assert [r.sheet for r in sheets] == ["Telegram"]
+
+
+def test_view_payload_rows_equal_the_standalone_operators(spark, golden):
+    from takedown_lens.operators import breakdowns, kpis as kpi_ops, rankings
+
+    payload = views.summary_view_refresh_job(spark, golden)
+
+    def dataset(name):
+        return sorted((json.loads(r.row) for r in payload.where(F.col("dataset") == name).collect()),
+                      key=lambda d: json.dumps(d, sort_keys=True))
+
+    def plain(df):
+        return sorted((json.loads(r[0]) for r in df.select(F.to_json(F.struct(*df.columns))).collect()),
+                      key=lambda d: json.dumps(d, sort_keys=True))
+
+    assert dataset("kpis") == plain(kpi_ops.summary_kpis_job(spark, golden))
+    assert dataset("sheet_totals") == plain(breakdowns.sheet_totals_job(spark, golden))
+    assert dataset("top_fixtures") == plain(rankings.top_fixtures_job(spark, golden))
+    tg = views.telegram_view_refresh_job(spark, golden)
+    got = sorted(json.loads(r.row)["fixture"] for r in tg.where(F.col("dataset") == "views_donut").collect())
+    assert got == ["F1", "F3"]
