@@ -15,14 +15,9 @@ from pyspark import cloudpickle
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from takedown_lens.schema import RAW_CELL_COLUMNS, RAW_CELL_TYPES
-
-ROW_FIELDS = [
-    T.StructField("source", T.StringType()),
-    T.StructField("tab_pos", T.IntegerType()),
-    T.StructField("tab_name", T.StringType()),
-    T.StructField("row_no", T.IntegerType()),
-] + [T.StructField(c, RAW_CELL_TYPES[c]) for c in RAW_CELL_COLUMNS]
+# A sheet row travels through the processor as one JSON text of its cells,
+# so the Python side moves a single column, whatever the row holds.
+ROW_FIELDS = [T.StructField("payload", T.StringType())]
 ROW_SCHEMA = T.StructType(ROW_FIELDS)
 ROW_NAMES = [f.name for f in ROW_FIELDS]
 WORKBOOK_SCHEMA = T.StructType([T.StructField("positional_ok", T.BooleanType())])
