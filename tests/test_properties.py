@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from takedown_lens.functions import coerce_number
 from takedown_lens.operators import clusters, kpis, rankings, trends
 from takedown_lens.sources.ingest import ingest_findings
-from tests.oracle import assert_same_rows
+from tests.duckdb_compare import assert_same_rows
 
 
 def _rows(df):
