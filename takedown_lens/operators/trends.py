@@ -212,6 +212,16 @@ def channel_audience_trend_job(spark: SparkSession, source_dir: str,
     return channel_audience_trend(load_findings(spark, source_dir, for_sheet(flt, TELEGRAM)))
 
 
+def monthly_totals_without_reuploads_job(spark: SparkSession, source_dir: str,
+                                         flt: FindingsFilter | None = None) -> DataFrame:
+    """Monthly totals with the rows of re-uploaded workbooks counted once."""
+    from takedown_lens.sources.tables import read_workbooks
+    from takedown_lens.sources.workbooks import without_reuploads
+
+    findings = without_reuploads(load_findings(spark, source_dir, flt), read_workbooks(spark, source_dir))
+    return monthly_totals(findings)
+
+
 def matchday_totals_job(spark: SparkSession, source_dir: str, flt: FindingsFilter | None = None) -> DataFrame:
     return matchday_totals(load_findings(spark, source_dir, flt))
 
@@ -315,3 +325,10 @@ CHANNEL_AUDIENCE_TREND_SQL = with_findings(
     f"SELECT domain, {_M} AS month, count(*) AS findings, max({q.coerce_number('subscribers')}) AS max_subscribers "
     "FROM findings WHERE sheet = 'Telegram' GROUP BY 1, 2"
 )
+
+MONTHLY_TOTALS_WITHOUT_REUPLOADS_SQL = with_findings(
+    f"SELECT {_M} AS month, count(*) AS total_urls, count(*) FILTER (WHERE {_R}) AS removed_count, "
+    f"row_number() OVER (ORDER BY count(*) DESC, {_M}) AS rank FROM findings "
+    "WHERE file_id IN (SELECT arg_min(file_id, (uploaded_at, file_id)) FROM workbooks "
+    "GROUP BY file_name, byte_size, tab_names) GROUP BY 1"
+)

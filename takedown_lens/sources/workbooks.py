@@ -117,6 +117,20 @@ def duplicate_uploads(workbooks: DataFrame) -> DataFrame:
     )
 
 
+def first_uploads(workbooks: DataFrame) -> DataFrame:
+    """``file_id`` of the first upload of every workbook: per group of equal
+    name, size and tab list, the earliest upload (ties: smaller id)."""
+    return workbooks.groupBy("file_name", "byte_size", "tab_names").agg(
+        F.min_by("file_id", F.struct("uploaded_at", "file_id")).alias("file_id")
+    ).select("file_id")
+
+
+def without_reuploads(findings: DataFrame, workbooks: DataFrame) -> DataFrame:
+    """Findings of first uploads only, so a re-uploaded workbook's rows are
+    not counted twice."""
+    return findings.join(first_uploads(workbooks), "file_id", "left_semi")
+
+
 def workbook_contents(
     workbooks: DataFrame, sheet_tables: dict[str, DataFrame], findings: DataFrame
 ) -> DataFrame:

@@ -56,3 +56,17 @@ def test_duplicate_uploads(spark):
     ])
     got = sorted(tuple(r) for r in duplicate_uploads(df).collect())
     assert got == [("w.xlsx", 100, 3, 11, [10, 11, 12]), ("x.xlsx", 5, 2, 14, [14, 15])]
+
+
+def test_without_reuploads_keeps_first_uploads_only(spark):
+    from takedown_lens.sources.workbooks import without_reuploads
+
+    t = dt.datetime(2024, 1, 1)
+    wb = _workbooks(spark, [
+        (1, "w.xlsx", t + dt.timedelta(days=1), 100, FIVE),
+        (2, "w.xlsx", t, 100, FIVE),
+        (3, "v.xlsx", t, 100, FIVE),
+    ])
+    findings = spark.createDataFrame([(1, "a"), (1, "b"), (2, "a"), (2, "b"), (3, "c")], "file_id bigint, url string")
+    kept = sorted(tuple(r) for r in without_reuploads(findings, wb).collect())
+    assert kept == [(2, "a"), (2, "b"), (3, "c")]
