@@ -7,6 +7,8 @@ from takedown_lens.functions.numbers import (
     truncate_number,
 )
 from takedown_lens.functions.text import (
+    any_removed,
+    count_removed,
     is_removed,
     is_removed_normalised,
     normalise_text,
@@ -23,7 +25,7 @@ from takedown_lens.functions.times import (
 
 __all__ = [
     "coerce_number", "safe_pct", "sum_or_zero", "truncate_number",
-    "is_removed", "is_removed_normalised", "normalise_text", "null_placeholder",
+    "any_removed", "count_removed", "is_removed", "is_removed_normalised", "normalise_text", "null_placeholder",
     "strip_text", "title_case", "trailing_number",
     "month_label", "month_start", "parse_identification_time",
 ]

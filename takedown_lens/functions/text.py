@@ -79,3 +79,13 @@ def is_removed(status: Column | str = "status") -> Column:
 def is_removed_normalised(status: Column) -> Column:
     """Name-mode removal test on an already normalised status expression."""
     return F.coalesce(status.isin(*REMOVED_STATUSES_NORMALISED), F.lit(False))
+
+
+def count_removed(status: Column | str = "status") -> Column:
+    """Aggregate: rows of the group that are completed takedowns."""
+    return F.count_if(is_removed(status))
+
+
+def any_removed(status: Column | str = "status") -> Column:
+    """Aggregate: whether any row of the group is a completed takedown."""
+    return F.coalesce(F.bool_or(is_removed(status)), F.lit(False))

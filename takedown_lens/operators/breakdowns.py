@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from takedown_lens.functions import coerce_number, is_removed, normalise_text, safe_pct, sum_or_zero
-from takedown_lens.operators.common import ranked, url_flags, with_removed
+from takedown_lens.operators.common import ranked, share_of_total, url_flags, with_removed
 from takedown_lens.operators.filters import FindingsFilter, for_sheet
 from takedown_lens.functions import duckdb_sql as q
 from takedown_lens.schema import CHANNEL_TYPES, MOBILE, SOCIAL, SUSPENDED, TELEGRAM
@@ -44,7 +44,7 @@ def channel_type_counts(telegram: DataFrame) -> DataFrame:
         .groupBy("channel_type")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    share = safe_pct(F.col("rows"), F.sum("rows").over(Window.partitionBy()))
+    share = share_of_total(F.col("rows"))
     return ranked(grouped.withColumn("share_pct", share), F.col("rows").desc(), F.col("channel_type").asc())
 
 

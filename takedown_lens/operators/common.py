@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from takedown_lens.functions import is_removed
+from takedown_lens.functions import any_removed, is_removed, safe_pct
 
 
 def with_removed(findings: DataFrame, *columns: str) -> DataFrame:
@@ -38,6 +38,12 @@ def url_flags(findings: DataFrame, *keys: str) -> DataFrame:
     """One row per distinct (keys, url) with ``removed_any``: whether any of
     its rows is a completed takedown.  Partial aggregation runs before the
     shuffle, so a hot key or url is combined map-side."""
-    return with_removed(findings, *keys, "url").groupBy(*keys, "url").agg(
-        F.bool_or("removed").alias("removed_any")
+    return findings.select(*keys, "url", "status").groupBy(*keys, "url").agg(
+        any_removed("status").alias("removed_any")
     )
+
+
+def share_of_total(value: Column) -> Column:
+    """Each row's percentage of the column's total over all rows shown; for
+    results of a handful of rows (top-k, channel types)."""
+    return safe_pct(value, F.sum(value).over(Window.partitionBy()))

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from takedown_lens.functions import coerce_number, safe_pct, sum_or_zero
-from takedown_lens.operators.common import top_k, url_flags
+from takedown_lens.functions import coerce_number, sum_or_zero
+from takedown_lens.operators.common import share_of_total, top_k, url_flags
 from takedown_lens.operators.filters import FindingsFilter, for_sheet
 from takedown_lens.functions import duckdb_sql as q
 from takedown_lens.schema import TELEGRAM
@@ -75,8 +75,7 @@ def top_fixtures_by_views(telegram: DataFrame, k: int = 5) -> DataFrame:
         .agg(F.sum("v").alias("views"))
     )
     top = top_k(counts, k, F.col("views").desc(), F.col("fixture").asc())
-    share = safe_pct(F.col("views"), F.sum("views").over(Window.partitionBy()))
-    return top.select("fixture", "views", share.alias("share_pct"), "rank")
+    return top.select("fixture", "views", share_of_total(F.col("views")).alias("share_pct"), "rank")
 
 
 def top_fixtures_per_property(findings: DataFrame, k: int = 5) -> DataFrame:

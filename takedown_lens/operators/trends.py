@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from takedown_lens.functions import (
     coerce_number,
+    count_removed,
     is_removed,
     month_label,
     month_start,
@@ -36,9 +37,9 @@ SHEET_COLUMNS = {
 def monthly_counts(findings: DataFrame, *keys: str) -> DataFrame:
     """Rows and removed rows per (keys, calendar month)."""
     return (
-        findings.select(*keys, month_start("identified_at").alias("month"), is_removed("status").alias("removed"))
+        findings.select(*keys, month_start("identified_at").alias("month"), "status")
         .groupBy(*keys, "month")
-        .agg(F.count(F.lit(1)).alias("total_urls"), F.count_if("removed").alias("removed_count"))
+        .agg(F.count(F.lit(1)).alias("total_urls"), count_removed("status").alias("removed_count"))
     )
 
 
