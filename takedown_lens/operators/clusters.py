@@ -4,85 +4,43 @@ Two sites are linked when some url has rows on both; a cluster is a
 connected component of that graph, named by its smallest site.  The graph
 is first reduced to site level without emitting all pairs within a url:
 each site of a url is linked to that url's smallest site (a star per url).
-Components are then found by iterative minimum-label propagation with
-pointer jumping, each round a few joins and aggregations on the site-level
-graph, with the lineage cut by a reliable checkpoint per round.
+Components are then found on the site-level graph by star steps, whose
+number grows with the logarithm of the longest chain of sites.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from takedown_lens.operators.components import connected_components
 from takedown_lens.operators.filters import FindingsFilter
 from takedown_lens.sources.ingest_sql import with_findings
 from takedown_lens.schema import UNKNOWN
 from takedown_lens.session import checkpoint_dir
 
-MAX_ROUNDS = 200
-
-
-def site_edges(findings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Nodes (distinct sites) and undirected site-level edges.
-
-    One pass over the findings: the distinct (url, site) pairs get their
-    url's smallest site from a window over the url (after de-duplication a
-    url has at most one row per site), and the distinct (site, hub) links
-    are checkpointed; nodes and edges both come from that small table.
-    """
+def site_links(findings: DataFrame) -> DataFrame:
+    """Distinct ``(domain, hub)`` links: each site of a url with that url's
+    smallest site.  Every site is linked to itself at least once."""
     checkpoint_dir(findings.sparkSession)
     pairs = (
         findings.where((F.col("domain") != UNKNOWN) & (F.col("url") != UNKNOWN))
         .select("url", "domain")
         .distinct()
     )
-    links = (
-        pairs.withColumn("hub", F.min("domain").over(Window.partitionBy("url")))
-        .select("domain", "hub")
-        .distinct()
-        .checkpoint()
-    )
-    nodes = links.select("domain").distinct()
-    edges = links.where(F.col("domain") != F.col("hub")).select(F.col("domain").alias("src"), F.col("hub").alias("dst"))
-    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    return nodes, both
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``(domain, cluster)``: the smallest node id of each node's component.
-
-    Each round takes the smallest label among a node's neighbours, then
-    jumps once through the label's own label.  The round's result is
-    checkpointed with its previous label beside it, so the convergence test
-    reads the checkpoint instead of joining again.
-    """
-    checkpoint_dir(nodes.sparkSession)
-    edges = edges.checkpoint()
-    labels = nodes.select("domain", F.col("domain").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        neighbour = labels.select(F.col("domain").alias("dst"), F.col("label").alias("nl"))
-        neighbour_min = edges.join(neighbour, "dst").groupBy("src").agg(F.min("nl").alias("nl"))
-        step = labels.join(neighbour_min, labels["domain"] == neighbour_min["src"], "left").select(
-            "domain",
-            F.col("label").alias("previous"),
-            F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
-        )
-        hop = step.select(F.col("domain").alias("via"), F.col("label").alias("via_label"))
-        jumped = step.join(hop, step["label"] == hop["via"], "left").select(
-            "domain", "previous",
-            F.least(F.col("label"), F.coalesce(F.col("via_label"), F.col("label"))).alias("label"),
-        ).checkpoint()
-        labels = jumped.select("domain", "label")
-        if jumped.where(F.col("label") != F.col("previous")).limit(1).count() == 0:
-            return labels.select("domain", F.col("label").alias("cluster"))
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    hubs = pairs.groupBy("url").agg(F.min("domain").alias("hub"))
+    return pairs.join(hubs, "url").select("domain", "hub").distinct().checkpoint()
 
 
 def domain_url_clusters(findings: DataFrame) -> DataFrame:
     """Per site: its cluster (smallest site of its component) and the
     cluster's size.  A site sharing no url is its own cluster of size 1."""
-    nodes, edges = site_edges(findings)
-    clusters = connected_components(nodes, edges)
+    links = site_links(findings)
+    linked = connected_components(links, "domain", "hub").withColumnRenamed("node", "domain")
+    clusters = (
+        links.select("domain").distinct().join(linked, "domain", "left")
+        .select("domain", F.coalesce("component", "domain").alias("cluster"))
+    )
     sizes = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
     return clusters.join(sizes, "cluster").select("domain", "cluster", "cluster_size")
 
