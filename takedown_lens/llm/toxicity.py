@@ -178,7 +178,8 @@ def train(docs: DataFrame, labels: DataFrame, most: int = MAX_EXAMPLES) -> Examp
     marked = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = docs.select("doc_id").distinct().join(marked, "doc_id")
     chosen = spark_rows(sampled_by_hash(chosen, "doc_id", most))
-    texts = docs.select("doc_id", "text").join(chosen, "doc_id")
+    # At most ``most`` ids and labels, so a broadcast is bounded.
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     totals = {row["toxic"]: row["count"] for row in chosen.groupBy("toxic").count().collect()}
     n_toxic, n_other = totals.get(1, 0), totals.get(0, 0)
     if not n_toxic:
