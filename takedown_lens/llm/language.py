@@ -76,13 +76,18 @@ def _count_grams(group: pa.Table) -> pa.Table:
 
 def train(examples: DataFrame, most: int = TEXTS_PER_LANGUAGE) -> LanguageModel | None:
     """Learn from ``text`` and ``lang`` of at most ``most`` whole texts per
-    language, those whose text hashes lowest.  Rows lacking either column
-    teach nothing; None if no row has both."""
-    lowest = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
+    language, those whose ``doc_id`` hashes lowest.  Rows lacking a text or a
+    language teach nothing; None if no row has both.
+
+    Only about twice as many texts as wanted leave their partition.
+    """
+    labelled = examples.where("lang is not null and text is not null")
+    sizes = labelled.groupBy("lang").agg((2 * most / F.count(F.lit(1))).alias("share"))
+    draw = F.shiftrightunsigned("order", 11) / float(1 << 53)
     sample = (
-        examples.where("lang is not null and text is not null")
-        .select("lang", F.col("text").cast("binary").alias("text"))
-        .withColumn("place", F.row_number().over(lowest))
+        labelled.select("lang", F.col("text").cast("binary").alias("text"), F.xxhash64("doc_id").alias("order"))
+        .join(F.broadcast(sizes), "lang").where(draw < F.col("share"))
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(draw, "text")))
         .where(F.col("place") <= most)
         .select("lang", "text")
     )
