@@ -4,7 +4,8 @@ Tokens are summed per combination of source, language and topic.  Raking
 scales these sums to the target share of every source, language and topic in
 turn until all targets hold together.  A document's chance to be sampled is
 in proportion to how far its combination was scaled, so the sample's expected
-token shares are the targets.
+token shares are the targets.  The few combinations wanted most are taken
+whole, or the rarest of them would set the size of the sample.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ TOPICS = 8
 TOPIC_SHARE = 0.05
 LARGEST_VALUES = 200
 TEMPER = 0.7
+TAKEN_WHOLE = 0.02
 TOLERANCE = 1e-9
 MOST_SWEEPS = 1000
 MARGINS = ("source", "lang", "topic")
@@ -81,7 +83,8 @@ def tempered(shares: np.ndarray, power: float = TEMPER) -> np.ndarray:
 
 def sampling_rates(profiles: DataFrame, targets: dict[str, dict[str, float]] | None = None) -> DataFrame:
     """``(source, lang, topic, rate)`` with the sampling rate of each
-    combination; the most wanted one has rate 1.
+    combination.  Those wanted most, with at most 2% of the target weight
+    together, are taken whole (rate 1) and fall short by what they lack.
 
     ``targets`` gives the wanted token share per value of a column; columns
     without an entry get their own shares evened out.  The table is bounded:
@@ -106,8 +109,11 @@ def sampling_rates(profiles: DataFrame, targets: dict[str, dict[str, float]] | N
             target = np.array([given.get(v, 0.0) for v in values]) if given else tempered(own)
             codes.append(code)
             wanted.append(target / target.sum())
-        scaled = rake(sums, np.stack(codes, axis=1), wanted) / sums
-        rates = [(*row[:3], float(rate)) for row, rate in zip(rows, scaled / scaled.max())]
+        fitted = rake(sums, np.stack(codes, axis=1), wanted)
+        scaled = fitted / sums
+        order = np.argsort(scaled)
+        full = scaled[order][np.searchsorted(np.cumsum(fitted[order]) / fitted.sum(), 1 - TAKEN_WHOLE)]
+        rates = [(*row[:3], float(min(1, rate))) for row, rate in zip(rows, scaled / full)]
     pooled_rates = profiles.sparkSession.createDataFrame(
         rates, ", ".join(f"{name}_value string" for name in MARGINS) + ", rate double"
     )
