@@ -48,20 +48,20 @@ def monthly_totals(findings: DataFrame) -> DataFrame:
     return ranked(monthly_counts(findings), F.col("total_urls").desc(), F.col("month").asc())
 
 
-def month_spine(counts: DataFrame, *keys: str) -> DataFrame:
-    """Every month from the first to the last month of ``counts`` (per
-    ``keys``), built from the aggregated months, never from raw rows."""
-    bounds = counts.groupBy(*keys).agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
-    months = F.sequence(F.col("lo"), F.col("hi"), F.expr("INTERVAL 1 MONTH"))
-    return bounds.select(*keys, F.explode(months).alias("month"))
-
-
 def fill_months(counts: DataFrame, measures: list[str], *keys: str) -> DataFrame:
     """``counts`` with a zero row for every empty month between each key's
-    first and last month."""
-    spine = month_spine(counts, *keys)
-    filled = spine.join(counts, [*keys, "month"], "left")
-    return filled.select(*keys, "month", *[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m) for m in measures])
+    first and last month.
+
+    Each month brings the empty months up to the next one with rows, so the
+    counts are computed once.  The window sees one row per key and month.
+    """
+    following = F.lead("month").over(Window.partitionBy(*keys).orderBy("month"))
+    step = F.expr("INTERVAL 1 MONTH")
+    filled = counts.withColumn("until", F.coalesce(following - step, F.col("month"))).select(
+        *keys, F.col("month").alias("counted"), *measures, F.explode(F.sequence("month", "until", step)).alias("month")
+    )
+    value = lambda m: F.when(F.col("month") == F.col("counted"), F.coalesce(F.col(m), F.lit(0))).otherwise(0)
+    return filled.select(*keys, "month", *[value(m).cast("bigint").alias(m) for m in measures])
 
 
 def monthly_trend(findings: DataFrame) -> DataFrame:
@@ -109,17 +109,11 @@ def sheet_monthly_matrix(findings: DataFrame) -> DataFrame:
 
 def new_urls_per_month(findings: DataFrame) -> DataFrame:
     """Per month having rows: distinct urls seen, and distinct urls seen for
-    the first time.  Both come from the distinct (month, url) pairs; the two
-    per-month counts are merged by union and one aggregation, not a join."""
+    the first time.  The window sees each url at most once a month."""
     pairs = findings.select(month_start("identified_at").alias("month"), "url").distinct()
-    seen = pairs.groupBy("month").agg(F.count(F.lit(1)).alias("urls")).withColumn("new_urls", F.lit(0).cast("bigint"))
-    first = (
-        pairs.groupBy("url").agg(F.min("month").alias("month"))
-        .groupBy("month").agg(F.count(F.lit(1)).alias("new_urls"))
-        .withColumn("urls", F.lit(0).cast("bigint"))
-    )
-    return seen.unionByName(first).groupBy("month").agg(
-        F.sum("urls").cast("bigint").alias("urls"), F.sum("new_urls").cast("bigint").alias("new_urls")
+    first = F.min("month").over(Window.partitionBy("url"))
+    return pairs.withColumn("first", first).groupBy("month").agg(
+        F.count(F.lit(1)).alias("urls"), F.count_if(F.col("month") == F.col("first")).alias("new_urls")
     )
 
 
