@@ -24,7 +24,8 @@ def coerce_number(c: Column | str) -> Column:
 
 def truncate_number(c: Column | str) -> Column:
     """``coerce_number`` truncated toward zero; null beyond the bigint range."""
-    return coerce_number(c).try_cast("bigint")
+    number = coerce_number(c)
+    return F.when((number >= -(2.0**63)) & (number < 2.0**63), number).cast("bigint")
 
 
 def safe_pct(part: Column, whole: Column) -> Column:
