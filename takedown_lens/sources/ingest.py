@@ -47,6 +47,7 @@ from takedown_lens.sources.ingest_sql import (  # DuckDB statements of the same
     NORMALISED_SQL,
     TEXT_CELLS,
 )
+from takedown_lens.session import default_output_dir
 from takedown_lens.sources.tables import read_sheet_rows, read_workbooks
 from takedown_lens.sources.versioned import write_versioned
 from takedown_lens.sources.workbooks import with_workbook_flags
@@ -249,32 +250,28 @@ def read_findings(spark: SparkSession, path: str) -> DataFrame:
 
 
 def ingest_findings_job(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Positional ingest.  With ``output_dir`` the findings table is written
-    there partitioned by sheet (``findings``) beside its quarantine table
-    (``rejects``), each as a new current version, and the written findings
-    are returned."""
-    if output_dir is None:
-        return ingest_findings(spark, source_dir)
+    """Positional ingest.  The findings table is written to ``output_dir`` (by
+    default the session's output folder) partitioned by sheet (``findings``)
+    beside its quarantine table (``rejects``), each as a new current version,
+    and the written findings are returned."""
     rows = read_sheet_rows(spark, source_dir)
     workbooks = read_workbooks(spark, source_dir)
-    base = output_dir.rstrip("/")
+    base = (output_dir or default_output_dir(spark, source_dir, "ingest")).rstrip("/")
     written = write_versioned(findings_from_rows(rows, workbooks), f"{base}/findings", partition_by=["sheet"])
     write_versioned(ingest_rejects_from_rows(rows, workbooks), f"{base}/rejects")
     return read_findings(spark, written)
 
 
 def ingest_rejects_job(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Quarantine of the positional load; written to ``output_dir`` when given."""
+    """Quarantine of the positional load, written to ``output_dir`` like the findings."""
     rejects = ingest_rejects_from_rows(read_sheet_rows(spark, source_dir), read_workbooks(spark, source_dir))
-    if output_dir is None:
-        return rejects
-    return spark.read.parquet(write_versioned(rejects, f"{output_dir.rstrip('/')}/rejects"))
+    base = (output_dir or default_output_dir(spark, source_dir, "ingest")).rstrip("/")
+    return spark.read.parquet(write_versioned(rejects, f"{base}/rejects"))
 
 
 def ingest_findings_normalised_job(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Name-mode ingest; written partitioned by sheet to ``output_dir`` when given."""
+    """Name-mode ingest, written to ``output_dir`` partitioned by sheet."""
     table = ingest_findings_normalised(spark, source_dir)
-    if output_dir is None:
-        return table
-    written = write_versioned(table, f"{output_dir.rstrip('/')}/findings_normalised", partition_by=["sheet"])
+    base = (output_dir or default_output_dir(spark, source_dir, "ingest")).rstrip("/")
+    written = write_versioned(table, f"{base}/findings_normalised", partition_by=["sheet"])
     return spark.read.parquet(written).select(*NORMALISED_COLUMNS)

@@ -148,3 +148,24 @@ def test_view_payload_rows_equal_the_standalone_operators(spark, golden):
     tg = views.telegram_view_refresh_job(spark, golden)
     got = sorted(json.loads(r.row)["fixture"] for r in tg.where(F.col("dataset") == "views_donut").collect())
     assert got == ["F1", "F3"]
+
+
+def test_stream_reads_tables_stored_as_folders(spark, data_root, scratch_dir):
+    """Tables dealt into part files, one of which arrives between two runs."""
+    from takedown_lens.schema import SHEET_TABLES
+    from takedown_lens.sources.ingest import ingest_findings
+    from takedown_lens.streaming.ingest import stream_ingest_findings_job
+
+    source = scratch_dir / "tables"
+    for name in ("workbooks", *SHEET_TABLES):
+        table = spark.read.parquet(str(data_root / "sf0.001" / f"{name}.parquet"))
+        late = table.file_id % 3 == 0
+        table.where(~late).repartition(2).write.parquet(str(source / f"{name}.parquet"))
+    out = str(scratch_dir / "out")
+    first = stream_ingest_findings_job(spark, str(source), out).collect()
+    assert sorted(map(str, first)) == sorted(map(str, ingest_findings(spark, str(source)).distinct().collect()))
+    for name in ("workbooks", *SHEET_TABLES):
+        table = spark.read.parquet(str(data_root / "sf0.001" / f"{name}.parquet"))
+        table.where(table.file_id % 3 == 0).write.mode("append").parquet(str(source / f"{name}.parquet"))
+    second = stream_ingest_findings_job(spark, str(source), out)
+    assert second.count() == ingest_findings(spark, str(source)).distinct().count() > len(first)
