@@ -4,8 +4,8 @@ Tokens are summed per combination of source, language and topic.  Raking
 scales these sums to the target share of every source, language and topic in
 turn until all targets hold together.  A document's chance to be sampled is
 in proportion to how far its combination was scaled, so the sample's expected
-token shares are the targets.  The few combinations wanted most are taken
-whole, or the rarest of them would set the size of the sample.
+token shares are the targets.  The sample holds a fixed share of all tokens;
+combinations that are too small for what it wants of them are taken whole.
 """
 
 from __future__ import annotations
@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from takedown_lens.llm.common import read_table, words
 from takedown_lens.llm.imatch import _word_texts
+from takedown_lens.session import checkpoint_dir
 
 TOPICS = 8
 TOPIC_SHARE = 0.05
 LARGEST_VALUES = 200
 TEMPER = 0.7
-TAKEN_WHOLE = 0.02
+SAMPLED_SHARE = 0.25
 TOLERANCE = 1e-9
 MOST_SWEEPS = 1000
 MARGINS = ("source", "lang", "topic")
@@ -83,15 +84,15 @@ def tempered(shares: np.ndarray, power: float = TEMPER) -> np.ndarray:
 
 def sampling_rates(profiles: DataFrame, targets: dict[str, dict[str, float]] | None = None) -> DataFrame:
     """``(source, lang, topic, rate)`` with the sampling rate of each
-    combination.  Those wanted most, with at most 2% of the target weight
-    together, are taken whole (rate 1) and fall short by what they lack.
+    combination, which together sample a quarter of all tokens.  Those with
+    fewer tokens than wanted have rate 1 and fall short by what they lack.
 
     ``targets`` gives the wanted token share per value of a column; columns
     without an entry get their own shares evened out.  The table is bounded:
     of each column the 200 values with most tokens stand for themselves, and
     all others together are one value.
     """
-    cells = profiles.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")).where("tokens > 0")
+    cells = profiles.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")).where("tokens > 0").checkpoint()
     for name in MARGINS:
         largest = cells.groupBy(name).agg(F.sum("tokens").alias("tokens")).orderBy(F.desc("tokens"), name).limit(LARGEST_VALUES)
         named = largest.select(name, F.col(name).alias("named"))
@@ -111,9 +112,12 @@ def sampling_rates(profiles: DataFrame, targets: dict[str, dict[str, float]] | N
             wanted.append(target / target.sum())
         fitted = rake(sums, np.stack(codes, axis=1), wanted)
         scaled = fitted / sums
-        order = np.argsort(scaled)
-        full = scaled[order][np.searchsorted(np.cumsum(fitted[order]) / fitted.sum(), 1 - TAKEN_WHOLE)]
-        rates = [(*row[:3], float(min(1, rate))) for row, rate in zip(rows, scaled / full)]
+        scale, lower, upper = 0.0, 0.0, 1 / scaled[scaled > 0].min()
+        for _ in range(100):
+            scale = (lower + upper) / 2
+            enough = (np.minimum(1, scale * scaled) * sums).sum() >= SAMPLED_SHARE * sums.sum()
+            lower, upper = (lower, scale) if enough else (scale, upper)
+        rates = [(*row[:3], float(min(1, rate))) for row, rate in zip(rows, scale * scaled)]
     pooled_rates = profiles.sparkSession.createDataFrame(
         rates, ", ".join(f"{name}_value string" for name in MARGINS) + ", rate double"
     )
@@ -128,6 +132,7 @@ def sample(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None)
     missing source or language counts as an empty one; texts without words
     weigh nothing and are left out.
     """
+    checkpoint_dir(docs.sparkSession)
     topics = topic_words(docs)
     value = lambda name: F.coalesce(name, F.lit("")).alias(name)
     profiled = docs.select(F.struct("*").alias("row"), profile("text", topics).alias("p"), value("source"), value("lang")).select(
