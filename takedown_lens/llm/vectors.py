@@ -18,6 +18,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,11 +37,22 @@ HASHES, HASH_BITS = 8, 8
 def unit(vector: str) -> Column:
     """The vector scaled to length 1 in double precision; null for a vector
     that is null, empty or zero or holds a null or non-finite component."""
-    sound = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    largest = F.array_max(F.transform(vector, lambda x: F.abs(x).cast("double")))
-    scaled = F.transform(vector, lambda x: x.cast("double") / largest)
-    length = F.sqrt(F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x))
-    return F.when(sound & (largest > 0), F.transform(scaled, lambda x: x / length))
+
+    @F.arrow_udf("array<double>")
+    def scaled(vectors: pa.Array) -> pa.Array:
+        sizes = pc.fill_null(pc.list_value_length(vectors), 0).to_numpy(zero_copy_only=False)
+        row = np.repeat(np.arange(len(sizes)), sizes)
+        values = vectors.flatten().cast(pa.float64()).to_numpy(zero_copy_only=False)  # nulls become NaN
+        largest = np.zeros(len(sizes))
+        np.maximum.at(largest, row, np.abs(values))
+        sound = np.isfinite(largest) & (largest > 0)
+        values = values / np.where(sound, largest, 1)[row]
+        length = np.sqrt(np.bincount(row, np.where(sound[row], values, 0) ** 2, len(sizes)))
+        values /= np.where(sound, length, 1)[row]
+        starts = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+        return pa.ListArray.from_arrays(starts, pa.array(values), mask=pa.array(~sound))
+
+    return scaled(vector)
 
 
 def dot(one: str, other: str) -> Column:
