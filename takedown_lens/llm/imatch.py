@@ -1,7 +1,7 @@
 """Document fingerprints by I-Match.
 
 A lexicon keeps the words within a band of inverse document frequency.  A
-document's distinct lexicon words, sorted, are hashed once per randomised
+document's distinct lexicon words, sorted by their hashes, are hashed once per randomised
 subset of the lexicon; two texts agree on a subset when neither has a word
 there that the other lacks.  Subsets come in halving densities, and a
 document is hashed at the densities that leave it about one word each, so
@@ -32,8 +32,8 @@ def _word_texts(batches):
         yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.binary()), pa.array(seen.values(), pa.int64())], ["word", "texts"])
 
 
-def lexicon(docs: DataFrame, text: str = "text", low: float = MIN_SHARE, high: float = MAX_SHARE) -> list[bytes]:
-    """Sorted words that occur in at least ``low`` and at most ``high`` of all
+def lexicon(docs: DataFrame, text: str = "text", low: float = MIN_SHARE, high: float = MAX_SHARE) -> np.ndarray:
+    """Sorted 64-bit hashes of the words that occur in at least ``low`` and at most ``high`` of all
     texts, an idf of log(1/high) to log(1/low).
 
     Counted over every text.  The list is bounded whatever the corpus: at most
@@ -41,16 +41,21 @@ def lexicon(docs: DataFrame, text: str = "text", low: float = MIN_SHARE, high: f
     """
     total = docs.count()
     seen = docs.select(F.col(text).cast("binary")).mapInArrow(_word_texts, "word binary, texts long")
-    band = seen.groupBy("word").agg(F.sum("texts").alias("texts")).where(
+    hashed = seen.select(F.xxhash64("word").alias("hash"), "texts")  # shorter to shuffle than words
+    band = hashed.groupBy("hash").agg(F.sum("texts").alias("texts")).where(
         (F.col("texts") >= max(2, low * total)) & (F.col("texts") <= high * total)
     )
-    return sorted(bytes(row["word"]) for row in band.select("word").collect())
+    return np.sort(np.array([row["hash"] for row in band.select("hash").collect()], np.int64).view(np.uint64))
+
+
+def word_hash(word: bytes) -> int:
+    """What Spark's ``xxhash64`` gives for the word, unsigned."""
+    return xxhash.xxh64_intdigest(word, 42)
 
 
 class Fingerprinter:
-    def __init__(self, lexicon_words: list[bytes]):
-        self.place = {word: i for i, word in enumerate(lexicon_words)}
-        self.hashes = np.array([xxhash.xxh64_intdigest(word) for word in lexicon_words], np.uint64)
+    def __init__(self, lexicon_hashes: np.ndarray):
+        self.lexicon = frozenset(lexicon_hashes.tolist())
 
     def fingerprint(self, text: bytes | None) -> str:
         """Density level and the hashes of its subsets, in hexadecimal.
@@ -58,11 +63,10 @@ class Fingerprinter:
         A text without lexicon words is hashed over all its words, one
         without words is ``00``.
         """
-        found = set(words(text))
-        places = sorted(self.place[word] for word in found if word in self.place)
-        hashes = self.hashes[places] if places else np.array([xxhash.xxh64_intdigest(w) for w in sorted(found)], np.uint64)
-        if not len(hashes):
+        found = set(map(word_hash, set(words(text))))
+        if not found:
             return "00"
+        hashes = np.sort(np.array(list(found & self.lexicon or found), np.uint64))
         # A word belongs to subset s at density 2^-n if its s-th mix ends in n zeros.
         salts = np.arange(1, 2 * SUBSETS, 2, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
         mixed = (hashes[:, None] ^ (hashes[:, None] >> np.uint64(29))) * salts >> np.uint64(32)
@@ -91,12 +95,12 @@ def likeness(one: str, other: str) -> float:
     return equal / held if held else 0.0
 
 
-def fingerprint(text: str, lexicon_words: list[bytes]) -> Column:
+def fingerprint(text: str, lexicon_hashes: np.ndarray) -> Column:
     """The I-Match fingerprint of a text column; equal texts have equal ones."""
 
     @F.arrow_udf("string")
     def prints(texts: pa.Array) -> pa.Array:
-        maker = Fingerprinter(lexicon_words)
+        maker = Fingerprinter(lexicon_hashes)
         return pa.array((maker.fingerprint(text.as_py()) for text in texts), pa.string())
 
     return prints(F.col(text).cast("binary"))
@@ -112,13 +116,13 @@ def fingerprint_likeness(one: str, other: str) -> Column:
     return compared(one, other)
 
 
-def compare_edits(texts: DataFrame, lexicon_words: list[bytes]) -> DataFrame:
+def compare_edits(texts: DataFrame, lexicon_hashes: np.ndarray) -> DataFrame:
     """Fingerprints of ``text`` and ``edited`` and their likeness, and that of
     ``text`` to ``following``.  Other columns are kept."""
     printed = texts.withColumns({
-        "fingerprint": fingerprint("text", lexicon_words),
-        "edited_fingerprint": fingerprint("edited", lexicon_words),
-        "following_fingerprint": fingerprint("following", lexicon_words),
+        "fingerprint": fingerprint("text", lexicon_hashes),
+        "edited_fingerprint": fingerprint("edited", lexicon_hashes),
+        "following_fingerprint": fingerprint("following", lexicon_hashes),
     })
     return printed.withColumns({
         "near_edited": fingerprint_likeness("fingerprint", "edited_fingerprint"),
