@@ -10,6 +10,8 @@ combinations that are too small for what it wants of them are taken whole.
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,10 +46,11 @@ def profile(text: str, topics: list[tuple[bytes, int]]) -> Column:
 
     @F.arrow_udf("tokens long, topic string")
     def profiled(texts: pa.Array) -> pa.Array:
-        sizes, names = [], []
+        sizes, names, named = [], [], frozenset(word for word, _ in topics)
         for text in texts:
             found = words(text.as_py())
-            uses = [(found.count(word) / common, word) for word, common in topics]
+            times = Counter(filter(named.__contains__, found))
+            uses = [(times[word] / common, word) for word, common in topics]
             most, word = max(uses, default=(0, b""))
             sizes.append(len(found))
             names.append(word.decode(errors="replace") if most else "")
