@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from takedown_lens.session import checkpoint_dir
 from takedown_lens.sources.tables import table_path
 
 
@@ -12,6 +15,14 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, name))
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """The rows written to the shared checkpoint folder and read back.  The
+    planner then knows their size, and broadcasts them only if they are small."""
+    path = f"{checkpoint_dir(rows.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def hash_part(key: str, parts: int) -> Column:
     """A stable part number of a row: crc32 of its key as text, modulo ``parts``."""
     return F.crc32(F.col(key).cast("string")) % parts

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from takedown_lens.llm.common import read_table
+from takedown_lens.llm.common import read_table, stored
 from takedown_lens.llm.urls import url_host
 
 TEMPLATE_SHARE = 0.5
@@ -176,7 +176,11 @@ def main_text(html: str | None, template: set[str]) -> str:
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
-    """``(page_id, url, text, n_chars)`` per page; a null page has no text."""
+    """``(page_id, url, text, n_chars)`` per page; a null page has no text.
+
+    The templates are small beside the pages and stored first, so that pages
+    are usually not shuffled to meet them.
+    """
     hosted = pages.select("page_id", "url", "html", url_host("url").alias("host"))
 
     @F.arrow_udf("string")
@@ -184,7 +188,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         return pa.array((main_text(h.as_py(), set(t.as_py() or ())) for h, t in zip(htmls, found)), pa.string())
 
     return (
-        hosted.join(templates(hosted), "host", "left")
+        hosted.join(stored(templates(hosted), "templates"), "host", "left")
         .select("page_id", "url", extracted("html", "template").alias("text"))
         .withColumn("n_chars", F.char_length("text").cast("long"))
     )
