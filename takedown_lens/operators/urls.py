@@ -3,7 +3,7 @@ backlog, duplicates and late reports."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from takedown_lens.functions import is_removed
@@ -34,31 +34,19 @@ def repeat_infringers(findings: DataFrame) -> DataFrame:
     """Urls found again after their first completed takedown, with the rows
     strictly after it and the last sighting.
 
-    Rows are first combined per (url, time), which folds repeats; the
-    first-removal time per url is then joined back on url.  The join is a
-    shuffle join whose skewed partitions adaptive execution splits.
+    Rows are first combined per (url, time), which folds repeats; the first
+    removal then follows each url's times in order, one row at a time.
     """
-    per_time = (
+    so_far = Window.partitionBy("url").orderBy("identified_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
         findings.where(F.col("url") != UNKNOWN)
         .select("url", "identified_at", is_removed("status").alias("removed"))
         .groupBy("url", "identified_at")
         .agg(F.count(F.lit(1)).alias("n"), F.bool_or("removed").alias("removed_any"))
-    )
-    first_removed = (
-        per_time.where(F.col("removed_any"))
-        .groupBy("url")
-        .agg(F.min("identified_at").alias("first_removed_at"))
-    )
-    return (
-        per_time.join(first_removed, "url")
+        .withColumn("first_removed_at", F.min(F.when(F.col("removed_any"), F.col("identified_at"))).over(so_far))
+        .where(F.col("identified_at") > F.col("first_removed_at"))
         .groupBy("url", "first_removed_at")
-        .agg(
-            F.sum(F.when(F.col("identified_at") > F.col("first_removed_at"), F.col("n")).otherwise(0))
-            .cast("bigint").alias("findings_after"),
-            F.max("identified_at").alias("last_seen"),
-        )
-        .where(F.col("findings_after") > 0)
-        .select("url", "first_removed_at", "findings_after", "last_seen")
+        .agg(F.sum("n").cast("bigint").alias("findings_after"), F.max("identified_at").alias("last_seen"))
     )
 
 
