@@ -27,7 +27,9 @@ class FindingsFilter:
     * ``fixtures``: fixture must equal one of them; empty means no filter.
     * ``start``/``end``: ``identified_at`` between them, both ends inclusive,
       applied only when both are given.
-    * ``sheet``: one sheet label, e.g. ``Telegram`` for the Telegram view.
+    * ``sheet``: one sheet label.
+    * ``view``: the sheet that a view is about, set by the view itself.  A
+      Telegram view filtered to another sheet is empty.
     """
 
     property: str | None = None
@@ -35,6 +37,7 @@ class FindingsFilter:
     start: datetime | str | None = None
     end: datetime | str | None = None
     sheet: str | None = None
+    view: str | None = None
 
     def __post_init__(self):
         object.__setattr__(self, "fixtures", tuple(self.fixtures or ()))
@@ -42,7 +45,7 @@ class FindingsFilter:
             raise ValueError(f"unknown sheet label: {self.sheet!r}")
 
     def with_sheet(self, sheet: str) -> "FindingsFilter":
-        return replace(self, sheet=sheet)
+        return replace(self, view=sheet)
 
     def predicate(self) -> Column | None:
         parts = []
@@ -52,8 +55,9 @@ class FindingsFilter:
             parts.append(F.col("fixture").isin(*self.fixtures))
         if self.start is not None and self.end is not None:
             parts.append(F.col("identified_at").between(ntz_literal(self.start), ntz_literal(self.end)))
-        if self.sheet is not None:
-            parts.append(F.col("sheet") == F.lit(self.sheet))
+        for sheet in (self.sheet, self.view):
+            if sheet is not None:
+                parts.append(F.col("sheet") == F.lit(sheet))
         return reduce(lambda a, b: a & b, parts) if parts else None
 
     def apply(self, findings: DataFrame) -> DataFrame:

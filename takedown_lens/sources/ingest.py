@@ -194,7 +194,7 @@ def load_findings(spark: SparkSession, source_dir: str, flt=None, keep_upload_ti
     """
     if flt is None:
         return ingest_findings(spark, source_dir, keep_upload_time=keep_upload_time)
-    findings = ingest_findings(spark, source_dir, sheet=flt.sheet, keep_upload_time=keep_upload_time,
+    findings = ingest_findings(spark, source_dir, sheet=flt.view or flt.sheet, keep_upload_time=keep_upload_time,
                                raw_filter=raw_prefilter(flt))
     return flt.apply(findings)
 
