@@ -16,6 +16,18 @@ from datetime import datetime, timezone
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def read_log(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """The rows of a commit log; none before its first commit, which is only
+    when its folder does not exist.  Any other failure is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def new_version() -> str:
@@ -35,12 +47,7 @@ def commit(spark: SparkSession, path: str, version: str) -> None:
 
 def latest_path(spark: SparkSession, path: str) -> str | None:
     """Folder of the newest committed version, or None before the first."""
-    try:
-        newest = spark.read.schema("version string").parquet(f"{path.rstrip('/')}/_versions").agg(
-            F.max("version")
-        ).first()[0]
-    except AnalysisException:
-        return None
+    newest = read_log(spark, f"{path.rstrip('/')}/_versions", "version string").agg(F.max("version")).first()[0]
     return version_path(path, newest) if newest else None
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from takedown_lens.operators.filters import FindingsFilter
-from takedown_lens.operators.kpis import summary_kpis
+from takedown_lens.operators.kpis import summary_kpis, telegram_kpis_job
 from takedown_lens.operators.trends import monthly_counts
 from takedown_lens.plans import reports, views
 from takedown_lens.sources import export, incremental, ingest
@@ -48,6 +48,20 @@ def test_incremental_ignores_an_uncommitted_run(spark, golden, scratch_dir):
     _same_multiset(result, ingest.ingest_findings(spark, golden).distinct())
 
 
+def test_incremental_restarts_after_half_a_commit(spark, golden, scratch_dir):
+    whole, table = str(scratch_dir / "whole"), str(scratch_dir / "table")
+    result = incremental.incremental_ingest(spark, golden, whole)
+    # The same run as left by a stop between two files of its merge log.
+    log = incremental.merge_log(spark, whole)
+    run = log.first().run_id
+    ids = sorted(r.file_id for r in log.collect())
+    assert len(ids) > 1
+    spark.read.parquet(f"{whole}/findings/run_id={run}").write.partitionBy("sheet").parquet(f"{table}/findings/run_id={run}")
+    log.where(F.col("file_id").isin(ids[::2])).write.parquet(f"{table}/_merged")
+    _same_multiset(incremental.read_incremental_findings(spark, table), result.where(F.col("file_id").isin(ids[::2])))
+    _same_multiset(incremental.incremental_ingest(spark, golden, table), result)
+
+
 def test_stream_ingest_and_live_aggregates(spark, data_root, scratch_dir):
     source = str(data_root / "sf0.001")
     out = str(scratch_dir / "stream")
@@ -169,3 +183,9 @@ def test_stream_reads_tables_stored_as_folders(spark, data_root, scratch_dir):
         table.where(table.file_id % 3 == 0).write.mode("append").parquet(str(source / f"{name}.parquet"))
     second = stream_ingest_findings_job(spark, str(source), out)
     assert second.count() == ingest_findings(spark, str(source)).distinct().count() > len(first)
+
+
+def test_a_view_filtered_to_another_sheet_is_empty(spark, golden):
+    found = telegram_kpis_job(spark, golden, FindingsFilter(sheet="MobileApplications")).first()
+    assert not any(found.asDict().values())
+    assert any(telegram_kpis_job(spark, golden, FindingsFilter(sheet="Telegram")).first().asDict().values())
