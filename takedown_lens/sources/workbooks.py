@@ -13,9 +13,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from takedown_lens.schema import NAMED_TABS, SHEET_TABLES
+from takedown_lens.functions import null_placeholder, parse_identification_time
+from takedown_lens.schema import NAMED_TABS, SHEET_LABELS, SHEET_TABLES
 from takedown_lens.sources.ingest_sql import FINDINGS_SQL
-from takedown_lens.sources.tables import read_sheet_table, read_workbooks
+from takedown_lens.sources.tables import read_sheet_rows, read_sheet_table, read_workbooks
 
 DUPLICATE_UPLOADS_SQL = """
 SELECT file_name, byte_size, count(*) AS copies,
@@ -131,32 +132,31 @@ def without_reuploads(findings: DataFrame, workbooks: DataFrame) -> DataFrame:
     return findings.join(first_uploads(workbooks), "file_id", "left_semi")
 
 
-def workbook_contents(
-    workbooks: DataFrame, sheet_tables: dict[str, DataFrame], findings: DataFrame
-) -> DataFrame:
+def workbook_contents(workbooks: DataFrame, rows: DataFrame) -> DataFrame:
     """Per admitted workbook: raw rows per sheet table, findings loaded and
-    the span of their identification times."""
-    counts = rows_per_file({k: v.select("file_id") for k, v in sheet_tables.items()})
-    loaded = findings.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("findings"),
-        F.min("identified_at").alias("earliest"),
-        F.max("identified_at").alias("latest"),
+    the span of their identification times.
+
+    ``rows`` are the raw rows of all sheet tables.  One pass counts those that
+    could load; whether they do depends on their workbook's tabs only.
+    """
+    time = parse_identification_time(null_placeholder("identification_timestamp"))
+    timed = F.when(F.col("tab_pos").between(0, len(SHEET_LABELS) - 1), time)
+    counts = rows.select("file_id", "source", timed.alias("time")).groupBy("file_id").agg(
+        *[F.count_if(F.col("source") == table).alias(table) for table in SHEET_TABLES],
+        F.count("time").alias("findings"), F.min("time").alias("earliest"), F.max("time").alias("latest"),
     )
-    files = scan_workbook_files(workbooks).select("file_id", "file_name", "uploaded_at")
-    zero = F.lit(0).cast("bigint")
-    return (
-        files.join(counts, "file_id", "left")
-        .join(loaded, "file_id", "left")
-        .select(
-            "file_id", "file_name", "uploaded_at",
-            F.coalesce(F.col("infringing_urls"), zero).alias("infringing"),
-            F.coalesce(F.col("source_urls"), zero).alias("source"),
-            F.coalesce(F.col("telegram_findings"), zero).alias("telegram"),
-            F.coalesce(F.col("social_findings"), zero).alias("social"),
-            F.coalesce(F.col("app_findings"), zero).alias("apps"),
-            F.coalesce(F.col("findings"), zero).alias("findings"),
-            "earliest", "latest",
-        )
+    files = with_workbook_flags(workbooks).where("admitted").select("file_id", "file_name", "uploaded_at", "positional_ok")
+    number = lambda name: F.coalesce(name, F.lit(0).cast("bigint"))
+    loaded = lambda name: F.when(F.col("positional_ok"), F.col(name))
+    return files.join(counts, "file_id", "left").select(
+        "file_id", "file_name", "uploaded_at",
+        number("infringing_urls").alias("infringing"),
+        number("source_urls").alias("source"),
+        number("telegram_findings").alias("telegram"),
+        number("social_findings").alias("social"),
+        number("app_findings").alias("apps"),
+        number(loaded("findings")).alias("findings"),
+        loaded("earliest").alias("earliest"), loaded("latest").alias("latest"),
     )
 
 
@@ -177,13 +177,7 @@ def duplicate_uploads_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def workbook_contents_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    from takedown_lens.sources.ingest import load_findings
-
-    return workbook_contents(
-        read_workbooks(spark, source_dir),
-        _sheet_tables(spark, source_dir),
-        load_findings(spark, source_dir),
-    )
+    return workbook_contents(read_workbooks(spark, source_dir), read_sheet_rows(spark, source_dir))
 
 
 def _flags_sql() -> str:
