@@ -148,15 +148,17 @@ def templates(pages: DataFrame) -> DataFrame:
 def main_text(html: str | None, template: set[str]) -> str:
     """The article's blocks joined by line ends.
 
-    If the page marks its article, that is every block in it but menus,
-    adverts, comments and the like.  Otherwise fixed wording of the template
-    is dropped, and the slot with the most text is the article.
+    Fixed wording of the host's template is dropped, and the slot with the
+    most text is the article; if it lies in an element that the page marks as
+    its article, the other slots in there belong to it.  The mark alone
+    decides on hosts without a template, and where the template fixes every
+    word of the marked article, as on a host that repeats one article.
     """
     _, blocks = parse(html or "")
+    slots = [(path, text, main) for path, text, main in blocks if main is not None and text_token(path, text) not in template]
     marked = [text for _, text, main in blocks if main]
-    if marked:
+    if marked and not (template and any(main for _, _, main in slots)):
         return "\n".join(marked)
-    slots = [(path, text) for path, text, main in blocks if main is not None and text_token(path, text) not in template]
     if not slots:
         return ""
 
@@ -169,10 +171,13 @@ def main_text(html: str | None, template: set[str]) -> str:
         return around or path.rpartition("/")[0]
 
     sizes: Counter = Counter()
-    for path, text in slots:
+    for path, text, _ in slots:
         sizes[slot(path)] += len(text)
     best = max(sizes, key=lambda path: (sizes[path], path))
-    return "\n".join(text for path, text in slots if path == best or path.startswith(f"{best}/"))
+    article = [(text, main) for path, text, main in slots if path == best or path.startswith(f"{best}/")]
+    if any(main for _, main in article):
+        article = [(text, main) for _, text, main in slots if main]
+    return "\n".join(text for text, _ in article)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

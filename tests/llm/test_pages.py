@@ -35,6 +35,19 @@ def test_template_of_a_host_without_marked_articles(spark):
     assert pages.extract_main_text(frame.where(F.lit(False))).count() == 0
 
 
+def test_template_of_a_host_with_marked_articles(spark):
+    rules = "<div class='box'><p>Read our rules first, all of them</p></div>"
+    rows = [(i, f"http://site.example/{i}", SHELL.format(i, f"<article><h1>Title {i}</h1>{rules}<p>Text {i}</p><div class='end'><p>End {i}</p></div></article>")) for i in range(8)]
+    # The longest slot of these pages is not in what they mark: a teaser.
+    rows += [(i, f"http://other.example/{i}", SHELL.format(i, f"<article>Teaser {i}</article><div class='body'><p>Story {i} {'goes on ' * 9}</p></div>")) for i in range(10, 18)]
+    rows += [(i, f"http://same.example/{i}", SHELL.format(i, f"<article><p>One text for all</p></article><div class='at'>Seen {i}</div>")) for i in range(20, 28)]
+    found = {r["page_id"]: r["text"] for r in pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for i in range(8):
+        assert found[i] == f"Title {i}\nText {i}\nEnd {i}"
+        assert found[10 + i] == f"Story {10 + i} {'goes on ' * 9}".strip()
+        assert found[20 + i] == "One text for all"
+
+
 def test_url_rules_and_aliases(spark):
     rows = [
         (1, "http://a.org/x", ""),
