@@ -8,11 +8,16 @@ aliases outweighs a block.
 
 from __future__ import annotations
 
+from html import unescape
+from urllib.parse import urljoin
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from takedown_lens.llm.common import read_table
 from takedown_lens.operators.components import connected_components
+from takedown_lens.session import checkpoint_dir
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -47,18 +52,37 @@ def address(url: str) -> Column:
     return F.when(url_host(url) != "", F.concat(url_host(url), F.regexp_replace(url_path(url), "/+$", ""), F.lit("?"), kept))
 
 
-def linked_url(html: str, url: str) -> Column:
-    """The url that a page names as its canonical address or redirects to;
-    null if there is none."""
-    tag = F.regexp_extract(html, r"""(?is)(<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>)""", 1)
-    refresh = F.regexp_extract(html, r"""(?is)(<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*>)""", 1)
-    target = F.coalesce(
-        F.nullif(F.regexp_extract(tag, r"""(?is)\bhref\s*=\s*["']?([^"'\s>]+)""", 1), F.lit("")),
-        F.nullif(F.regexp_extract(refresh, r"""(?is)\burl\s*=\s*["']?([^"'\s>]+)""", 1), F.lit("")),
+def resolved(target: str, url: str) -> Column:
+    """The full url of a link target written in the page at ``url``."""
+
+    @F.arrow_udf("string")
+    def joined(targets: pa.Array, urls: pa.Array) -> pa.Array:
+        full = []
+        for target, url in zip(targets.to_pylist(), urls.to_pylist()):
+            try:
+                full.append(urljoin(url or "", unescape(target)))
+            except ValueError:  # a host with a stray bracket
+                full.append(target)
+        return pa.array(full, pa.string())
+
+    return joined(target, url)
+
+
+def page_links(pages: DataFrame) -> DataFrame:
+    """``(address, target, host, path)``: one row per url that a page names as
+    its canonical address or redirects to, with the target's host and path."""
+    tags = lambda pattern: F.regexp_extract_all("html", F.lit(pattern), 1)
+    values = lambda found, pattern: F.transform(found, lambda tag: F.regexp_extract(tag, pattern, 1))
+    canonical = values(
+        tags(r"""(?is)(<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>)"""), r"""(?is)\bhref\s*=\s*["']?([^"'\s>]+)"""
     )
-    return F.when(target.contains("://"), target).when(target.startswith("//"), F.concat(F.lit("http:"), target)).when(
-        target.startswith("/"), F.concat(F.lit("http://"), url_host(url), target)
+    redirects = values(
+        tags(r"""(?is)(<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*>)"""), r"""(?is)\burl\s*=\s*["']?([^"'\s>]+)"""
     )
+    named = pages.select("url", F.explode(F.concat(canonical, redirects)).alias("named")).where("named != ''")
+    return named.select(address("url").alias("address"), resolved("named", "url").alias("linked")).select(
+        "address", address("linked").alias("target"), url_host("linked").alias("host"), url_path("linked").alias("path")
+    ).where("address is not null and target is not null")
 
 
 def fitting_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
@@ -81,8 +105,8 @@ def fitting_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
 def alias_decisions(judged: DataFrame, links: DataFrame) -> DataFrame:
     """``(address, decision)`` for every address with a decided alias.
 
-    ``judged`` has ``address`` and ``verdict`` per page, null where no rule
-    fits; ``links`` has ``address`` and ``target``.
+    ``judged`` has ``address`` and ``verdict`` per page and link target, null
+    where no rule fits; ``links`` has ``address`` and ``target``.
     """
     decided = judged.where("address is not null").groupBy("address").agg(
         F.bool_or(F.col("verdict") == "allow").alias("allowed"), F.bool_or(F.col("verdict") == "block").alias("blocked")
@@ -99,12 +123,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """``(page_id, host, path, rule, verdict)`` of every page.
 
     A page that neither a rule nor an alias decides is allowed, as is one
-    with no usable url.
+    with no usable url.  Rules also judge link targets that are no pages here.
     """
+    checkpoint_dir(pages.sparkSession)
     placed = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"), address("url").alias("address"))
-    judged = placed.join(fitting_rules(placed.select("host", "path"), rules), ["host", "path"], "left")
-    links = pages.select(address("url").alias("address"), linked_url("html", "url").alias("linked")).where("linked is not null")
-    decisions = alias_decisions(judged, links.select("address", address("linked").alias("target")))
+    links = page_links(pages).checkpoint()
+    places = placed.select("host", "path").unionAll(links.select("host", "path"))
+    fitting = fitting_rules(places, rules)
+    judged = placed.join(fitting, ["host", "path"], "left")
+    targets = links.join(fitting, ["host", "path"], "left").select(F.col("target").alias("address"), "verdict")
+    decisions = alias_decisions(judged.select("address", "verdict").unionAll(targets), links)
     return judged.join(decisions, "address", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("verdict", "decision", F.lit("allow")).alias("verdict")
     )

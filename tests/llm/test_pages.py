@@ -74,3 +74,20 @@ def test_url_rules_and_aliases(spark):
     assert found[8] == ("d.org", "/", None, "allow") and found[9][3] == "block"
     assert found[11] == found[12] == ("", "", None, "allow") and found[13] == ("host.net", "", None, "allow")
     assert urls.judge_urls(frame.where(F.lit(False)), rules).count() == 0
+
+
+def test_every_link_carries_decisions_also_from_pages_not_given(spark):
+    moved = '<meta http-equiv="refresh" content="0; url={}">'
+    rows = [
+        (1, "http://a.org/x", "<link rel=canonical href=http://c.net/fr/2>"),
+        (2, "http://b.org/y", "<link rel=canonical href=http://b.org/y>" + moved.format("http://c.net/es/2")),
+        (3, "http://d.org/in/y", moved.format("next?a=1&amp;b=2")),
+        (4, "http://d.org/in/next?a=1&b=2", moved.format("http://c.net/es/3")),
+        (5, "http://e.org/", "<link rel=canonical href=http://e.org/z>"),
+        (6, None, moved.format("http://c.net/es/4")),
+        (7, "http://f.org/", moved.format("http://c.net/es/5") + moved.format("http://f.com/")),
+    ]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string")
+    rules = spark.createDataFrame(urls.DEFAULT_RULES, "host string, path string, verdict string")
+    found = {r["page_id"]: r["verdict"] for r in urls.judge_urls(frame, rules).collect()}
+    assert found == {1: "block", 2: "block", 3: "block", 4: "block", 5: "allow", 6: "allow", 7: "allow"}
