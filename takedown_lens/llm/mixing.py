@@ -23,13 +23,12 @@ from takedown_lens.session import checkpoint_dir
 
 TOPICS = 8
 TOPIC_SHARE = 0.05
-LARGEST_VALUES = 200
+LOCAL_CELLS = 100_000
 TEMPER = 0.7
 SAMPLED_SHARE = 0.25
 TOLERANCE = 1e-9
 MOST_SWEEPS = 1000
 MARGINS = ("source", "lang", "topic")
-REST = "(rest)"
 
 
 def topic_words(docs: DataFrame) -> list[tuple[bytes, int]]:
@@ -85,46 +84,83 @@ def tempered(shares: np.ndarray, power: float = TEMPER) -> np.ndarray:
     return raised / raised.sum()
 
 
+def _margin_targets(cells: DataFrame, name: str, given: dict[str, float] | None) -> DataFrame:
+    """``(name, target)``: the wanted share of each value of a column."""
+    if given:
+        named = cells.sparkSession.createDataFrame([(v, float(t)) for v, t in given.items()], f"{name} string, target double")
+        wanted = cells.select(name).distinct().join(named, name, "left").fillna(0.0, ["target"])
+    else:
+        wanted = cells.groupBy(name).agg((F.sum("tokens") ** TEMPER).alias("target"))
+    return wanted.crossJoin(wanted.agg(F.sum("target").alias("all"))).select(name, (F.col("target") / F.col("all")).alias("target"))
+
+
+def rake_table(cells: DataFrame, targets: dict[str, dict[str, float]]) -> DataFrame:
+    """``cells`` with ``fitted``, scaled like ``rake`` does, for any number of
+    combinations: a sweep sums each margin and joins its factors back."""
+    wanted = {name: _margin_targets(cells, name, targets.get(name)).checkpoint() for name in MARGINS}
+    total = cells.agg(F.sum("tokens")).first()[0]
+    fitted = cells.withColumn("fitted", F.col("tokens") / F.lit(float(total)))
+    for _ in range(MOST_SWEEPS):
+        fitted = fitted.withColumn("change", F.lit(0.0))
+        for name in MARGINS:
+            shares = fitted.groupBy(name).agg(F.sum("fitted").alias("share")).join(wanted[name], name)
+            factors = shares.select(
+                name, F.when(F.col("share") > 0, F.col("target") / F.col("share")).otherwise(1.0).alias("factor"),
+                F.abs(F.col("share") - F.col("target")).alias("off"),
+            )
+            fitted = fitted.join(factors, name).select(
+                *MARGINS, "tokens", (F.col("fitted") * F.col("factor")).alias("fitted"), F.greatest("change", "off").alias("change")
+            )
+        fitted = fitted.checkpoint()
+        if fitted.agg(F.max("change")).first()[0] < TOLERANCE:
+            break
+    return fitted.drop("change")
+
+
+def rake_cells(cells: DataFrame, targets: dict[str, dict[str, float]]) -> DataFrame:
+    """``rake_table`` for a table small enough to be raked in memory."""
+    rows = cells.select(*MARGINS, "tokens").collect()
+    sums = np.array([row["tokens"] for row in rows], np.float64)
+    codes, wanted = [], []
+    for column, name in enumerate(MARGINS):
+        values, code = np.unique([row[column] for row in rows], return_inverse=True)
+        given = targets.get(name)
+        target = np.array([given.get(v, 0.0) for v in values]) if given else tempered(np.bincount(code, sums) / sums.sum())
+        codes.append(code)
+        wanted.append(target / target.sum())
+    fitted = rake(sums, np.stack(codes, axis=1), wanted)
+    return cells.sparkSession.createDataFrame(
+        [(*row, share) for row, share in zip(rows, fitted.tolist())], f"{', '.join(f'{n} string' for n in MARGINS)}, tokens long, fitted double"
+    )
+
+
 def sampling_rates(profiles: DataFrame, targets: dict[str, dict[str, float]] | None = None) -> DataFrame:
     """``(source, lang, topic, rate)`` with the sampling rate of each
     combination, which together sample a quarter of all tokens.  Those with
     fewer tokens than wanted have rate 1 and fall short by what they lack.
 
     ``targets`` gives the wanted token share per value of a column; columns
-    without an entry get their own shares evened out.  The table is bounded:
-    of each column the 200 values with most tokens stand for themselves, and
-    all others together are one value.
+    without an entry get their own shares evened out.  Every value has its own
+    target, however many there are.
     """
     cells = profiles.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")).where("tokens > 0").checkpoint()
-    for name in MARGINS:
-        largest = cells.groupBy(name).agg(F.sum("tokens").alias("tokens")).orderBy(F.desc("tokens"), name).limit(LARGEST_VALUES)
-        named = largest.select(name, F.col(name).alias("named"))
-        cells = cells.join(named, name, "left").withColumn(f"{name}_value", F.coalesce("named", F.lit(REST))).drop("named")
-    pooled = cells.groupBy(*[f"{name}_value" for name in MARGINS]).agg(F.sum("tokens").alias("tokens"))
-    rows = pooled.collect()
-    rates = []
-    if rows:
-        sums = np.array([row["tokens"] for row in rows], np.float64)
-        codes, wanted = [], []
-        for column, name in enumerate(MARGINS):
-            values, code = np.unique([row[column] for row in rows], return_inverse=True)
-            own = np.bincount(code, sums) / sums.sum()
-            given = (targets or {}).get(name)
-            target = np.array([given.get(v, 0.0) for v in values]) if given else tempered(own)
-            codes.append(code)
-            wanted.append(target / target.sum())
-        fitted = rake(sums, np.stack(codes, axis=1), wanted)
-        scaled = fitted / sums
-        scale, lower, upper = 0.0, 0.0, 1 / scaled[scaled > 0].min()
-        for _ in range(100):
-            scale = (lower + upper) / 2
-            enough = (np.minimum(1, scale * scaled) * sums).sum() >= SAMPLED_SHARE * sums.sum()
-            lower, upper = (lower, scale) if enough else (scale, upper)
-        rates = [(*row[:3], float(min(1, rate))) for row, rate in zip(rows, scale * scaled)]
-    pooled_rates = profiles.sparkSession.createDataFrame(
-        rates, ", ".join(f"{name}_value string" for name in MARGINS) + ", rate double"
-    )
-    return cells.join(pooled_rates, [f"{name}_value" for name in MARGINS]).select(*MARGINS, "rate")
+    size = cells.count()
+    if not size:
+        return cells.select(*MARGINS, F.lit(1.0).alias("rate"))
+    fitted = rake_cells(cells, targets or {}) if size <= LOCAL_CELLS else rake_table(cells, targets or {})
+    # Combinations that the scale would sample more than whole are taken whole
+    # and the others scaled up for them, until no more of them are whole.
+    wanted = SAMPLED_SHARE * fitted.agg(F.sum("tokens")).first()[0]
+    scale, whole = wanted, -1
+    while True:
+        full = F.col("fitted") * F.lit(scale) >= F.col("tokens")
+        count, taken, rest = fitted.agg(
+            F.count_if(full), F.coalesce(F.sum(F.when(full, F.col("tokens"))), F.lit(0)), F.sum(F.when(~full, F.col("fitted")))
+        ).first()
+        if count == whole or not rest:
+            break
+        scale, whole = max(scale, (wanted - taken) / rest), count
+    return fitted.select(*MARGINS, F.least(F.lit(1.0), F.col("fitted") * F.lit(scale) / F.col("tokens")).alias("rate"))
 
 
 def sample(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None) -> DataFrame:

@@ -33,6 +33,21 @@ def test_sample_has_the_target_shares(spark):
             assert shares[value] / sum(shares.values()) == pytest.approx(share, abs=0.04)
 
 
+@pytest.mark.parametrize("in_memory", [100_000, 0])
+def test_each_of_many_sources_has_its_own_target(spark, monkeypatch, in_memory):
+    monkeypatch.setattr(mixing, "LOCAL_CELLS", in_memory)
+    rows = [(f"s{i}", lang, "", 1000 + 7 * i + 300 * (lang == "x")) for i in range(300) for lang in ("x", "y")]
+    profiles = spark.createDataFrame(rows, "source string, lang string, topic string, tokens long")
+    tokens = {row[:2]: row[3] for row in rows}
+    wanted = {f"s{i}": 1.0 + (i % 3) for i in range(300)}
+    taken = dict.fromkeys(wanted, 0.0)
+    for row in mixing.sampling_rates(profiles, {"source": wanted}).collect():
+        taken[row["source"]] += row["rate"] * tokens[row["source"], row["lang"]]
+    assert sum(taken.values()) == pytest.approx(sum(tokens.values()) / 4)
+    for source, share in wanted.items():
+        assert taken[source] / sum(taken.values()) == pytest.approx(share / sum(wanted.values()), rel=1e-5)
+
+
 def test_stages_on_odd_rows(spark, data_root):
     source = str(data_root / "odd")
     docs = spark.read.parquet(f"{source}/documents.parquet").withColumn("PRINT", F.lit(1)).withColumn("found", F.lit("x"))
