@@ -188,31 +188,31 @@ def repair_conversations(turns: DataFrame) -> DataFrame:
         "conv_id", "turn", role.alias("role"), text.alias("text"),
         (F.col("turn").isNotNull() | F.col("role").isNotNull() | F.col("text").isNotNull()).alias("given"),
     )
+    # The turns of a conversation meet here; all that follows happens in place.
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    same = Window.partitionBy("conv_id", "role", "text").orderBy("turn")
-    said = F.btrim("text", F.lit(BLANKS))
     initial = F.substring("role", 1, 1)
+    placed = given.withColumn("initial", F.when(initial.isin("s", "u", "a"), initial).otherwise("x")).select(
+        "*",
+        F.row_number().over(order).alias("number"),
+        (~F.col("turn").eqNullSafe(F.lag("turn").over(order))).alias("new_turn"),
+        F.concat(F.lag("initial").over(order), F.col("initial")).alias("pair"),
+    )
+    said = F.btrim("text", F.lit(BLANKS))
+    repeat = F.row_number().over(Window.partitionBy("conv_id", "role", "text").orderBy("number")) > 1
     fault = (
-        F.when(said == "", "blank")
-        .when(F.row_number().over(same) > 1, "duplicate")
+        F.when(~F.col("given"), None)
+        .when(said == "", "blank")
+        .when(repeat, "duplicate")
         .when(~F.substring(said, -1, 1).isin(*ENDINGS), "truncated")
     )
-    judged = given.withColumn("fault", F.when(F.col("given"), F.coalesce(fault, F.lit("")))).withColumn(
-        "initial", F.when(initial.isin("s", "u", "a"), initial).otherwise("x")
-    )
     code = (
         F.when(F.col("fault").isin("blank", "duplicate"), chr(MUST_GO))
         .when(F.col("fault") == "truncated", F.upper("initial"))
         .otherwise(F.col("initial"))
     )
-    placed = judged.select(
-        "conv_id", "turn", "fault",
-        (~F.col("turn").eqNullSafe(F.lag("turn").over(order))).alias("new_turn"),
-        F.concat(F.lag("initial").over(order), F.col("initial")).alias("pair"),
-        F.when(F.col("given"), F.struct(F.row_number().over(order).alias("number"), code.alias("code"), "role", "text")).alias("said"),
-    )
+    judged = placed.withColumn("fault", fault).withColumn("said", F.when(F.col("given"), F.struct("number", code.alias("code"), "role", "text")))
     count = lambda name: F.count_if(F.col("fault") == name).alias(name)
-    grouped = placed.groupBy("conv_id").agg(
+    grouped = judged.groupBy("conv_id").agg(
         (F.max("turn") - F.min("turn") + 1 - F.count_if(F.col("turn").isNotNull() & F.col("new_turn"))).alias("gaps"),
         count("blank"), count("duplicate"), count("truncated"),
         F.count_if(~F.col("pair").isin(*SOUND_PAIRS)).alias("illegal"),

@@ -83,3 +83,5 @@ def test_conversations(spark):
         assert (row["cost"], row["audit"], tuple(map(tuple, row["repaired"]))) == (cost, audit, repaired)
         assert digests[conv] == hashlib.sha256("\n".join(f"{role}:{text}" for role, text in repaired).encode()).hexdigest()
     assert repair.repair_conversations(frame.limit(0)).count() == 0
+    plan = repair.repair_conversations(frame)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
