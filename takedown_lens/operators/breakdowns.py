@@ -15,37 +15,38 @@ from takedown_lens.sources.ingest import ingest_findings_normalised, load_findin
 from takedown_lens.sources.ingest_sql import with_findings, with_normalised
 
 
-def sheet_totals(findings: DataFrame) -> DataFrame:
+def sheet_totals(findings: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per sheet: distinct urls and removed rows (rows, not urls, so the
-    count can exceed ``total_urls``), ranked by urls."""
-    grouped = with_removed(findings, "sheet", "url").groupBy("sheet").agg(
+    count can exceed ``total_urls``), ranked by urls; separately for each value
+    of ``by``."""
+    grouped = with_removed(findings, *by, "sheet", "url").groupBy(*by, "sheet").agg(
         F.count_distinct("url").alias("total_urls"),
         F.count_if("removed").alias("removal_count"),
     )
-    return ranked(grouped, F.col("total_urls").desc(), F.col("sheet").asc())
+    return ranked(grouped, F.col("total_urls").desc(), F.col("sheet").asc(), by=by)
 
 
-def platform_totals(findings: DataFrame) -> DataFrame:
+def platform_totals(findings: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per domain: rows and removed rows, ranked by rows, no limit.  Applied
     to the social rows it gives platform totals, to Telegram rows channel
-    totals."""
-    grouped = with_removed(findings, "domain").groupBy("domain").agg(
+    totals; separately for each value of ``by``."""
+    grouped = with_removed(findings, *by, "domain").groupBy(*by, "domain").agg(
         F.count(F.lit(1)).alias("total_urls"),
         F.count_if("removed").alias("removed_count"),
     )
-    return ranked(grouped, F.col("total_urls").desc(), F.col("domain").asc())
+    return ranked(grouped, F.col("total_urls").desc(), F.col("domain").asc(), by=by)
 
 
-def channel_type_counts(telegram: DataFrame) -> DataFrame:
+def channel_type_counts(telegram: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Telegram rows on channels typed exactly Public or Private, with each
-    type's share of the two."""
+    type's share of the two; separately for each value of ``by``."""
     grouped = (
         telegram.where(F.col("channel_type").isin(*CHANNEL_TYPES))
-        .groupBy("channel_type")
+        .groupBy(*by, "channel_type")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    share = share_of_total(F.col("rows"))
-    return ranked(grouped.withColumn("share_pct", share), F.col("rows").desc(), F.col("channel_type").asc())
+    share = share_of_total(F.col("rows"), by)
+    return ranked(grouped.withColumn("share_pct", share), F.col("rows").desc(), F.col("channel_type").asc(), by=by)
 
 
 def status_counts(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ ties are deterministic; ``k`` is a parameter with the dashboard's default.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from takedown_lens.functions import coerce_number, sum_or_zero
@@ -28,16 +28,17 @@ def url_counts(findings: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def top_by_urls(findings: DataFrame, key: str, k: int) -> DataFrame:
-    """The ``k`` values of ``key`` with most distinct urls, with removed urls."""
-    counts = url_counts(findings, key)
-    return top_k(counts, k, F.col("total_urls").desc(), F.col(key).asc()).select(
-        key, "total_urls", "removal_count", "rank"
+def top_by_urls(findings: DataFrame, key: str, k: int, by: tuple[str, ...] = ()) -> DataFrame:
+    """The ``k`` values of ``key`` with most distinct urls, with removed urls;
+    separately for each value of ``by``, as in all rankings here."""
+    counts = url_counts(findings, *by, key)
+    return top_k(counts, k, F.col("total_urls").desc(), F.col(key).asc(), by=by).select(
+        *by, key, "total_urls", "removal_count", "rank"
     )
 
 
-def top_fixtures(findings: DataFrame, k: int = 5) -> DataFrame:
-    return top_by_urls(findings, "fixture", k)
+def top_fixtures(findings: DataFrame, k: int = 5, by: tuple[str, ...] = ()) -> DataFrame:
+    return top_by_urls(findings, "fixture", k, by)
 
 
 def top_properties(findings: DataFrame, k: int = 5) -> DataFrame:
@@ -48,46 +49,41 @@ def top_domains(findings: DataFrame, k: int = 10) -> DataFrame:
     return top_by_urls(findings, "domain", k)
 
 
-def telegram_top_fixtures(telegram: DataFrame, k: int = 5) -> DataFrame:
+def telegram_top_fixtures(telegram: DataFrame, k: int = 5, by: tuple[str, ...] = ()) -> DataFrame:
     """Fixtures with most distinct urls among Telegram findings."""
-    counts = telegram.groupBy("fixture").agg(F.count_distinct("url").alias("total_urls"))
-    return top_k(counts, k, F.col("total_urls").desc(), F.col("fixture").asc())
+    counts = telegram.groupBy(*by, "fixture").agg(F.count_distinct("url").alias("total_urls"))
+    return top_k(counts, k, F.col("total_urls").desc(), F.col("fixture").asc(), by=by)
 
 
-def top_channels_by_subscribers(telegram: DataFrame, k: int = 10, fixture: str | None = None) -> DataFrame:
+def top_channels_by_subscribers(telegram: DataFrame, k: int = 10, fixture: str | None = None,
+                                by: tuple[str, ...] = ()) -> DataFrame:
     """Channels with the largest summed subscribers, summed per finding;
     non-numeric texts count 0, so such a channel still ranks."""
     if fixture is not None:
         telegram = telegram.where(F.col("fixture") == F.lit(fixture))
-    counts = telegram.groupBy("domain").agg(
+    counts = telegram.groupBy(*by, "domain").agg(
         sum_or_zero(coerce_number("subscribers")).cast("double").alias("total_subscribers")
     )
-    return top_k(counts, k, F.col("total_subscribers").desc(), F.col("domain").asc())
+    return top_k(counts, k, F.col("total_subscribers").desc(), F.col("domain").asc(), by=by)
 
 
-def top_fixtures_by_views(telegram: DataFrame, k: int = 5) -> DataFrame:
+def top_fixtures_by_views(telegram: DataFrame, k: int = 5, by: tuple[str, ...] = ()) -> DataFrame:
     """Fixtures with most summed numeric views, each with its share of the
     returned fixtures' views; fixtures with no numeric view are absent."""
     counts = (
-        telegram.select("fixture", coerce_number("views").alias("v"))
+        telegram.select(*by, "fixture", coerce_number("views").alias("v"))
         .where(F.col("v").isNotNull())
-        .groupBy("fixture")
+        .groupBy(*by, "fixture")
         .agg(F.sum("v").alias("views"))
     )
-    top = top_k(counts, k, F.col("views").desc(), F.col("fixture").asc())
-    return top.select("fixture", "views", share_of_total(F.col("views")).alias("share_pct"), "rank")
+    top = top_k(counts, k, F.col("views").desc(), F.col("fixture").asc(), by=by)
+    return top.select(*by, "fixture", "views", share_of_total(F.col("views"), by).alias("share_pct"), "rank")
 
 
 def top_fixtures_per_property(findings: DataFrame, k: int = 5) -> DataFrame:
     """Within each property, its ``k`` fixtures with most distinct urls.  The
     window runs over one row per (property, fixture), never raw findings."""
-    counts = url_counts(findings, "property", "fixture")
-    w = Window.partitionBy("property").orderBy(F.col("total_urls").desc(), F.col("fixture").asc())
-    return (
-        counts.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
-        .select("property", "fixture", "total_urls", "removal_count", "rank")
-    )
+    return top_fixtures(findings, k, by=("property",))
 
 
 

@@ -64,16 +64,17 @@ def fill_months(counts: DataFrame, measures: list[str], *keys: str) -> DataFrame
     return filled.select(*keys, "month", *[value(m).cast("bigint").alias(m) for m in measures])
 
 
-def monthly_trend(findings: DataFrame) -> DataFrame:
+def monthly_trend(findings: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Rows and removed rows for every month from the first to the last,
-    empty months as zero, in time order, labelled ``Jan 2024``."""
-    filled = fill_months(monthly_counts(findings), ["total_urls", "removed_count"])
-    return filled.select("month", month_label("month").alias("label"), "total_urls", "removed_count")
+    empty months as zero, in time order, labelled ``Jan 2024``; each value of
+    ``by`` from its own first to last month."""
+    filled = fill_months(monthly_counts(findings, *by), ["total_urls", "removed_count"], *by)
+    return filled.select(*by, "month", month_label("month").alias("label"), "total_urls", "removed_count")
 
 
 def monthly_trend_by_property(findings: DataFrame) -> DataFrame:
     """``monthly_trend`` per property, each from its own first to last month."""
-    return fill_months(monthly_counts(findings, "property"), ["total_urls", "removed_count"], "property")
+    return monthly_trend(findings, by=("property",)).drop("label")
 
 
 def monthly_removal_rate(findings: DataFrame) -> DataFrame:
@@ -139,22 +140,19 @@ def _label_counts(findings: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def matchday_totals(findings: DataFrame) -> DataFrame:
+def matchday_totals(findings: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Rows per normalised matchday label, ranked by round number (nulls
-    last), then label, so Matchday 2 precedes Matchday 10."""
-    counts = _label_counts(findings)
-    return ranked(counts, F.col("matchday_num").asc_nulls_last(), F.col("label").asc()).select(
-        "label", "total_urls", "matchday_num", "rank"
+    last), then label, so Matchday 2 precedes Matchday 10; separately for each
+    value of ``by``."""
+    counts = _label_counts(findings, *by)
+    return ranked(counts, F.col("matchday_num").asc_nulls_last(), F.col("label").asc(), by=by).select(
+        *by, "label", "total_urls", "matchday_num", "rank"
     )
 
 
 def matchday_totals_by_property(findings: DataFrame) -> DataFrame:
     """``matchday_totals`` computed per property, ranked within it."""
-    counts = _label_counts(findings, "property")
-    w = Window.partitionBy("property").orderBy(F.col("matchday_num").asc_nulls_last(), F.col("label").asc())
-    return counts.withColumn("rank", F.row_number().over(w)).select(
-        "property", "label", "total_urls", "matchday_num", "rank"
-    )
+    return matchday_totals(findings, by=("property",))
 
 
 def channel_audience_trend(telegram: DataFrame) -> DataFrame:

@@ -1,16 +1,14 @@
 """The report: eleven datasets computed from the unfiltered findings.
 
-The findings are cached once (memory, spilling to disk; a lost block is
-recomputed from its lineage) and the eleven datasets are computed from
-that copy and written as Parquet, together one new version of the report
-folder that replaces the previous report for readers (nothing is deleted).
+Each dataset reads only its own columns of the stored findings.  All are written
+as Parquet, together one new version of the report folder that replaces the
+previous report for readers (nothing is deleted).
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +23,8 @@ from takedown_lens.operators.rankings import (
 from takedown_lens.operators.trends import matchday_totals, monthly_trend
 from takedown_lens.schema import SOCIAL, TELEGRAM
 from takedown_lens.session import default_output_dir
-from takedown_lens.sources.versioned import commit, latest_path, new_version, version_path
+from takedown_lens.sources.ingest import stored_findings
+from takedown_lens.sources.versioned import commit, latest_path, new_version, version_path, write_together
 
 REPORT_DATASETS = (
     "sheet_totals",
@@ -66,18 +65,11 @@ def write_report(findings: DataFrame, output_dir: str) -> dict[str, str]:
     new version of ``output_dir``, committed once all are written, so
     readers switch from the previous report to this one at once.  Returns
     the folders written."""
-    base = findings.persist(StorageLevel.MEMORY_AND_DISK)
     version = new_version()
     folder = version_path(output_dir, version)
-    paths = {}
-    try:
-        for name, df in report_tables(base).items():
-            paths[name] = f"{folder}/{name}"
-            df.write.parquet(paths[name])
-    finally:
-        base.unpersist()
+    written = write_together(report_tables(findings), folder)
     commit(findings.sparkSession, output_dir, version)
-    return paths
+    return {name: f"{folder}/{name}" for name in written}
 
 
 def current_report(spark: SparkSession, output_dir: str) -> dict[str, str]:
@@ -96,7 +88,5 @@ def read_report(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 
 
 def report_tables_job(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    from takedown_lens.sources.ingest import load_findings
-
     output_dir = output_dir or default_output_dir(spark, source_dir, "report")
-    return read_report(spark, write_report(load_findings(spark, source_dir), output_dir))
+    return read_report(spark, write_report(stored_findings(spark, source_dir), output_dir))

@@ -24,6 +24,7 @@ from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from takedown_lens.functions import null_placeholder, parse_identification_time
 from takedown_lens.functions.text import normalise_text
@@ -32,6 +33,7 @@ from takedown_lens.schema import (
     PLACEHOLDER_TEXTS,
     UNKNOWN,
     FINDINGS_COLUMNS,
+    FINDINGS_SCHEMA,
     NAMED_TABS,
     NORMALISED_COLUMNS,
     RAW_CELL_COLUMNS,
@@ -48,8 +50,15 @@ from takedown_lens.sources.ingest_sql import (  # DuckDB statements of the same
     TEXT_CELLS,
 )
 from takedown_lens.session import default_output_dir
-from takedown_lens.sources.tables import read_sheet_rows, read_workbooks
-from takedown_lens.sources.versioned import write_versioned
+from takedown_lens.sources.tables import files_state, read_sheet_rows, read_workbooks
+from takedown_lens.sources.versioned import (
+    commit,
+    latest_path,
+    new_version,
+    version_path,
+    write_counted,
+    write_versioned,
+)
 from takedown_lens.sources.workbooks import with_workbook_flags
 
 __all__ = [
@@ -244,22 +253,75 @@ def write_findings(findings: DataFrame, path: str) -> None:
 
 def read_findings(spark: SparkSession, path: str) -> DataFrame:
     """Read a findings table written by ``write_findings``."""
-    from takedown_lens.schema import FINDINGS_SCHEMA
-
     return spark.read.schema(FINDINGS_SCHEMA).parquet(path).select(*FINDINGS_COLUMNS)
 
 
+# Every raw row as one load stores it: the cells of a finding, or where a
+# rejected row came from, why it was left out and its time as typed.
+STORED_SCHEMA = T.StructType([
+    *FINDINGS_SCHEMA.fields,
+    T.StructField("source", T.StringType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("raw_time", T.StringType()),
+    T.StructField("outcome", T.StringType()),
+])
+KEPT, REJECTED = "kept", "rejected"
+
+
+def store_uploads(spark: SparkSession, source_dir: str, path: str) -> dict[str, int]:
+    """Load all uploads in one pass and write them to the new folder ``path``:
+    findings partitioned by sheet, and the quarantine of all other rows, each
+    under its ``outcome``.  Returns the rows written by outcome."""
+    judged = annotate_rows(read_sheet_rows(spark, source_dir), read_workbooks(spark, source_dir))
+    kept = F.col("reason").isNull()
+    cells = cleaned_columns() | {"sheet": F.col("sheet"), "identified_at": F.col("identified_at")}
+    rows = judged.select(
+        "file_id", "row_no",
+        *[F.when(kept, value).alias(name) for name, value in cells.items()],
+        F.when(~kept, F.col("source")).alias("source"), "reason",
+        F.when(~kept, F.col("identification_timestamp")).alias("raw_time"),
+        F.when(kept, KEPT).otherwise(REJECTED).alias("outcome"),
+    )
+    counts = {name: F.count_if(F.col("outcome") == name) for name in (KEPT, REJECTED)}
+    return write_counted(rows, path, partition_by=("outcome", "sheet"), **counts)
+
+
+def read_stored_findings(spark: SparkSession, path: str) -> DataFrame:
+    """The findings of a folder written by ``store_uploads``; a filter on the
+    sheet reads only its partition."""
+    stored = spark.read.schema(STORED_SCHEMA).parquet(path)
+    return stored.where(F.col("outcome") == KEPT).select(*FINDINGS_COLUMNS)
+
+
+def read_stored_rejects(spark: SparkSession, path: str) -> DataFrame:
+    """The quarantine of a folder written by ``store_uploads``."""
+    stored = spark.read.schema(STORED_SCHEMA).parquet(path)
+    return stored.where(F.col("outcome") == REJECTED).select("source", "file_id", "row_no", "reason", "raw_time")
+
+
+def _store_dir(spark: SparkSession, source_dir: str, output_dir: str | None) -> str:
+    """By default a folder of its own for the present state of the source files,
+    so that findings of replaced files are never taken for theirs."""
+    base = output_dir or f"{default_output_dir(spark, source_dir, 'ingest')}/{files_state(spark, source_dir)}"
+    return f"{base.rstrip('/')}/uploads"
+
+
+def stored_findings(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The findings that the last ``ingest_findings_job`` stored; they are stored
+    first if there are none."""
+    path = latest_path(spark, _store_dir(spark, source_dir, output_dir))
+    return read_stored_findings(spark, path) if path else ingest_findings_job(spark, source_dir, output_dir)
+
+
 def ingest_findings_job(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Positional ingest.  The findings table is written to ``output_dir`` (by
-    default the session's output folder) partitioned by sheet (``findings``)
-    beside its quarantine table (``rejects``), each as a new current version,
-    and the written findings are returned."""
-    rows = read_sheet_rows(spark, source_dir)
-    workbooks = read_workbooks(spark, source_dir)
-    base = (output_dir or default_output_dir(spark, source_dir, "ingest")).rstrip("/")
-    written = write_versioned(findings_from_rows(rows, workbooks), f"{base}/findings", partition_by=["sheet"])
-    write_versioned(ingest_rejects_from_rows(rows, workbooks), f"{base}/rejects")
-    return read_findings(spark, written)
+    """Positional ingest.  One pass stores the findings, partitioned by sheet, and
+    the quarantine of all other rows as the new current version in ``output_dir``
+    (by default the session's output folder) and returns the stored findings."""
+    base = _store_dir(spark, source_dir, output_dir)
+    version = new_version()
+    store_uploads(spark, source_dir, version_path(base, version))
+    commit(spark, base, version)
+    return read_stored_findings(spark, version_path(base, version))
 
 
 def ingest_rejects_job(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -19,6 +19,15 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+def files_state(spark: SparkSession, source_dir: str) -> str:
+    """A short text that changes when any file of the raw tables is added,
+    removed or replaced.  Only the file listing is read, never the contents."""
+    paths = [table_path(source_dir, name) for name in ("workbooks", *SHEET_TABLES)]
+    listed = spark.read.format("binaryFile").load(paths).select(F.xxhash64("path", "modificationTime", "length").alias("file"))
+    files, state = listed.agg(F.count("file"), F.bit_xor("file")).first()
+    return f"{files}-{(state or 0) % 2**64:016x}"
+
+
 def read_workbooks(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per uploaded file."""
     return spark.read.schema(WORKBOOKS_SCHEMA).parquet(table_path(source_dir, "workbooks"))

@@ -11,23 +11,24 @@ stay until an operator removes them.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+WRITES_AT_ONCE = 4
+
+
 def read_log(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """The rows of a commit log; none before its first commit, which is only
-    when its folder does not exist.  Any other failure is raised."""
-    try:
+    when its folder does not exist.  Any failure is raised."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
+    return spark.createDataFrame([], schema)
 
 
 def new_version() -> str:
@@ -51,6 +52,25 @@ def latest_path(spark: SparkSession, path: str) -> str | None:
     return version_path(path, newest) if newest else None
 
 
+def write_counted(df: DataFrame, path: str, fmt: str = "parquet", options: dict[str, str] | None = None,
+                  partition_by: tuple[str, ...] = (), **counts: Column) -> dict[str, int]:
+    """Write ``df`` to the new folder ``path`` and return aggregates of its rows
+    that are taken while they are written (by default the number of ``rows``)."""
+    counts = counts or {"rows": F.count(F.lit(1))}
+    seen = Observation()
+    observed = df.observe(seen, *[value.alias(name) for name, value in counts.items()])
+    observed.write.format(fmt).options(**(options or {})).partitionBy(*partition_by).save(path)
+    return {name: seen.get.get(name) or 0 for name in counts}
+
+
+def write_together(tables: dict[str, DataFrame], folder: str) -> dict[str, int]:
+    """Write several small results to ``<folder>/<name>`` and return their rows.
+    Some run at the same time, so that one's last tasks leave no executor idle."""
+    with ThreadPoolExecutor(WRITES_AT_ONCE) as pool:
+        counts = pool.map(lambda item: write_counted(item[1], f"{folder}/{item[0]}")["rows"], tables.items())
+        return dict(zip(tables, counts))
+
+
 def write_versioned(df: DataFrame, path: str, fmt: str = "parquet", options: dict[str, str] | None = None,
                     partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version of ``path`` and commit it; returns the

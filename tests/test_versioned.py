@@ -23,8 +23,9 @@ def test_ingest_job_writes_findings_and_quarantine(spark, data_root, scratch_dir
     out = str(scratch_dir / "out")
     written = ingest.ingest_findings_job(spark, source, out)
     assert written.count() == ingest.ingest_findings(spark, source).count()
-    rejects = spark.read.parquet(latest_path(spark, f"{out}/rejects"))
-    assert rejects.count() == ingest.ingest_rejects_job(spark, source).count()
-    sheets = {p.name for p in Path(latest_path(spark, f"{out}/findings")).iterdir() if p.is_dir()}
+    stored = latest_path(spark, f"{out}/uploads")
+    rejects, again = ingest.read_stored_rejects(spark, stored), ingest.ingest_rejects_job(spark, source)
+    assert rejects.exceptAll(again).isEmpty() and again.exceptAll(rejects).isEmpty() and not rejects.isEmpty()
+    sheets = {p.name for p in Path(stored, "outcome=kept").iterdir() if p.is_dir()}
     assert sheets <= {f"sheet={s}" for s in ("Infringing_urls", "Source_urls", "Telegram",
                                              "SocialMediaPlatforms", "MobileApplications")}
