@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from takedown_lens.llm.common import read_table
+from takedown_lens.llm.common import read_table, stored
 from takedown_lens.operators.components import connected_components
 from takedown_lens.session import checkpoint_dir
 
@@ -103,7 +103,8 @@ def fitting_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def alias_decisions(judged: DataFrame, links: DataFrame) -> DataFrame:
-    """``(address, decision)`` for every address with a decided alias.
+    """``(address, decision)`` for every linked address with a decided alias.
+    Addresses without links have none.
 
     ``judged`` has ``address`` and ``verdict`` per page and link target, null
     where no rule fits; ``links`` has ``address`` and ``target``.
@@ -112,7 +113,7 @@ def alias_decisions(judged: DataFrame, links: DataFrame) -> DataFrame:
         F.bool_or(F.col("verdict") == "allow").alias("allowed"), F.bool_or(F.col("verdict") == "block").alias("blocked")
     )
     groups = connected_components(links, "address", "target").withColumnRenamed("node", "address")
-    grouped = decided.join(groups, "address", "left").withColumn("component", F.coalesce("component", "address"))
+    grouped = decided.join(groups, "address")
     decisions = grouped.groupBy("component").agg(
         F.when(F.bool_or("allowed"), "allow").when(F.bool_or("blocked"), "block").alias("decision")
     )
@@ -129,7 +130,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     placed = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"), address("url").alias("address"))
     links = page_links(pages).checkpoint()
     places = placed.select("host", "path").unionAll(links.select("host", "path"))
-    fitting = fitting_rules(places, rules)
+    # Stored, so that the planner sees how small the rules are and sends them to
+    # the pages; else all pages of a top-level domain would meet in one task.
+    fitting = fitting_rules(places, stored(rules, "url-rules"))
     judged = placed.join(fitting, ["host", "path"], "left")
     targets = links.join(fitting, ["host", "path"], "left").select(F.col("target").alias("address"), "verdict")
     decisions = alias_decisions(judged.select("address", "verdict").unionAll(targets), links)

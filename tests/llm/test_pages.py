@@ -91,3 +91,26 @@ def test_every_link_carries_decisions_also_from_pages_not_given(spark):
     rules = spark.createDataFrame(urls.DEFAULT_RULES, "host string, path string, verdict string")
     found = {r["page_id"]: r["verdict"] for r in urls.judge_urls(frame, rules).collect()}
     assert found == {1: "block", 2: "block", 3: "block", 4: "block", 5: "allow", 6: "allow", 7: "allow"}
+
+
+def test_only_links_carry_decisions(spark):
+    """Without links, a page isn't judged by one whose url differs in a slash."""
+    rows = [(1, "http://a.net/es", "<p>"), (2, "http://a.net/es/", "<p>"), (3, "http://b.org/1", "<link rel=canonical href='http://a.net/es/2'>")]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string")
+    rules = spark.createDataFrame(urls.DEFAULT_RULES, "host string, path string, verdict string")
+    assert {r["page_id"]: r["verdict"] for r in urls.judge_urls(frame, rules).collect()} == {1: "allow", 2: "block", 3: "block"}
+
+
+def test_headings_that_all_articles_share_stay(spark):
+    """Also when the table holds every page twice."""
+    page = (
+        "<html><body><div class='top'><p>Site name</p></div><div class='text'><h1>Title {0}</h1><h2>Summary</h2><p>Short text {0}.</p>"
+        "<h2>Details</h2><p>Much longer text {0} with more words.</p><div class='box'><p>Follow us</p></div></div></body></html>"
+    )
+    rows = [(i, f"http://one.example/{i}", page.format(i)) for i in range(8)]
+    for given in (rows, rows * 2):
+        found = pages.extract_main_text(spark.createDataFrame(given, "page_id long, url string, html string")).collect()
+        assert len(found) == len(given)
+        for row in found:
+            i = row["page_id"]
+            assert row["text"] == f"Title {i}\nSummary\nShort text {i}.\nDetails\nMuch longer text {i} with more words."
