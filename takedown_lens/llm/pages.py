@@ -136,9 +136,13 @@ def templates(pages: DataFrame) -> DataFrame:
     """
     source = pages.select("host", F.xxhash64("page_id", "url").alias("page"), "html")
     seen = source.mapInArrow(_occurrences, "host string, page long, token string, times int")
-    tokens = seen.groupBy("host", "token").agg(
-        F.count(F.lit(1)).alias("pages"), F.bit_xor(F.xxhash64("page", "times")).alias("vector")
-    )
+    # Sums of hash halves: order does not matter, repeated pages do not cancel, and
+    # four billion pages fit.
+    occurrence = F.xxhash64("page", "times")
+    vector = F.struct(F.sum(occurrence.bitwiseAND(0x7FFFFFFF)).alias("low"), F.sum(F.shiftrightunsigned(occurrence, 33)).alias("high"))
+    tokens = seen.groupBy("host", "token").agg(F.count(F.lit(1)).alias("pages"), vector.alias("vector"))
+    # More than half of at least four pages is more than two.
+    tokens = tokens.where(F.col("pages") > TEMPLATE_SHARE * TEMPLATE_PAGES)
     sizes = pages.groupBy("host").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= TEMPLATE_PAGES)
     common = tokens.join(sizes, "host").where(F.col("pages") > TEMPLATE_SHARE * F.col("size"))
     classes = common.groupBy("host", "vector").agg(F.collect_list("token").alias("tokens")).where(F.size("tokens") > 1)
@@ -148,9 +152,10 @@ def templates(pages: DataFrame) -> DataFrame:
 def main_text(html: str | None, template: set[str]) -> str:
     """The article's blocks joined by line ends.
 
-    Fixed wording of the host's template is dropped, and the slot with the
-    most text is the article; if it lies in an element that the page marks as
-    its article, the other slots in there belong to it.  The mark alone
+    The slot of the host's template with the most text is the article; if it
+    lies in an element that the page marks as its article, the other slots in
+    there belong to it.  Fixed wording stays where its parent element also holds
+    slots, like a heading that all articles share, and goes otherwise.  The mark alone
     decides on hosts without a template, and where the template fixes every
     word of the marked article, as on a host that repeats one article.
     """
@@ -174,10 +179,14 @@ def main_text(html: str | None, template: set[str]) -> str:
     for path, text, _ in slots:
         sizes[slot(path)] += len(text)
     best = max(sizes, key=lambda path: (sizes[path], path))
-    article = [(text, main) for path, text, main in slots if path == best or path.startswith(f"{best}/")]
-    if any(main for _, main in article):
-        article = [(text, main) for _, text, main in slots if main]
-    return "\n".join(text for text, _ in article)
+    inside = lambda path: path == best or path.startswith(f"{best}/")
+    in_mark = any(main for path, _, main in slots if inside(path))
+    own = {path for path, _, main in slots if (main if in_mark else inside(path))}
+    holders = {path[:end] for path in own for end, letter in enumerate(path) if letter == "/"}
+    return "\n".join(
+        text for path, text, main in blocks
+        if main is not None and (main if in_mark else inside(path)) and path.rpartition("/")[0] in holders
+    )
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
