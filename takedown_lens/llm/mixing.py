@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from takedown_lens.llm.common import read_table, words
+from takedown_lens.llm.common import read_table, stored, words
 from takedown_lens.llm.imatch import _word_texts
 from takedown_lens.session import checkpoint_dir
 
@@ -55,7 +55,8 @@ def profile(text: str, topics: list[tuple[bytes, int]]) -> Column:
             names.append(word.decode(errors="replace") if most else "")
         return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(names, pa.string())], ["tokens", "topic"])
 
-    return profiled(F.col(text).cast("binary"))
+    # Else the planner repeats it for each field that is read.
+    return profiled.asNondeterministic()(F.col(text).cast("binary"))
 
 
 def rake(sums: np.ndarray, codes: np.ndarray, targets: list[np.ndarray]) -> np.ndarray:
@@ -134,9 +135,11 @@ def rake_cells(cells: DataFrame, targets: dict[str, dict[str, float]]) -> DataFr
     )
 
 
-def sampling_rates(profiles: DataFrame, targets: dict[str, dict[str, float]] | None = None) -> DataFrame:
+def sampling_rates(
+    profiles: DataFrame, targets: dict[str, dict[str, float]] | None = None, share: float = SAMPLED_SHARE
+) -> DataFrame:
     """``(source, lang, topic, rate)`` with the sampling rate of each
-    combination, which together sample a quarter of all tokens.  Those with
+    combination, which together sample ``share`` of all tokens.  Those with
     fewer tokens than wanted have rate 1 and fall short by what they lack.
 
     ``targets`` gives the wanted token share per value of a column; columns
@@ -150,7 +153,7 @@ def sampling_rates(profiles: DataFrame, targets: dict[str, dict[str, float]] | N
     fitted = rake_cells(cells, targets or {}) if size <= LOCAL_CELLS else rake_table(cells, targets or {})
     # Combinations that the scale would sample more than whole are taken whole
     # and the others scaled up for them, until no more of them are whole.
-    wanted = SAMPLED_SHARE * fitted.agg(F.sum("tokens")).first()[0]
+    wanted = share * fitted.agg(F.sum("tokens")).first()[0]
     scale, whole = wanted, -1
     while True:
         full = F.col("fitted") * F.lit(scale) >= F.col("tokens")
@@ -163,9 +166,9 @@ def sampling_rates(profiles: DataFrame, targets: dict[str, dict[str, float]] | N
     return fitted.select(*MARGINS, F.least(F.lit(1.0), F.col("fitted") * F.lit(scale) / F.col("tokens")).alias("rate"))
 
 
-def sample(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None) -> DataFrame:
+def sample(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, share: float = SAMPLED_SHARE) -> DataFrame:
     """``(row, tokens, topic, rate)`` of the sampled documents, ``row`` being
-    the whole input row.
+    the whole input row; they hold ``share`` of all tokens, by default a quarter.
 
     The draw depends on id and text only, so it is the same on every run.  A
     missing source or language counts as an empty one; texts without words
@@ -177,7 +180,9 @@ def sample(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None)
     profiled = docs.select(F.struct("*").alias("row"), profile("text", topics).alias("p"), value("source"), value("lang")).select(
         "row", "source", "lang", "p.tokens", "p.topic"
     )
-    rates = sampling_rates(profiled.select(*MARGINS, "tokens"), targets)
+    # Stored, so that the planner sees how small they are and sends them to the
+    # documents, which a common source would otherwise gather in one task.
+    rates = stored(sampling_rates(profiled.select(*MARGINS, "tokens"), targets, share), "rates")
     draw = F.shiftrightunsigned(F.xxhash64("row.doc_id", "row.text", F.lit("mix")), 11) / float(1 << 53)
     return profiled.where("tokens > 0").join(rates, list(MARGINS)).where(draw < F.col("rate")).select("row", "tokens", "topic", "rate")
 

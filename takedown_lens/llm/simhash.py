@@ -111,6 +111,16 @@ def close_links(prints: DataFrame, k: int = MAX_DISTANCE, dense_key: int = DENSE
     return pairs.unionAll(_meeting_points(dense, k)).distinct()
 
 
+def clusters(firsts: DataFrame, k: int = MAX_DISTANCE) -> DataFrame:
+    """``(print, first, cluster)`` for distinct fingerprints with any ``first``:
+    fingerprints connected by steps of at most ``k`` bits share a cluster."""
+    firsts = firsts.checkpoint()
+    reached = connected_components(close_links(firsts.select("print"), k), "print", "other")
+    return firsts.join(reached.withColumnRenamed("node", "print"), "print", "left").select(
+        "print", "first", F.coalesce("component", "print").alias("cluster")
+    )
+
+
 def near_duplicates(
     docs: DataFrame, text: str = "text", key: str = "doc_id", size: int = SHINGLE_WORDS, k: int = MAX_DISTANCE
 ) -> DataFrame:
@@ -123,11 +133,7 @@ def near_duplicates(
     """
     checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(key), fingerprint(text, size).alias("print")).checkpoint()
-    firsts = rows.groupBy("print").agg(F.min(key).alias("first")).checkpoint()
-    reached = connected_components(close_links(firsts.select("print"), k), "print", "other")
-    clustered = firsts.join(reached.withColumnRenamed("node", "print"), "print", "left").select(
-        "print", "first", F.coalesce("component", "print").alias("cluster")
-    )
+    clustered = clusters(rows.groupBy("print").agg(F.min(key).alias("first")), k)
     smallest = clustered.groupBy("cluster").agg(F.min("first").alias("component_id"))
     return rows.join(clustered.select("print", "cluster").join(smallest, "cluster"), "print").select(
         key, "print", "cluster", "component_id"

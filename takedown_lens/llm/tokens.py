@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -17,6 +18,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from takedown_lens.llm.common import read_table
 
@@ -24,6 +26,7 @@ from takedown_lens.llm.common import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 PIECE_CHARS = 50_000
+ROWS_AT_ONCE = 256
 
 # A single space between two other characters always starts a new match of
 # the split pattern, so a text may be cut before it.
@@ -74,7 +77,8 @@ def encode(text: str, ranks: bytes) -> Column:
         offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *ids]))
 
-    return token_ids(text)
+    # Else the planner repeats the encoding for each use of the ids.
+    return token_ids.asNondeterministic()(text)
 
 
 def decode(ids: str, ranks: bytes) -> Column:
@@ -90,6 +94,28 @@ def decode(ids: str, ranks: bytes) -> Column:
     return raw_bytes(ids)
 
 
+def with_tokens(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
+    """``docs`` with ``token_ids`` and whether these decode to the very bytes of
+    the text.  A few hundred rows at a time, which bounds the memory of a task."""
+    names = [*docs.columns, "token_ids", "decodes_exactly"]
+    place = names.index(text)
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = encoding(ranks)
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                ids, exact = [], []
+                for value in part.column(place):
+                    ids.append(encode_text(codec, value.as_py()))
+                    exact.append(codec.decode_bytes(ids[-1].tolist()) == (value.as_py() or "").encode())
+                columns = [*part.columns, pa.array(ids, pa.list_(pa.int32())), pa.array(exact, pa.bool_())]
+                yield pa.RecordBatch.from_arrays(columns, names)
+
+    added = [T.StructField("token_ids", T.ArrayType(T.IntegerType())), T.StructField("decodes_exactly", T.BooleanType())]
+    return docs.mapInArrow(encoded, T.StructType([*docs.schema, *added]))
+
+
 def encoded_documents(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
     """Per row its ``doc_id``, ``token_ids`` and the ``decoded`` bytes."""
     return docs.select("doc_id", encode(text, ranks).alias("token_ids")).withColumn("decoded", decode("token_ids", ranks))
