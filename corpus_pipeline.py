@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from takedown_lens.llm import language, mixing, simhash, tokens, toxicity
-from takedown_lens.llm.common import read_table
+from takedown_lens.llm.common import read_table, stored
 from takedown_lens.session import checkpoint_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents that their nearest labelled examples do not show as toxic."""
+    """Documents that their nearest labelled examples do not show as toxic.  Null
+    and empty texts stay."""
     index = toxicity.train(docs, read_table(spark, source_dir, "labels"))
     judged = docs.select(F.struct("*").alias("row"), toxicity.judge("text", index).alias("found"))
     return judged.where(F.col("found.score") < toxicity.TOXIC_FROM).select("row.*")
@@ -32,27 +33,31 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of each group of near-duplicates: the one with the
-    smallest id.  Rows that repeat it are dropped too."""
-    groups = simhash.near_duplicates(docs)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).dropDuplicates(["cluster"])
-    kept = kept.select(F.col("doc_id").alias("kept_id"), F.col("print").alias("kept_print"))
-    printed = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), simhash.fingerprint("text").alias("print"))
-    matched = printed.join(kept, F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("print") == F.col("kept_print")), "left_semi")
-    return matched.dropDuplicates(["id", "print"]).select("row.*")
+    smallest id.  Rows that repeat it are dropped too, as are null and empty
+    texts but one.
+
+    Fingerprints are stored beside the documents, so each is computed once, and a
+    document is found again by its place in that table.
+    """
+    checkpoint_dir(spark)
+    row, place = F.struct("*").alias("row"), F.monotonically_increasing_id().alias("place")
+    printed = stored(docs.select(row, place, simhash.fingerprint("text").alias("print")), "fingerprints")
+    order = F.struct(F.col("row.doc_id").isNull(), F.col("row.doc_id"), F.col("place").alias("place"))
+    groups = simhash.clusters(printed.groupBy("print").agg(F.min(order).alias("first")))
+    kept = groups.groupBy("cluster").agg(F.min("first").alias("first")).select("first.place")
+    return printed.join(kept, "place", "left_semi").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """A sample whose token shares per source, language and topic are evened out."""
+    """A sample whose token shares per source, language and topic are evened
+    out.  Texts without words weigh nothing and go."""
     return mixing.sample(docs).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """The documents with their token ids, and whether these decode to the
-    very bytes of the text."""
-    ranks = tokens.read_ranks(tokens.default_rank_file())
-    encoded = docs.select(F.struct("*").alias("row"), tokens.encode("text", ranks).alias("token_ids"))
-    text = F.coalesce("row.text", F.lit("")).cast("binary")
-    return encoded.select("row.*", "token_ids", (tokens.decode("token_ids", ranks) == text).alias("decodes_exactly"))
+    very bytes of the text.  Null and empty texts have no tokens."""
+    return tokens.with_tokens(docs, tokens.read_ranks(tokens.default_rank_file()))
 
 
 STAGES = [
