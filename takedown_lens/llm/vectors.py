@@ -4,7 +4,8 @@ Each pass gives every vector a key of concatenated random hashes (the signs
 of random projections), sorts by it, and compares each vector with a bounded
 window of those before it.  Close vectors agree on most signs, so over
 several passes they meet in some window.  The verified pairs of all passes
-are united into components.
+are united into components.  Passes with new hashes go on until they join
+almost no more components, however many vectors or large groups there are.
 
 Links are then counted exactly within each component.  Vectors within half
 the allowed angle of the component's centre are all linked to each other, so
@@ -30,6 +31,8 @@ from takedown_lens.session import checkpoint_dir
 
 LEAST_COSINE = 0.95
 PASSES = 12
+# Rounds of passes end with one that joins less than one vector in this many.
+JOINED_SHARE = 20_000
 WINDOW = 32
 HASHES, HASH_BITS = 8, 8
 
@@ -59,15 +62,16 @@ def dot(one: str, other: str) -> Column:
     return F.aggregate(F.zip_with(one, other, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
 
 
-def _with_keys(batches):
-    """One row per vector and pass with the key to sort by."""
+def _with_keys(batches, turn: int):
+    """One row per vector and pass with the key to sort by; every ``turn`` has
+    hashes of its own."""
     planes: dict[int, np.ndarray] = {}
     for batch in batches:
         ids, vectors = batch.column(0), batch.column(1)
         sizes = np.array([len(v) for v in vectors])
         for size in np.unique(sizes).tolist():
             if size not in planes:
-                planes[size] = np.random.default_rng(size).standard_normal((size, PASSES * HASHES * HASH_BITS))
+                planes[size] = np.random.default_rng([size, turn]).standard_normal((size, PASSES * HASHES * HASH_BITS))
             rows = pa.array(np.flatnonzero(sizes == size))
             own, table = ids.take(rows), vectors.take(rows)
             signs = np.array(table.flatten().to_numpy()).reshape(-1, size) @ planes[size] > 0
@@ -111,12 +115,33 @@ def _window_links(least: float):
     return links
 
 
+def pass_links(units: DataFrame, least: float, turn: int) -> DataFrame:
+    """Links ``(id, other)`` that join what one round of passes found together."""
+    keyed = units.mapInArrow(lambda batches: _with_keys(batches, turn), "pass long, key binary, id long, unit array<double>")
+    ordered = keyed.repartitionByRange("pass", "key", "id").sortWithinPartitions("pass", "key", "id")
+    return ordered.select("id", "unit").mapInArrow(_window_links(least), "id long, other long")
+
+
 def near_components(units: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
     """``(node, component)`` of the vectors that some pass linked."""
-    keyed = units.mapInArrow(_with_keys, "pass long, key binary, id long, unit array<double>")
-    ordered = keyed.repartitionByRange("pass", "key", "id").sortWithinPartitions("pass", "key", "id")
-    links = ordered.select("id", "unit").mapInArrow(_window_links(least), "id long, other long")
-    return connected_components(links, "id", "other")
+    enough = units.count() / JOINED_SHARE
+    found = connected_components(pass_links(units, least, 0), "id", "other").checkpoint()
+    joined, turn = enough + 1, 0
+    while joined > enough:
+        turn += 1
+        # What a further round links, as links between the components so far.
+        links = pass_links(units, least, turn)
+        for end in ("id", "other"):
+            known = found.select(F.col("node").alias(end), "component")
+            links = links.join(known, end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
+        links = links.where("id != other").distinct().checkpoint()
+        joined = links.count()
+        if joined:
+            merged = connected_components(links, "id", "other").select(F.col("node").alias("component"), F.col("component").alias("whole"))
+            single = merged.join(found, "component", "left_anti").select(F.col("component").alias("node"), F.col("whole").alias("component"))
+            found = found.join(merged, "component", "left").select("node", F.coalesce("whole", "component").alias("component"))
+            found = found.unionAll(single).checkpoint()
+    return found
 
 
 def link_counts(members: DataFrame, least: float = LEAST_COSINE) -> DataFrame:

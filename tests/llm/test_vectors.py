@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from takedown_lens.llm.vectors import near_vectors
@@ -33,3 +35,21 @@ def test_odd_vectors_link_with_nothing(spark):
     found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vectors(frame).collect()}
     assert found == {1: (1, 1), 2: (1, 1), **{i: (0, i) for i in range(3, 10)}}
     assert near_vectors(frame.where(F.lit(False))).count() == 0
+
+
+def test_edges_of_a_large_group_join_it(spark, tmp_path):
+    """Vectors whose only links lead to a few of 3,000 members."""
+    rng = np.random.default_rng(1)
+    centre = np.eye(32)[0]
+
+    def around(cosine, count):
+        side = rng.standard_normal((count, 32)) * (1 - centre)
+        return cosine * centre + np.sqrt(1 - cosine**2) * side / np.linalg.norm(side, axis=1)[:, None]
+
+    group, far = around(0.985, 3000), around(0.93, 3000)
+    nearest = (far @ group.T).max(1)
+    edges = far[(nearest >= 0.951) & (nearest < 0.957)][:200]
+    assert len(edges) == 200
+    pq.write_table(pa.table({"vec_id": range(3200), "embedding": np.vstack([group, edges]).tolist()}), tmp_path / "vectors.parquet")
+    rows = near_vectors(spark.read.parquet(str(tmp_path / "vectors.parquet"))).collect()
+    assert sum(row["component_id"] == 0 for row in rows) >= 3198
