@@ -16,7 +16,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,33 +67,6 @@ def encode_text(codec: tiktoken.Encoding, text: str | None) -> np.ndarray:
     return np.concatenate(ids).astype(np.int32)
 
 
-def encode(text: str, ranks: bytes) -> Column:
-    """Token ids of a text column as ``array<int>``; a null or empty text has none."""
-
-    @F.arrow_udf("array<int>")
-    def token_ids(texts: pa.Array) -> pa.Array:
-        codec = encoding(ranks)
-        ids = [encode_text(codec, text.as_py()) for text in texts]
-        offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *ids]))
-
-    # Else the planner repeats the encoding for each use of the ids.
-    return token_ids.asNondeterministic()(text)
-
-
-def decode(ids: str, ranks: bytes) -> Column:
-    """The bytes that an ``array<int>`` column of token ids stands for; raw
-    bytes, since a slice of a text's ids may end inside a character.  Null
-    ids give null."""
-
-    @F.arrow_udf("binary")
-    def raw_bytes(lists: pa.Array) -> pa.Array:
-        codec = encoding(ranks)
-        return pa.array((codec.decode_bytes(x.values.to_pylist()) if x.is_valid else None for x in lists), pa.binary())
-
-    return raw_bytes(ids)
-
-
 def with_tokens(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
     """``docs`` with ``token_ids`` and whether these decode to the very bytes of
     the text.  A few hundred rows at a time, which bounds the memory of a task."""
@@ -117,8 +90,22 @@ def with_tokens(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
 
 
 def encoded_documents(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
-    """Per row its ``doc_id``, ``token_ids`` and the ``decoded`` bytes."""
-    return docs.select("doc_id", encode(text, ranks).alias("token_ids")).withColumn("decoded", decode("token_ids", ranks))
+    """Per row its ``doc_id``, ``token_ids`` and the ``decoded`` bytes, which are
+    raw, since ids may end inside a character.  A null or empty text has none."""
+    rows = docs.select("doc_id", text)
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = encoding(ranks)
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                ids = [encode_text(codec, value.as_py()) for value in part.column(1)]
+                decoded = pa.array((codec.decode_bytes(found.tolist()) for found in ids), pa.binary())
+                columns = [part.column(0), pa.array(ids, pa.list_(pa.int32())), decoded]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "token_ids", "decoded"])
+
+    found = [T.StructField("token_ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.BinaryType())]
+    return rows.mapInArrow(encoded, T.StructType([rows.schema[0], *found]))
 
 
 def default_rank_file() -> str:
