@@ -108,7 +108,7 @@ def train(examples: DataFrame, most: int = TEXTS_PER_LANGUAGE) -> LanguageModel
 
 
 def predict(text: str, model: LanguageModel | None) -> Column:
-    """``struct(lang, score, ambiguous)`` for a text column.
+    """``struct(lang, score)`` for a text column.
 
     A null text, or one without a letter, is ``und`` with score 0; so is
     every text if nothing was learned.
