@@ -13,6 +13,7 @@ from takedown_lens.functions.text import (
     is_removed_normalised,
     normalise_text,
     null_placeholder,
+    site_name,
     strip_text,
     title_case,
     trailing_number,
@@ -26,6 +27,6 @@ from takedown_lens.functions.times import (
 __all__ = [
     "coerce_number", "safe_pct", "sum_or_zero", "truncate_number",
     "any_removed", "count_removed", "is_removed", "is_removed_normalised", "normalise_text", "null_placeholder",
-    "strip_text", "title_case", "trailing_number",
+    "site_name", "strip_text", "title_case", "trailing_number",
     "month_label", "month_start", "parse_identification_time",
 ]

@@ -52,6 +52,11 @@ def normalise_text(c: Column | str) -> Column:
     return F.lower(strip_text(c))
 
 
+def site_name(c: Column | str) -> Column:
+    """A site, channel or platform lower-cased and stripped, without one leading ``www.``."""
+    return F.regexp_replace(normalise_text(c), "^www[.]", "")
+
+
 def title_case(c: Column | str) -> Column:
     """Upper-case each letter that starts the text or follows a non-letter and
     lower-case every other letter: ``match-day 3`` gives ``Match-Day 3``."""

@@ -218,14 +218,18 @@ def ingest_rejects_from_rows(rows: DataFrame, workbooks: DataFrame) -> DataFrame
     )
 
 
+def is_named_tab() -> Column:
+    """Whether a raw row lies in the tab that the name-mode load reads for its table."""
+    tab_of_table = F.create_map(*[x for pair in zip(SHEET_TABLES, NAMED_TABS) for x in (F.lit(pair[0]), F.lit(pair[1]))])
+    return F.lower(F.col("tab_name")) == F.element_at(tab_of_table, F.col("source"))
+
+
 def normalised_from_rows(rows: DataFrame, workbooks: DataFrame) -> DataFrame:
     """Name-mode rows: tabs matched by exact lower-cased name per table,
     placeholders nulled, property and fixture lower-cased and stripped,
     nothing else changed."""
     admitted = with_workbook_flags(workbooks).where(F.col("admitted")).select("file_id")
-    tab_of_table = F.create_map(*[x for pair in zip(SHEET_TABLES, NAMED_TABS) for x in (F.lit(pair[0]), F.lit(pair[1]))])
-    wanted = F.element_at(tab_of_table, F.col("source"))
-    picked = rows.where(F.lower(F.col("tab_name")) == wanted).join(admitted, "file_id", "left_semi")
+    picked = rows.where(is_named_tab()).join(admitted, "file_id", "left_semi")
     cells = []
     for raw in RAW_CELL_COLUMNS:
         value = clean_cell(raw)

@@ -10,8 +10,9 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
-from takedown_lens.schema import RAW_SCHEMAS, SHEET_TABLES
+from takedown_lens.schema import FINDINGS_SCHEMA, RAW_SCHEMAS, SHEET_TABLES
 
 LABELS = ["Infringing_urls", "Source_urls", "Telegram", "SocialMediaPlatforms", "MobileApplications"]
 
@@ -93,3 +94,15 @@ def write_golden_tables(folder: Path) -> Path:
         data = {f.name: [r.get(f.name) for r in rows] for f in schema}
         pq.write_table(pa.table(data, schema=schema), folder / f"{table}.parquet")
     return folder
+
+
+def rows(df):
+    """The rows of a result as sorted tuples."""
+    return sorted((tuple(r) for r in df.collect()), key=repr)
+
+
+def findings(spark, given: list[dict]):
+    """Findings with the given cells, the others null."""
+    upload = [StructField("uploaded_at", TimestampNTZType())] if "uploaded_at" in given[0] else []
+    schema = StructType([*FINDINGS_SCHEMA.fields, *upload])
+    return spark.createDataFrame([tuple(row.get(name) for name in schema.names) for row in given], schema)

@@ -7,7 +7,6 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from takedown_lens.operators import changes, cube, names, reach, same_pages
 from takedown_lens.operators.filters import FindingsFilter
@@ -17,7 +16,7 @@ from takedown_lens.plans.reports import report_tables
 from takedown_lens.schema import FINDINGS_SCHEMA
 from takedown_lens.sources import ingest
 from takedown_lens.sources.versioned import latest_path, version_path
-from tests.golden import write_golden_tables
+from tests.golden import findings, rows, write_golden_tables
 
 
 @pytest.fixture(scope="module")
@@ -25,17 +24,6 @@ def golden(tmp_path_factory):
     return str(write_golden_tables(tmp_path_factory.mktemp("golden")))
 
 
-def rows(df):
-    return sorted((tuple(r) for r in df.collect()), key=repr)
-
-
-def findings(spark, given: list[dict]):
-    """Findings with the given cells, the others null."""
-    upload = [StructField("uploaded_at", TimestampNTZType())] if "uploaded_at" in given[0] else []
-    schema = StructType([*FINDINGS_SCHEMA.fields, *upload])
-    return spark.createDataFrame([tuple(row.get(name) for name in schema.names) for row in given], schema)
-
-
 def test_upload_run_writes_fourteen_outputs(spark, golden, scratch_dir):
     out = str(scratch_dir / "runs")
     expected = {
