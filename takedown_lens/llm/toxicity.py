@@ -1,12 +1,14 @@
 """Toxicity by nearest labelled examples.
 
-Labelled texts become TF-IDF vectors over word stems that are commoner in
-toxic texts than chance allows; a stem found at least 1, 2, 4 or 8 times
-counts as that many terms, since a text may hold any stem once by chance.  An inverted index holds them in blocks with
-the largest weight of every stem, so a search skips blocks that cannot reach
-the nearest examples found so far; the cosines are exact.  The neighbours
-vote by nearness, and a monotone curve fitted on the examples themselves,
-each left out of its own vote, turns votes into probabilities.
+Labelled texts become TF-IDF vectors over all their words but the very common
+ones, and over stems that are commoner in toxic texts than chance allows.  These
+telling stems hold most of a vector's length; one found at least 1, 2, 4 or 8
+times counts as that many terms, since a text may hold any stem once by chance.
+An inverted index keeps the largest weight of every common term per block of
+examples, so a search skips blocks that cannot reach the nearest examples found
+so far; the cosines are exact.  The neighbours vote by nearness, and a monotone
+curve fitted on examples, each left out of its own vote, turns votes into
+probabilities.  Rows that repeat a text get the same score.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from dataclasses import dataclass, field
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +32,15 @@ STEM_LETTERS = (4, 5, 6)
 MIN_CHI_SQUARE = 30.0
 NEIGHBOURS = 15
 BLOCK = 64
+FIRST_BLOCKS = 16
+COMMON_FROM = 200
+# A word of more examples than this share, and than the floor, is a stop word.
+STOP_WORD_SHARE, STOP_WORD_FLOOR = 0.01, 100
+TELLING_SHARE = 0.9
+# Keeps the vote of an exact copy finite.
+CLOSE = 0.05
+# The curve is fitted on at most so many examples, evenly spaced in the index.
+CURVE_EXAMPLES = 4_000
 TOXIC_FROM = 0.3
 REPEATS = (1, 2, 4, 8)
 FOLDS, HELD_OUT_FOLD = 4, 2
@@ -75,86 +87,165 @@ def monotone_curve(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, n
     return np.array([p[0] for p in pools]), np.array([p[1] / p[2] for p in pools])
 
 
-def repeat_terms(counts: dict[int, int]) -> list[int]:
-    """Term numbers of a text: one per stem and number of repeats it reaches."""
-    return [len(REPEATS) * place + i for place in sorted(counts) for i, least in enumerate(REPEATS) if counts[place] >= least]
+def term_key(term: str) -> int:
+    return xxhash.xxh3_64_intdigest(term)
+
+
+class TermReader:
+    """The weighted terms of whole texts: every word, and the telling stems."""
+
+    def __init__(self, stems: list[str]):
+        self.finder = StemFinder(stems)
+        # A stem found at least 1, 2, 4 or 8 times counts as that many terms.  Words
+        # hold no digits, so these terms never equal one.
+        self.repeats = [[term_key(f"{stem}{least}") for least in REPEATS] for stem in stems]
+
+    def __call__(self, text: str | None) -> tuple[np.ndarray, np.ndarray, int]:
+        """Keys, term frequencies (logarithmic), and how many of the first are telling."""
+        telling = [
+            key for place, count in self.finder.counts(text).items() for key, least in zip(self.repeats[place], REPEATS) if count >= least
+        ]
+        words = Counter(_WORD.findall((text or "").lower()))
+        keys = np.array(telling + [term_key(word) for word in words], np.uint64)
+        counts = np.array([1] * len(telling) + list(words.values()), np.float32)
+        return keys, 1 + np.log(counts), len(telling)
+
+
+def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The places of several stretches of an array, one after the other."""
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
 
 
 @dataclass
 class ExampleIndex:
-    """Blocked inverted index over the examples that hold any stem."""
+    """Inverted index over all terms of the examples.
+
+    Postings of a term lie together, ordered by example.  For common terms, the
+    index also knows where each block of examples starts and its largest weight.
+    """
 
-    terms: list[str]
-    idf: np.ndarray
+    stems: list[str]
     ids: np.ndarray
     labels: np.ndarray
-    postings: list[dict[int, tuple[np.ndarray, np.ndarray]]]
+    keys: np.ndarray
+    seen: np.ndarray
+    starts: np.ndarray
+    rows: np.ndarray
+    weights: np.ndarray
+    common: np.ndarray
+    block_starts: np.ndarray
     block_max: np.ndarray
-    without_stems: float
+    without_words: float
     curve: tuple[np.ndarray, np.ndarray] = field(default_factory=lambda: (np.zeros(1), np.zeros(1)))
 
-    def vector(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-        places = np.array(repeat_terms(counts), np.int64)
-        weights = self.idf[places]
-        return places, weights / np.linalg.norm(weights)
+    def vector(self, keys: np.ndarray, frequencies: np.ndarray, telling: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places and weights of the terms that the index knows, in a text's unit vector."""
+        places = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        known = self.keys[places] == keys
+        weights = unit_weights(frequencies, np.where(known, self.seen[places], 0), telling, len(self.ids))
+        known &= weights > 0
+        return places[known], weights[known]
 
     def nearest(self, places: np.ndarray, weights: np.ndarray, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """Examples with the highest cosine, ties to the smaller position."""
-        bounds = self.block_max[:, places] @ weights
-        kept, scores = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= 0 or len(kept) == NEIGHBOURS and bounds[block] < scores[-1] - 1e-6:
-                break
-            here = np.zeros(BLOCK)
-            for place, weight in zip(places.tolist(), weights.tolist()):
-                if place in self.postings[block]:
-                    rows, values = self.postings[block][place]
-                    here[rows] += weight * values
-            hits = np.flatnonzero(here)
-            kept, scores = np.append(kept, block * BLOCK + hits), np.append(scores, here[hits].round(9))
-            best = np.lexsort((kept, -scores))
-            best = best[kept[best] != skip][:NEIGHBOURS]
-            kept, scores = kept[best], scores[best]
-        return kept, scores
+        """Examples with the highest cosine, ties to the smaller position.
+
+        Rare terms are summed for all examples.  Common ones only in blocks whose
+        largest weights can still lift an example among the nearest.
+        """
+        blocks = self.block_max.shape[1]
+        is_common = self.common[places] >= 0
+        rare, lengths = places[~is_common], self.starts[places[~is_common] + 1] - self.starts[places[~is_common]]
+        found = spans(self.starts[rare], lengths)
+        scores = np.bincount(self.rows[found], self.weights[found] * np.repeat(weights[~is_common], lengths), blocks * BLOCK)
+        if 0 <= skip:
+            scores[skip] = -2
+        terms, values = self.common[places[is_common]], weights[is_common]
+        bounds = scores.reshape(blocks, BLOCK).max(1) + values @ self.block_max[terms]
+        order, done, step = np.argsort(-bounds, kind="stable"), 0, FIRST_BLOCKS
+        kept, best = np.zeros(0, np.int64), np.zeros(0)
+        while done < blocks and bounds[order[done]] > 0 and (len(kept) < NEIGHBOURS or bounds[order[done]] >= best[-1] - 1e-6):
+            chosen = order[done : done + step]
+            starts = self.block_starts[terms][:, chosen].ravel()
+            lengths = self.block_starts[terms][:, chosen + 1].ravel() - starts
+            found = spans(starts, lengths)
+            scores = scores + np.bincount(self.rows[found], self.weights[found] * np.repeat(np.repeat(values, len(chosen)), lengths), len(scores))
+            here = (chosen[:, None] * BLOCK + np.arange(BLOCK)).ravel()
+            here = here[scores[here] > 0]
+            kept, best = np.append(kept, here), np.append(best, scores[here].round(6))
+            first = np.lexsort((kept, -best))[:NEIGHBOURS]
+            kept, best, done, step = kept[first], best[first], done + step, 2 * step
+        return kept, best
 
     def vote(self, kept: np.ndarray, scores: np.ndarray) -> float:
-        """Summed cosines of the toxic neighbours; what the neighbours lack in
-        nearness counts as a vote against."""
-        return round(float((scores * self.labels[kept]).sum() / NEIGHBOURS), 3)
+        """Cosines of the toxic neighbours, weighted by nearness, so that a copy
+        outweighs all distant ones.  Missing neighbours vote against."""
+        nearness = 1 / (1 - np.minimum(scores, 1) + CLOSE)
+        total = nearness.sum() + (NEIGHBOURS - len(kept)) / (1 + CLOSE)
+        return round(float((nearness * scores * self.labels[kept]).sum() / total), 3)
 
-    def judge(self, counts: dict[int, int]) -> tuple[float, list[int]]:
+    def judge(self, terms: tuple[np.ndarray, np.ndarray, int]) -> tuple[float, list[int]]:
         """Probability of toxicity and the ids of the nearest examples."""
-        if not counts:
-            return self.without_stems, []
-        kept, scores = self.nearest(*self.vector(counts))
+        if not len(terms[0]) or not len(self.ids):
+            return self.without_words, []
+        kept, scores = self.nearest(*self.vector(*terms))
         return float(np.interp(self.vote(kept, scores), *self.curve)), self.ids[kept].tolist()
 
 
-def build_index(terms: list[str], examples: list[tuple[int, int, dict[int, int]]]) -> ExampleIndex:
-    """Index ``(id, label, stem counts)`` examples; similar ones share blocks."""
-    bare = [label for _, label, counts in examples if not counts]
-    held = sorted((x for x in examples if x[2]), key=lambda x: (repeat_terms(x[2]), x[0]))
-    seen = Counter(place for _, _, counts in held for place in repeat_terms(counts))
-    idf = np.array([np.log((1 + len(examples)) / (1 + seen[p])) + 1 for p in range(len(REPEATS) * len(terms))])
+def unit_weights(frequencies: np.ndarray, seen: np.ndarray, telling: int, examples: int) -> np.ndarray:
+    """TF-IDF weights of length one.  Telling stems, if any, hold a fixed share of
+    the squared length, however long the text is.  Words of very many examples
+    weigh nothing, unless the text has no other term."""
+    weights = frequencies * np.log((1 + examples) / np.maximum(seen, 0.5))
+    stop_words = seen > max(STOP_WORD_FLOOR, STOP_WORD_SHARE * examples)
+    stop_words[:telling] = False
+    if not stop_words.all():
+        weights[stop_words] = 0
+    for part, share in ((slice(0, telling), TELLING_SHARE), (slice(telling, None), 1 - TELLING_SHARE)):
+        if weights[part].any():
+            weights[part] *= np.sqrt(share) / np.linalg.norm(weights[part])
+    return weights / max(np.linalg.norm(weights), 1e-12)
+
+
+def build_index(stems: list[str], examples: list[tuple[int, int, tuple[np.ndarray, np.ndarray, int]]]) -> ExampleIndex:
+    """Index ``(id, label, terms)`` examples; those with the same telling stems, or
+    else the same commonest word, share blocks."""
+    bare = [label for _, label, terms in examples if not len(terms[0])]
+    held = [x for x in examples if len(x[2][0])]
+    every = np.concatenate([x[2][0] for x in held] or [np.zeros(0, np.uint64)])
+    keys, places, seen = np.unique(every, return_inverse=True, return_counts=True)
+    ends = np.cumsum([len(x[2][0]) for x in held], dtype=np.int64)
+    parts = np.split(places.astype(np.int32), ends[:-1]) if held else []
+    alike = [(tuple(sorted(p[: x[2][2]].tolist())), int(p[np.argmax(seen[p])]), x[0]) for p, x in zip(parts, held)]
+    order = sorted(range(len(held)), key=alike.__getitem__)
+    weights = np.concatenate([unit_weights(held[i][2][1], seen[parts[i]], held[i][2][2], len(held)) for i in order] or [np.zeros(0)])
+    rows = np.repeat(np.arange(len(held), dtype=np.int32), [len(parts[i]) for i in order])
+    terms = np.concatenate([parts[i] for i in order] or [np.zeros(0, np.int32)])
+    by_term = np.argsort(terms, kind="stable")
+    by_term = by_term[weights[by_term] > 0]
+    rows, weights = rows[by_term], weights[by_term].astype(np.float32)
+    posted = np.bincount(terms[by_term], minlength=len(keys))
+    starts = np.append(0, np.cumsum(posted))
     blocks = -(-len(held) // BLOCK)
+    often = np.flatnonzero(posted >= COMMON_FROM)
+    common = np.full(len(keys), -1, np.int32)
+    common[often] = np.arange(len(often))
+    block_starts = np.zeros((len(often), blocks + 1), np.int64)
+    block_max = np.zeros((len(often), blocks), np.float32)
+    for i, place in enumerate(often.tolist()):
+        here = slice(starts[place], starts[place + 1])
+        block_starts[i] = starts[place] + np.searchsorted(rows[here], np.arange(blocks + 1) * BLOCK)
+        np.maximum.at(block_max[i], rows[here] // BLOCK, weights[here])
     index = ExampleIndex(
-        terms, idf, np.array([x[0] for x in held], np.int64), np.array([x[1] for x in held], np.float64), [],
-        np.zeros((blocks, len(idf))), (sum(bare) + 0.01) / (len(bare) + 1),
+        stems, np.array([held[i][0] for i in order], np.int64), np.array([held[i][1] for i in order], np.float64), keys, seen, starts, rows, weights,
+        common, block_starts, block_max, (sum(bare) + 0.01) / (len(bare) + 1),
     )
-    vectors = [index.vector(counts) for _, _, counts in held]
-    for block in range(blocks):
-        lists: dict[int, list[tuple[int, float]]] = {}
-        for row, (places, weights) in enumerate(vectors[block * BLOCK : (block + 1) * BLOCK]):
-            for place, weight in zip(places.tolist(), weights.tolist()):
-                lists.setdefault(place, []).append((row, weight))
-        index.postings.append({})
-        for place, pairs in lists.items():
-            rows, weights = zip(*pairs)
-            index.postings[block][place] = (np.array(rows), np.array(weights))
-            index.block_max[block, place] = max(weights)
     if held:
-        votes = [index.vote(*index.nearest(*vector, skip=i)) for i, vector in enumerate(vectors)]
-        index.curve = monotone_curve(np.array(votes), index.labels)
+        judged = range(0, len(order), -(-len(order) // CURVE_EXAMPLES))
+        votes = [index.vote(*index.nearest(*index.vector(*held[order[row]][2]), skip=row)) for row in judged]
+        levels, shares = monotone_curve(np.array(votes), index.labels[judged])
+        # Nothing but toxic copies around a text means toxic, even if no example has any.
+        index.curve = (np.append(levels, 1.0), np.append(shares, 1.0)) if levels[-1] < 1 else (levels, shares)
     return index
 
 
@@ -183,7 +274,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = MAX_EXAMPLES) -> Examp
     totals = {row["toxic"]: row["count"] for row in chosen.groupBy("toxic").count().collect()}
     n_toxic, n_other = totals.get(1, 0), totals.get(0, 0)
     if not n_toxic:
-        return build_index([], [(row, 0, {}) for row in range(n_other)])
+        return build_index([], [(row, 0, TermReader([])(None)) for row in range(n_other)])
     a, b, n = F.col("toxic"), F.col("other"), n_toxic + n_other
     chi = n * (a * (n_other - b) - b * (n_toxic - a)) ** 2 / ((a + b) * (n - a - b + 0.5) * n_toxic * max(n_other, 1))
     stem_rows = (
@@ -195,13 +286,22 @@ def train(docs: DataFrame, labels: DataFrame, most: int = MAX_EXAMPLES) -> Examp
     )
     terms = sorted(row["stem"] for row in stem_rows.collect())
 
-    @F.arrow_udf("map<int,int>")
-    def counted(column: pa.Array) -> pa.Array:
-        finder = StemFinder(terms)
-        return pa.array([list(finder.counts(t.as_py()).items()) for t in column], pa.map_(pa.int32(), pa.int32()))
+    @F.arrow_udf("keys binary, frequencies binary, telling int")
+    def read(column: pa.Array) -> pa.Array:
+        reader = TermReader(terms)
+        found = [reader(text.as_py()) for text in column]
+        return pa.StructArray.from_arrays(
+            [pa.array([f[0].tobytes() for f in found], pa.binary()), pa.array([f[1].tobytes() for f in found], pa.binary()),
+             pa.array([f[2] for f in found], pa.int32())],
+            ["keys", "frequencies", "telling"],
+        )
 
-    rows = texts.select("doc_id", "toxic", counted("text").alias("counts")).collect()
-    return build_index(terms, sorted((r["doc_id"], r["toxic"], r["counts"]) for r in rows if r["doc_id"] is not None))
+    rows = texts.where("doc_id IS NOT NULL").select("doc_id", "toxic", read("text").alias("terms")).select("doc_id", "toxic", "terms.*").toArrow()
+    examples = [
+        (doc_id, toxic, (np.frombuffer(keys, np.uint64), np.frombuffer(frequencies, np.float32), telling))
+        for doc_id, toxic, keys, frequencies, telling in zip(*(column.to_pylist() for column in rows.columns))
+    ]
+    return build_index(terms, sorted(examples, key=lambda x: (x[0], x[1], x[2][0].tobytes())))
 
 
 def spark_rows(bounded: DataFrame) -> DataFrame:
@@ -212,12 +312,12 @@ def spark_rows(bounded: DataFrame) -> DataFrame:
 def judge(text: str, index: ExampleIndex) -> Column:
     """``struct(score, evidence)`` for a text column: the probability of
     toxicity and the ids of the nearest labelled examples.  Null and empty
-    texts get the share of toxic examples without telling stems."""
+    texts get the share of toxic examples without words."""
 
     @F.arrow_udf("score double, evidence array<long>")
     def judged(texts: pa.Array) -> pa.Array:
-        finder = StemFinder(index.terms)
-        found = [index.judge(finder.counts(text.as_py())) for text in texts]
+        reader = TermReader(index.stems)
+        found = [index.judge(reader(text.as_py())) for text in texts]
         return pa.StructArray.from_arrays(
             [pa.array([f[0] for f in found], pa.float64()), pa.array([f[1] for f in found], pa.list_(pa.int64()))],
             ["score", "evidence"],

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import zlib
 
 import numpy as np
 
@@ -56,21 +57,43 @@ def test_toxic_words_are_found_in_held_out_texts(spark):
     assert toxicity.score_documents(docs.where("false"), marks).count() == 0
 
 
-def test_search_equals_cosines_with_all_examples():
+def test_search_equals_cosines_with_all_examples(monkeypatch):
+    """With few and with many terms held to be common, whole texts are compared exactly."""
     rng = random.Random(3)
-    examples = [(i, rng.randint(0, 1), {p: rng.randint(1, 9) for p in rng.sample(range(30), rng.randint(1, 6))}) for i in range(400)]
-    index = toxicity.build_index([f"t{i}" for i in range(30)], examples)
-
-    def dense(counts):
-        row = np.zeros(len(index.idf))
-        places, weights = index.vector(counts)
-        row[places] = weights
-        return row
-
-    table = np.array([dense(dict(next(x[2] for x in examples if x[0] == i))) for i in index.ids])
-    for _, _, counts in examples[:40]:
-        kept, scores = index.nearest(*index.vector(counts))
-        assert np.allclose(scores, np.sort(table @ dense(counts))[::-1][: len(scores)])
+    vocabulary = [f"{a}{b}" for a in "abcdefghij" for b in "klmnopqrst"]
+    reader = toxicity.TermReader(["ak", "bl"])
+    texts = [" ".join(rng.choices(vocabulary[: rng.choice([5, 100])], k=rng.randint(1, 40))) for _ in range(900)]
+    examples = [(i, rng.randint(0, 1), reader(text)) for i, text in enumerate(texts)]
+    for common_from in (5, 10_000):
+        monkeypatch.setattr(toxicity, "COMMON_FROM", common_from)
+        index = toxicity.build_index(["ak", "bl"], examples)
+
+        def dense(terms):
+            row = np.zeros(len(index.keys))
+            places, weights = index.vector(*terms)
+            row[places] = weights
+            return row
+
+        table = np.array([dense(examples[i][2]) for i in index.ids])
+        for _, _, terms in examples[:60]:
+            kept, scores = index.nearest(*index.vector(*terms))
+            expected = np.sort(table @ dense(terms))[::-1][: toxicity.NEIGHBOURS]
+            assert np.allclose(scores, expected[expected > 0][: len(scores)], atol=1e-5) and len(scores) == (expected > 0).sum()
+
+
+def test_copies_of_toxic_examples_are_found_without_telling_words(spark):
+    rng = random.Random(4)
+    rows = [(i, _text(rng, "aa" if i % 2 else "bb")) for i in range(400)]
+    held_out = [i for i in range(400, 440) if zlib.crc32(str(i).encode()) % 4 == 2]
+    learned = [i for i in range(400) if zlib.crc32(str(i).encode()) % 4 != 2]
+    toxic, clean = learned[:3], learned[3:6]
+    rows += [(new, rows[old][1]) for new, old in zip(held_out, toxic + clean)]
+    # The same rows once more: repeated documents change no score.
+    docs = spark.createDataFrame(rows + rows[400:], "doc_id long, text string")
+    marks = spark.createDataFrame([(i, int(i in toxic)) for i in range(400)], "doc_id long, toxic int")
+    found = {r["doc_id"]: r for r in toxicity.score_documents(docs, marks).collect()}
+    for new, old in zip(held_out, toxic + clean):
+        assert found[new]["evidence"][0] == old and found[new]["predicted"] == int(old in toxic)
 
 
 def test_fingerprints_follow_edits(spark):
