@@ -212,19 +212,25 @@ def build_index(stems: list[str], examples: list[tuple[int, int, tuple[np.ndarra
     else the same commonest word, share blocks."""
     bare = [label for _, label, terms in examples if not len(terms[0])]
     held = [x for x in examples if len(x[2][0])]
-    every = np.concatenate([x[2][0] for x in held] or [np.zeros(0, np.uint64)])
-    keys, places, seen = np.unique(every, return_inverse=True, return_counts=True)
-    ends = np.cumsum([len(x[2][0]) for x in held], dtype=np.int64)
-    parts = np.split(places.astype(np.int32), ends[:-1]) if held else []
+    keys = np.unique(np.concatenate([x[2][0] for x in held] or [np.zeros(0, np.uint64)]))
+    seen = np.zeros(len(keys), np.int32)
+    parts = [np.searchsorted(keys, x[2][0]).astype(np.int32) for x in held]
+    for part in parts:
+        seen[part] += 1
     alike = [(tuple(sorted(p[: x[2][2]].tolist())), int(p[np.argmax(seen[p])]), x[0]) for p, x in zip(parts, held)]
     order = sorted(range(len(held)), key=alike.__getitem__)
-    weights = np.concatenate([unit_weights(held[i][2][1], seen[parts[i]], held[i][2][2], len(held)) for i in order] or [np.zeros(0)])
-    rows = np.repeat(np.arange(len(held), dtype=np.int32), [len(parts[i]) for i in order])
-    terms = np.concatenate([parts[i] for i in order] or [np.zeros(0, np.int32)])
+    postings = []
+    for i in order:
+        weights = unit_weights(held[i][2][1], seen[parts[i]], held[i][2][2], len(held)).astype(np.float32)
+        postings.append((parts[i][weights > 0], weights[weights > 0]))
+        parts[i] = None
+    terms = np.concatenate([p[0] for p in postings] or [np.zeros(0, np.int32)])
+    weights = np.concatenate([p[1] for p in postings] or [np.zeros(0, np.float32)])
+    rows = np.repeat(np.arange(len(held), dtype=np.int32), [len(p[0]) for p in postings])
+    del postings
     by_term = np.argsort(terms, kind="stable")
-    by_term = by_term[weights[by_term] > 0]
-    rows, weights = rows[by_term], weights[by_term].astype(np.float32)
-    posted = np.bincount(terms[by_term], minlength=len(keys))
+    rows, weights, posted = rows[by_term], weights[by_term], np.bincount(terms, minlength=len(keys))
+    del terms, by_term
     starts = np.append(0, np.cumsum(posted))
     blocks = -(-len(held) // BLOCK)
     often = np.flatnonzero(posted >= COMMON_FROM)
@@ -297,9 +303,10 @@ def train(docs: DataFrame, labels: DataFrame, most: int = MAX_EXAMPLES) -> Examp
         )
 
     rows = texts.where("doc_id IS NOT NULL").select("doc_id", "toxic", read("text").alias("terms")).select("doc_id", "toxic", "terms.*").toArrow()
+    # The arrays are views of the received table, not copies.
     examples = [
-        (doc_id, toxic, (np.frombuffer(keys, np.uint64), np.frombuffer(frequencies, np.float32), telling))
-        for doc_id, toxic, keys, frequencies, telling in zip(*(column.to_pylist() for column in rows.columns))
+        (doc_id.as_py(), toxic.as_py(), (np.frombuffer(keys.as_buffer(), np.uint64), np.frombuffer(frequencies.as_buffer(), np.float32), telling.as_py()))
+        for doc_id, toxic, keys, frequencies, telling in zip(*rows.columns)
     ]
     return build_index(terms, sorted(examples, key=lambda x: (x[0], x[1], x[2][0].tobytes())))
 
