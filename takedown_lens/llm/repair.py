@@ -179,9 +179,9 @@ def repair_conversations(turns: DataFrame) -> DataFrame:
     ``repaired`` (the turns as ``(role, text)``) give the repair.
 
     Turns are taken by ``turn``, nulls first, then by role and text; repeated rows
-    are duplicates.  Null roles and texts are empty.  A conversation without turns,
-    as an outer join leaves it (null turn, role and text), has no faults and an
-    empty repair.  An empty table gives no rows.
+    are duplicates.  Null roles and texts are empty.  A row without a turn, as an
+    outer join leaves it (null turn, role and text), only keeps its conversation: one
+    with no other rows has no faults and an empty repair.  An empty table gives no rows.
     """
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     given = turns.select(
@@ -189,9 +189,10 @@ def repair_conversations(turns: DataFrame) -> DataFrame:
         (F.col("turn").isNotNull() | F.col("role").isNotNull() | F.col("text").isNotNull()).alias("given"),
     )
     # The turns of a conversation meet here; all that follows happens in place.
-    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    # Rows without a turn come first and have no initial, so they are no neighbours.
+    order = Window.partitionBy("conv_id").orderBy("given", "turn", "role", "text")
     initial = F.substring("role", 1, 1)
-    placed = given.withColumn("initial", F.when(initial.isin("s", "u", "a"), initial).otherwise("x")).select(
+    placed = given.withColumn("initial", F.when(initial.isin("s", "u", "a"), initial).when(F.col("given"), "x")).select(
         "*",
         F.row_number().over(order).alias("number"),
         (~F.col("turn").eqNullSafe(F.lag("turn").over(order))).alias("new_turn"),

@@ -85,3 +85,12 @@ def test_conversations(spark):
     assert repair.repair_conversations(frame.limit(0)).count() == 0
     plan = repair.repair_conversations(frame)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_rows_without_a_turn_are_no_neighbours(spark):
+    turns = [(1, None, "user", "A?"), (1, 1, "assistant", "B."), (1, 2, "user", "C?"), (1, 3, "assistant", "D.")]
+    empty = [(1, None, None, None)] * 2
+    schema = "conv_id long, turn long, role string, text string"
+    with_empty, without = (repair.repair_conversations(spark.createDataFrame(rows, schema)).first() for rows in (turns + empty, turns))
+    assert with_empty == without
+    assert (with_empty["illegal"], with_empty["cost"], with_empty["audit"]) == (0, 0, "KKKK")
