@@ -189,3 +189,9 @@ def test_a_view_filtered_to_another_sheet_is_empty(spark, golden):
     found = telegram_kpis_job(spark, golden, FindingsFilter(sheet="MobileApplications")).first()
     assert not any(found.asDict().values())
     assert any(telegram_kpis_job(spark, golden, FindingsFilter(sheet="Telegram")).first().asDict().values())
+
+
+def test_rows_of_known_workbooks_never_wait(spark, golden, scratch_dir):
+    query = stream_ingest.run_stream_ingest(spark, golden, str(scratch_dir / "stream"))
+    waiting = [s["numRowsTotal"] for p in query.recentProgress for s in p["stateOperators"] if "join" in s["operatorName"].lower()]
+    assert waiting and max(waiting) <= spark.read.parquet(f"{golden}/workbooks.parquet").count()
