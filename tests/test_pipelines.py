@@ -13,6 +13,7 @@ from takedown_lens.operators.kpis import summary_kpis, telegram_kpis_job
 from takedown_lens.operators.trends import monthly_counts
 from takedown_lens.plans import reports, views
 from takedown_lens.sources import export, incremental, ingest
+from takedown_lens.sources.versioned import committed_paths
 from takedown_lens.streaming import aggregates, ingest as stream_ingest
 from tests.golden import write_golden_tables
 
@@ -195,3 +196,20 @@ def test_rows_of_known_workbooks_never_wait(spark, golden, scratch_dir):
     query = stream_ingest.run_stream_ingest(spark, golden, str(scratch_dir / "stream"))
     waiting = [s["numRowsTotal"] for p in query.recentProgress for s in p["stateOperators"] if "join" in s["operatorName"].lower()]
     assert waiting and max(waiting) <= spark.read.parquet(f"{golden}/workbooks.parquet").count()
+
+
+def test_live_figures_store_each_value_once(spark, golden, scratch_dir):
+    import shutil
+    from pathlib import Path
+
+    staged, out = scratch_dir / "staged", str(scratch_dir / "stream")
+    shutil.copytree(golden, staged, ignore=shutil.ignore_patterns("telegram_findings.parquet"))
+    aggregates.stream_summary_kpis_job(spark, str(staged), out).collect()
+    shutil.copy(Path(golden) / "telegram_findings.parquet", staged)
+    live = aggregates.stream_summary_kpis_job(spark, str(staged), out)
+    findings = ingest.ingest_findings(spark, golden)
+    stored = spark.read.parquet(*committed_paths(spark, f"{out}/summary_values"))
+    _same_multiset(stored, aggregates.property_values(findings))
+    for row in live.collect():
+        want = summary_kpis(findings.where(F.col("property") == row["property"])).first()
+        assert row[1:] == (want.fixtures, want.urls, want.domains, pytest.approx(want.removal_pct))
