@@ -4,8 +4,9 @@ Each export is a new version of the export folder and replaces the
 previous one for readers; nothing already written is deleted.  Cells are written as
 cleaned: outer spaces are kept (Spark's CSV writer trims them by default),
 quotes are doubled, and texts with line breaks are quoted whole, so the
-table reads back to the same rows.  Each task writes its own part file; no
-single task gathers the whole table.
+table reads back to the same rows.  Each task writes its own part file, packed
+with gzip, as typed tables shrink to a fraction; no single task gathers the whole
+table.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "encoding": "UTF-8",
+    "compression": "gzip",
 }
 
 

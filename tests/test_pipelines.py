@@ -4,6 +4,7 @@ aggregates, export round trip, the report and the view refreshes."""
 from __future__ import annotations
 
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -213,3 +214,9 @@ def test_live_figures_store_each_value_once(spark, golden, scratch_dir):
     for row in live.collect():
         want = summary_kpis(findings.where(F.col("property") == row["property"])).first()
         assert row[1:] == (want.fixtures, want.urls, want.domains, pytest.approx(want.removal_pct))
+
+
+def test_exports_are_packed(spark, golden, scratch_dir):
+    written = export.export_findings(ingest.ingest_findings(spark, golden), str(scratch_dir / "export"))
+    parts = [name for name in os.listdir(written) if name.startswith("part-")]
+    assert parts and all(name.endswith(".csv.gz") for name in parts)
