@@ -16,17 +16,28 @@ from takedown_lens.schema import UNKNOWN
 
 def url_history(findings: DataFrame) -> DataFrame:
     """One row per url: rows, distinct sheets, sites and properties, first
-    and last sighting, and the first completed takedown."""
-    f = findings.select("url", "sheet", "domain", "property", "identified_at", is_removed("status").alias("removed"))
-    return f.groupBy("url").agg(
-        F.count(F.lit(1)).alias("findings"),
-        F.count_distinct("sheet").alias("sheets"),
-        F.count_distinct("domain").alias("domains"),
-        F.count_distinct("property").alias("properties"),
-        F.min("identified_at").alias("first_seen"),
-        F.max("identified_at").alias("last_seen"),
-        F.bool_or("removed").alias("removed_any"),
-        F.min(F.when(F.col("removed"), F.col("identified_at"))).alias("first_removed_at"),
+    and last sighting, and the first completed takedown.
+
+    Rows are first combined per url, sheet, site and property.  What is left of a
+    url is then brought together once and its different values are counted there.
+    """
+    removed = is_removed("status")
+    combined = findings.groupBy("url", "sheet", "domain", "property").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("identified_at").alias("first"),
+        F.max("identified_at").alias("last"),
+        F.min(F.when(removed, F.col("identified_at"))).alias("first_removed"),
+    )
+    different = lambda name: F.size(F.collect_set(name)).cast("bigint")
+    return combined.repartition("url").groupBy("url").agg(
+        F.sum("n").alias("findings"),
+        different("sheet").alias("sheets"),
+        different("domain").alias("domains"),
+        different("property").alias("properties"),
+        F.min("first").alias("first_seen"),
+        F.max("last").alias("last_seen"),
+        F.min("first_removed").isNotNull().alias("removed_any"),
+        F.min("first_removed").alias("first_removed_at"),
     )
 
 

@@ -8,7 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from takedown_lens.operators import changes, cube, names, reach, same_pages
+from takedown_lens.operators import changes, cube, names, reach, same_pages, urls
 from takedown_lens.operators.filters import FindingsFilter
 from takedown_lens.plans import property_reports, unrepeated, upload_run, views
 from takedown_lens.plans.measures import all_measures
@@ -182,3 +182,9 @@ def test_reuploads_count_once(spark, golden, scratch_dir):
         given.unionByName(again).write.parquet(str(source / f"{table}.parquet"))
     assert ingest.stored_findings(spark, str(source)).count() == 24
     assert rows(unrepeated.sheet_totals_without_reuploads_job(spark, str(source))) == rows(once)
+
+
+def test_distinct_counts_do_not_multiply_rows(spark, golden):
+    stored = ingest.ingest_findings(spark, golden)
+    plan = lambda table: table._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan(urls.url_history(stored))
