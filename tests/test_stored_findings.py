@@ -187,4 +187,6 @@ def test_reuploads_count_once(spark, golden, scratch_dir):
 def test_distinct_counts_do_not_multiply_rows(spark, golden):
     stored = ingest.ingest_findings(spark, golden)
     plan = lambda table: table._jdf.queryExecution().executedPlan().toString()
+    # Values are aggregated once, in two steps, and never again under each choice of filters.
+    assert plan(cube.summary_kpi_cube(stored)).count("HashAggregate(keys=[field") == 2
     assert "Expand" not in plan(urls.url_history(stored))
