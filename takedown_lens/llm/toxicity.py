@@ -39,6 +39,8 @@ STOP_WORD_SHARE, STOP_WORD_FLOOR = 0.01, 100
 TELLING_SHARE = 0.9
 # Keeps the vote of an exact copy finite.
 CLOSE = 0.05
+# Examples whose terms are made distinct together, which bounds the copies made.
+AT_ONCE = 500
 # The curve is fitted on at most so many examples, evenly spaced in the index.
 CURVE_EXAMPLES = 4_000
 TOXIC_FROM = 0.3
@@ -212,26 +214,31 @@ def build_index(stems: list[str], examples: list[tuple[int, int, tuple[np.ndarra
     else the same commonest word, share blocks."""
     bare = [label for _, label, terms in examples if not len(terms[0])]
     held = [x for x in examples if len(x[2][0])]
-    keys = np.unique(np.concatenate([x[2][0] for x in held] or [np.zeros(0, np.uint64)]))
+    keys = np.zeros(0, np.uint64)
+    for start in range(0, len(held), AT_ONCE):
+        keys = np.unique(np.concatenate([keys, *[x[2][0] for x in held[start : start + AT_ONCE]]]))
     seen = np.zeros(len(keys), np.int32)
     parts = [np.searchsorted(keys, x[2][0]).astype(np.int32) for x in held]
     for part in parts:
         seen[part] += 1
     alike = [(tuple(sorted(p[: x[2][2]].tolist())), int(p[np.argmax(seen[p])]), x[0]) for p, x in zip(parts, held)]
     order = sorted(range(len(held)), key=alike.__getitem__)
-    postings = []
-    for i in order:
+
+    def weighted(i: int) -> tuple[np.ndarray, np.ndarray]:
         weights = unit_weights(held[i][2][1], seen[parts[i]], held[i][2][2], len(held)).astype(np.float32)
-        postings.append((parts[i][weights > 0], weights[weights > 0]))
-        parts[i] = None
-    terms = np.concatenate([p[0] for p in postings] or [np.zeros(0, np.int32)])
-    weights = np.concatenate([p[1] for p in postings] or [np.zeros(0, np.float32)])
-    rows = np.repeat(np.arange(len(held), dtype=np.int32), [len(p[0]) for p in postings])
-    del postings
-    by_term = np.argsort(terms, kind="stable")
-    rows, weights, posted = rows[by_term], weights[by_term], np.bincount(terms, minlength=len(keys))
-    del terms, by_term
+        return parts[i][weights > 0], weights[weights > 0]
+
+    # Weights are computed twice, so that postings can be put in place at once.
+    posted = np.zeros(len(keys), np.int64)
+    for i in order:
+        posted[weighted(i)[0]] += 1
     starts = np.append(0, np.cumsum(posted))
+    rows, weights, free = np.zeros(starts[-1], np.int32), np.zeros(starts[-1], np.float32), starts[:-1].copy()
+    for row, i in enumerate(order):
+        terms, values = weighted(i)
+        rows[free[terms]], weights[free[terms]] = row, values
+        free[terms] += 1
+        parts[i] = None
     blocks = -(-len(held) // BLOCK)
     often = np.flatnonzero(posted >= COMMON_FROM)
     common = np.full(len(keys), -1, np.int32)
