@@ -199,6 +199,23 @@ def test_rows_of_known_workbooks_never_wait(spark, golden, scratch_dir):
     assert waiting and max(waiting) <= spark.read.parquet(f"{golden}/workbooks.parquet").count()
 
 
+def test_stream_keeps_no_state_for_rows_and_adds_none_twice(spark, golden, scratch_dir):
+    import shutil
+
+    staged, out = scratch_dir / "staged", str(scratch_dir / "stream")
+    shutil.copytree(golden, staged, ignore=shutil.ignore_patterns("telegram_findings.parquet"))
+    telegram = spark.read.parquet(f"{golden}/telegram_findings.parquet")
+    # Made up for the test: one delivery holds every row twice, the next holds them again.
+    telegram.union(telegram).write.parquet(str(staged / "telegram_findings.parquet"))
+    query = stream_ingest.run_stream_ingest(spark, str(staged), out)
+    kept = sum(s["numRowsTotal"] for p in query.recentProgress for s in p["stateOperators"])
+    assert kept <= spark.read.parquet(f"{golden}/workbooks.parquet").count()
+    want = ingest.ingest_findings(spark, golden).distinct()
+    _same_multiset(stream_ingest.read_stream_findings(spark, out), want)
+    telegram.write.mode("append").parquet(str(staged / "telegram_findings.parquet"))
+    _same_multiset(stream_ingest.stream_ingest_findings_job(spark, str(staged), out), want)
+
+
 def test_live_figures_store_each_value_once(spark, golden, scratch_dir):
     import shutil
     from pathlib import Path
