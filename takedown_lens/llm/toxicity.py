@@ -13,8 +13,10 @@ probabilities.  Rows that repeat a text get the same score.
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import ahocorasick
@@ -45,6 +47,8 @@ AT_ONCE = 500
 CURVE_EXAMPLES = 4_000
 TOXIC_FROM = 0.3
 REPEATS = (1, 2, 4, 8)
+# A packed index leaves its task in rows of this size.
+PART_BYTES = 1 << 20
 FOLDS, HELD_OUT_FOLD = 4, 2
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -262,6 +266,20 @@ def build_index(stems: list[str], examples: list[tuple[int, int, tuple[np.ndarra
     return index
 
 
+def packed(index: ExampleIndex) -> bytes:
+    """The index as compressed bytes.  The driver hands them from the task that
+    built it to those that search it, and never unpacks them."""
+    data = pa.BufferOutputStream()
+    with pa.CompressedOutputStream(data, "zstd") as stream:
+        pickle.dump(index, stream, pickle.HIGHEST_PROTOCOL)
+    return data.getvalue().to_pybytes()
+
+
+def unpacked(data: bytes) -> ExampleIndex:
+    with pa.CompressedInputStream(pa.BufferReader(data), "zstd") as stream:
+        return pickle.load(stream)
+
+
 def _stem_counts(batches):
     """Per batch: stems with the number of toxic and of other texts having them."""
     for batch in batches:
@@ -275,10 +293,14 @@ def _stem_counts(batches):
         )
 
 
-def train(docs: DataFrame, labels: DataFrame, most: int = MAX_EXAMPLES) -> ExampleIndex:
+def train(docs: DataFrame, labels: DataFrame, most: int = MAX_EXAMPLES) -> bytes:
     """Index at most ``most`` labelled whole texts, those whose id hashes
     lowest.  A document labelled more than once is toxic if any label says so;
-    missing labels teach nothing."""
+    missing labels teach nothing.
+
+    One task builds the index and packs it, so the driver never holds the
+    examples' terms.
+    """
     marked = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = docs.select("doc_id").distinct().join(marked, "doc_id")
     chosen = spark_rows(sampled_by_hash(chosen, "doc_id", most))
@@ -287,7 +309,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = MAX_EXAMPLES) -> Examp
     totals = {row["toxic"]: row["count"] for row in chosen.groupBy("toxic").count().collect()}
     n_toxic, n_other = totals.get(1, 0), totals.get(0, 0)
     if not n_toxic:
-        return build_index([], [(row, 0, TermReader([])(None)) for row in range(n_other)])
+        return packed(build_index([], [(row, 0, TermReader([])(None)) for row in range(n_other)]))
     a, b, n = F.col("toxic"), F.col("other"), n_toxic + n_other
     chi = n * (a * (n_other - b) - b * (n_toxic - a)) ** 2 / ((a + b) * (n - a - b + 0.5) * n_toxic * max(n_other, 1))
     stem_rows = (
@@ -309,13 +331,19 @@ def train(docs: DataFrame, labels: DataFrame, most: int = MAX_EXAMPLES) -> Examp
             ["keys", "frequencies", "telling"],
         )
 
-    rows = texts.where("doc_id IS NOT NULL").select("doc_id", "toxic", read("text").alias("terms")).select("doc_id", "toxic", "terms.*").toArrow()
-    # The arrays are views of the received table, not copies.
-    examples = [
-        (doc_id.as_py(), toxic.as_py(), (np.frombuffer(keys.as_buffer(), np.uint64), np.frombuffer(frequencies.as_buffer(), np.float32), telling.as_py()))
-        for doc_id, toxic, keys, frequencies, telling in zip(*rows.columns)
-    ]
-    return build_index(terms, sorted(examples, key=lambda x: (x[0], x[1], x[2][0].tobytes())))
+    def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The arrays are views of the received batches, not copies.
+        examples = (
+            (doc_id.as_py(), toxic.as_py(), (np.frombuffer(keys.as_buffer(), np.uint64), np.frombuffer(frequencies.as_buffer(), np.float32), telling.as_py()))
+            for batch in batches for doc_id, toxic, keys, frequencies, telling in zip(*batch.columns)
+        )
+        data = packed(build_index(terms, sorted(examples, key=lambda x: (x[0], x[1], x[2][0].tobytes()))))
+        for start in range(0, len(data), PART_BYTES):
+            yield pa.RecordBatch.from_pydict({"part": [data[start : start + PART_BYTES]]})
+
+    rows = texts.where("doc_id IS NOT NULL").select("doc_id", "toxic", read("text").alias("terms")).select("doc_id", "toxic", "terms.*")
+    parts = rows.repartition(1).mapInArrow(indexed, "part binary").toArrow()["part"]
+    return b"".join(part.as_buffer() for part in parts) or packed(build_index(terms, []))
 
 
 def spark_rows(bounded: DataFrame) -> DataFrame:
@@ -323,19 +351,21 @@ def spark_rows(bounded: DataFrame) -> DataFrame:
     return bounded.sparkSession.createDataFrame(bounded.collect(), bounded.schema)
 
 
-def judge(text: str, index: ExampleIndex) -> Column:
+def judge(text: str, packed_index: bytes) -> Column:
     """``struct(score, evidence)`` for a text column: the probability of
     toxicity and the ids of the nearest labelled examples.  Null and empty
     texts get the share of toxic examples without words."""
 
     @F.arrow_udf("score double, evidence array<long>")
-    def judged(texts: pa.Array) -> pa.Array:
+    def judged(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        index = unpacked(packed_index)
         reader = TermReader(index.stems)
-        found = [index.judge(reader(text.as_py())) for text in texts]
-        return pa.StructArray.from_arrays(
-            [pa.array([f[0] for f in found], pa.float64()), pa.array([f[1] for f in found], pa.list_(pa.int64()))],
-            ["score", "evidence"],
-        )
+        for texts in batches:
+            found = [index.judge(reader(text.as_py())) for text in texts]
+            yield pa.StructArray.from_arrays(
+                [pa.array([f[0] for f in found], pa.float64()), pa.array([f[1] for f in found], pa.list_(pa.int64()))],
+                ["score", "evidence"],
+            )
 
     return judged(text)
 

@@ -96,6 +96,20 @@ def test_copies_of_toxic_examples_are_found_without_telling_words(spark):
         assert found[new]["evidence"][0] == old and found[new]["predicted"] == int(old in toxic)
 
 
+def test_the_example_index_is_built_outside_the_driver(spark, monkeypatch):
+    def refuse(*_):
+        raise MemoryError("an index in the driver")
+
+    rng = random.Random(6)
+    rows = [(i, _text(rng, "aa") + " grimwit grimwit" * (i % 5 == 0)) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    marks = spark.createDataFrame([(i, int(i % 5 == 0)) for i, _ in rows], "doc_id long, toxic int")
+    # Tasks run in processes of their own, where the class is as it was.
+    monkeypatch.setattr(toxicity.ExampleIndex, "__init__", refuse)
+    found = toxicity.score_documents(docs, marks).collect()
+    assert all(r["predicted"] == int(r["doc_id"] % 5 == 0) for r in found) and len(found) == 300
+
+
 def test_fingerprints_follow_edits(spark):
     rng = random.Random(5)
     vocabulary = [f"w{i}" for i in range(900)]
